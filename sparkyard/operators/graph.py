@@ -23,7 +23,7 @@ class NotConverged(RuntimeError):
     """An iterative algorithm reached its round limit before converging."""
 
 
-def _advance(new: DataFrame, old: DataFrame | None, round_no: int) -> DataFrame:
+def advance_state(new: DataFrame, old: DataFrame | None, round_no: int) -> DataFrame:
     """Materialise a loop's new state and release the previous one."""
     if round_no % CHECKPOINT_EVERY == 0:
         checkpoint_root(new.sparkSession)
@@ -81,7 +81,7 @@ def pagerank(edges: DataFrame, rounds: int | None = 10, reset: float = 0.15,
     else:
         ranks = verts.withColumn("rank", F.when(F.col("id") == source, 1.0).otherwise(0.0))
         base = F.when(F.col("id") == source, F.lit(reset)).otherwise(F.lit(0.0))
-    ranks = _advance(ranks, None, 1)
+    ranks = advance_state(ranks, None, 1)
     limit = rounds if tol is None else max_rounds
     done = False
     for r in range(1, limit + 1):
@@ -90,7 +90,7 @@ def pagerank(edges: DataFrame, rounds: int | None = 10, reset: float = 0.15,
         new = (verts.join(contrib, "id", "left")
                .select("id", (base + (1 - reset) * F.coalesce("_s", F.lit(0.0))).alias("rank")))
         if tol is not None:
-            new = _advance(new, None, r + 1)
+            new = advance_state(new, None, r + 1)
             delta = (new.join(ranks.withColumnRenamed("rank", "_old"), "id")
                      .agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0])
             ranks.unpersist()
@@ -99,7 +99,7 @@ def pagerank(edges: DataFrame, rounds: int | None = 10, reset: float = 0.15,
                 done = True
                 break
         else:
-            ranks = _advance(new, ranks, r + 1)
+            ranks = advance_state(new, ranks, r + 1)
     if tol is not None and not done:
         raise NotConverged(f"PageRank did not reach tolerance {tol} in {max_rounds} rounds")
     if rescale:
@@ -122,7 +122,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     und = undirected_simple(edges)
     nbr = (und.select(F.col("a").alias("v"), F.col("b").alias("u"))
            .union(und.select(F.col("b").alias("v"), F.col("a").alias("u")))).persist()
-    labels = _advance(vertices_of(edges).withColumn("label", F.col("id")), None, 1)
+    labels = advance_state(vertices_of(edges).withColumn("label", F.col("id")), None, 1)
     for r in range(1, max_rounds + 1):
         m = (nbr.join(labels.withColumnRenamed("id", "u").withColumnRenamed("label", "_l"), "u")
              .groupBy(F.col("v").alias("id")).agg(F.min("_l").alias("_m")))
@@ -131,7 +131,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         jump = (step.join(step.select(F.col("id").alias("label"), F.col("label").alias("_jl")),
                           "label", "left")
                 .select("id", F.least("label", F.coalesce("_jl", "label")).alias("label")))
-        new = _advance(jump, None, r + 1)
+        new = advance_state(jump, None, r + 1)
         changed = (new.join(labels.withColumnRenamed("label", "_old"), "id")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels.unpersist()
@@ -149,7 +149,7 @@ def _propagate_min(colour: DataFrame, edges: DataFrame, max_rounds: int) -> Data
              .groupBy(F.col("dst").alias("id")).agg(F.min("_c").alias("_m")))
         new = (colour.join(m, "id", "left")
                .select("id", F.least("colour", F.coalesce("_m", "colour")).alias("colour")))
-        new = _advance(new, None, r)
+        new = advance_state(new, None, r)
         changed = (new.join(colour.withColumnRenamed("colour", "_old"), "id")
                    .where(F.col("colour") != F.col("_old")).limit(1).count())
         colour.unpersist()
@@ -174,31 +174,31 @@ def strong_components(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
     for outer in range(1, max_rounds + 1):
         if remaining.limit(1).count() == 0:
             break
-        colour = _advance(remaining.withColumn("colour", F.col("id")), None, 1)
+        colour = advance_state(remaining.withColumn("colour", F.col("id")), None, 1)
         colour = _propagate_min(colour, e, max_rounds)
         same = (e.join(colour.select(F.col("id").alias("src"), F.col("colour").alias("_cs")), "src")
                 .join(colour.select(F.col("id").alias("dst"), F.col("colour").alias("_cd")), "dst")
                 .where(F.col("_cs") == F.col("_cd")).select("src", "dst", F.col("_cs").alias("colour")))
         same = same.persist()
         reached = colour.where(F.col("id") == F.col("colour")).select("id", "colour")
-        reached = _advance(reached, None, 1)
+        reached = advance_state(reached, None, 1)
         frontier = reached
         for r in range(1, max_rounds + 1):
             step = (same.join(frontier.select(F.col("id").alias("dst"), "colour"), ["dst", "colour"])
                     .select(F.col("src").alias("id"), "colour").distinct()
                     .join(reached.select("id"), "id", "left_anti"))
-            step = _advance(step, None, r)
+            step = advance_state(step, None, r)
             if step.limit(1).count() == 0:
                 break
-            reached = _advance(reached.union(step), reached, r)
+            reached = advance_state(reached.union(step), reached, r)
             frontier = step
         else:
             raise NotConverged("backward search did not converge")
         part = reached.select("id", F.col("colour").alias("component"))
-        part = _advance(part, None, CHECKPOINT_EVERY)
+        part = advance_state(part, None, CHECKPOINT_EVERY)
         done_parts.append(part)
-        remaining = _advance(remaining.join(part.select("id"), "id", "left_anti"), remaining, outer)
-        e = _advance(e.join(part.select(F.col("id").alias("src")), "src", "left_anti")
+        remaining = advance_state(remaining.join(part.select("id"), "id", "left_anti"), remaining, outer)
+        e = advance_state(e.join(part.select(F.col("id").alias("src")), "src", "left_anti")
                      .join(part.select(F.col("id").alias("dst")), "dst", "left_anti"), e, outer)
         same.unpersist()
         colour.unpersist()
@@ -249,7 +249,7 @@ def label_propagation(edges: DataFrame, steps: int = 20) -> DataFrame:
     its label.
     """
     e = edges.select("src", "dst").persist()
-    labels = _advance(vertices_of(edges).withColumn("label", F.col("id")), None, 1)
+    labels = advance_state(vertices_of(edges).withColumn("label", F.col("id")), None, 1)
     for s in range(1, steps + 1):
         to_src = e.join(labels.select(F.col("id").alias("dst"), "label"), "dst").select(
             F.col("src").alias("id"), "label")
@@ -259,7 +259,7 @@ def label_propagation(edges: DataFrame, steps: int = 20) -> DataFrame:
         best = counts.groupBy("id").agg(F.max(F.struct("_n", (-F.col("label")).alias("_neg"))).alias("_b"))
         new = (labels.join(best, "id", "left")
                .select("id", F.coalesce(-F.col("_b._neg"), F.col("label")).alias("label")))
-        labels = _advance(new, labels, s + 1)
+        labels = advance_state(new, labels, s + 1)
     e.unpersist()
     return labels
 
@@ -274,17 +274,17 @@ def landmark_hops(edges: DataFrame, landmarks: list[int], max_rounds: int = 1000
     e = edges.select("src", "dst").distinct().persist()
     start = spark.createDataFrame([(int(x), int(x)) for x in landmarks], "id long, landmark long")
     start = start.join(vertices_of(edges), "id", "left_semi")
-    visited = _advance(start.withColumn("hops", F.lit(0)), None, 1)
+    visited = advance_state(start.withColumn("hops", F.lit(0)), None, 1)
     frontier = visited
     for r in range(1, max_rounds + 1):
         step = (e.join(frontier.select(F.col("id").alias("dst"), "landmark"), "dst")
                 .select(F.col("src").alias("id"), "landmark").distinct()
                 .join(visited.select("id", "landmark"), ["id", "landmark"], "left_anti")
                 .withColumn("hops", F.lit(r)))
-        step = _advance(step, None, r)
+        step = advance_state(step, None, r)
         if step.limit(1).count() == 0:
             e.unpersist()
             return visited.select("id", "landmark", F.col("hops").cast("int"))
-        visited = _advance(visited.union(step), visited, r + 1)
+        visited = advance_state(visited.union(step), visited, r + 1)
         frontier = step
     raise NotConverged(f"landmark search did not finish in {max_rounds} rounds")

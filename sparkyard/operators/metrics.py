@@ -46,12 +46,9 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str],
     probs = [i / n for i in range(1, n)]
     cuts = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if probs else []
     key = F.col(order_col)
-    if cuts:
-        arr = F.array(*[F.lit(float(c)) for c in cuts])
-        bucket = (F.size(F.filter(arr, lambda c: c > key)) if descending
-                  else F.size(F.filter(arr, lambda c: c < key)))
-    else:
-        bucket = F.lit(0)
+    bucket = F.lit(0)
+    for c in cuts:
+        bucket = bucket + ((key < F.lit(float(c))) if descending else (key > F.lit(float(c)))).cast("int")
     b = df.withColumn("_b", bucket)
     sizes = b.groupBy("_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     w_all = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

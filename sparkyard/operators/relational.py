@@ -101,8 +101,10 @@ def assign_dense_ids(df: DataFrame, col: str, out: str = "index",
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     probs = [i / n for i in range(1, n)]
     cuts = sorted(set(values.approxQuantile(col, probs, 0.001))) if probs else []
-    cut_arr = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>")
-    bucketed = values.withColumn("_b", F.size(F.filter(cut_arr, lambda c: c < F.col(col))))
+    bucket = F.lit(0)
+    for c in cuts:
+        bucket = bucket + (F.col(col) > F.lit(c)).cast("int")
+    bucketed = values.withColumn("_b", bucket)
     sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_off"))
     w = Window.partitionBy("_b").orderBy(col)
