@@ -61,6 +61,10 @@ FROM p WHERE event_time IS NOT NULL AND level = 'ERROR' GROUP BY 1
 """
 
 
+EXACTLY_ONCE_ERROR_COUNTS_SQL = ERRORS_PER_MINUTE_SQL.replace("AS minute", "AS log_time").replace(
+    "AS errors", "AS log_count")
+
+
 def offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumed offset range and distinct record count of each topic partition."""
     return ops.offset_ranges(load(spark, data_dir, "app_log").select("topic", "partition", "offset"))
