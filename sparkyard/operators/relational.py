@@ -52,8 +52,9 @@ def top_k_per_group(df: DataFrame, keys, order: Sequence[Column], k: int,
     shuffle.
     """
     w = Window.partitionBy(*_cols(keys)).orderBy(*order)
-    return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
-            .where(F.col(rank_col) <= k))
+    return (df.withColumn(rank_col, F.row_number().over(w))
+            .where(F.col(rank_col) <= k)
+            .withColumn(rank_col, F.col(rank_col).cast("int")))
 
 
 def with_group_stats(df: DataFrame, keys, aggs: dict[str, Column]) -> DataFrame:

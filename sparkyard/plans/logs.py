@@ -299,3 +299,57 @@ def partition_by_host(spark: SparkSession, data_dir: str, n: int = 16) -> DataFr
                              .alias("host"))
                 .where(F.col("host").isNotNull() & (F.col("host") != "")))
     return partition_by_key(referred, "host", n)
+
+
+# ------------------------------------------------------------------ added reports
+
+def file_minute(source_file) -> "F.Column":
+    """The minute a log file covers, from its ``access-yyyyMMdd-HHmm.log`` name."""
+    stamp = F.regexp_extract(source_file, r"(\d{8}-\d{4})\.log$", 1)
+    return F.try_to_timestamp(stamp, F.lit("yyyyMMdd-HHmm"))
+
+
+def late_line_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late access lines arrive: lines per whole hour of lateness behind their file's minute.
+
+    A line is late when its logged time is before the minute its file
+    covers; lateness_hours = floor((file minute - logged time) / 1 hour).
+    Lines that are not late, or whose time or file name does not parse, are
+    left out.  The distribution sizes the watermark a streaming job would need.
+    """
+    lines = load(spark, data_dir, "web_log")
+    t = ops.parse_access_log(lines.select("source_file", "line")).select(
+        file_minute(F.col("source_file")).alias("fm"), F.col("time"))
+    late = t.where(F.col("fm").isNotNull() & F.col("time").isNotNull() & (F.col("time") < F.col("fm")))
+    hours = F.floor((F.unix_timestamp("fm") - F.unix_timestamp("time")) / 3600).cast("int")
+    return late.groupBy(hours.alias("lateness_hours")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+LATE_LINE_LATENESS_SQL = r"""
+WITH t AS (SELECT try_strptime(regexp_extract(source_file, '(\d{8}-\d{4})\.log$', 1), '%Y%m%d-%H%M') AS fm,
+                  try_strptime(regexp_extract(line, '\[([^\]]*)\]', 1), '%Y-%m-%d %H:%M:%S') AS tm
+           FROM web_log)
+SELECT CAST(floor((epoch(fm) - epoch(tm)) / 3600) AS INTEGER) AS lateness_hours, count(*) AS lines
+FROM t WHERE fm IS NOT NULL AND tm IS NOT NULL AND tm < fm GROUP BY 1
+"""
+
+
+def status_classes_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per logged hour and HTTP status class (2xx .. 5xx, 'other' when unreadable)."""
+    parsed = ops.parse_access_log(load(spark, data_dir, "web_log").select("line"))
+    cls = (F.when(F.col("status").between(100, 599),
+                  F.concat((F.col("status") / 100).cast("int").cast("string"), F.lit("xx")))
+           .otherwise(F.lit("other")))
+    return (parsed.where(F.col("time").isNotNull())
+            .groupBy(F.date_trunc("hour", "time").alias("hour"), cls.alias("status_class"))
+            .agg(F.count(F.lit(1)).alias("lines")))
+
+
+STATUS_CLASSES_BY_HOUR_SQL = r"""
+WITH p AS (SELECT date_trunc('hour', try_strptime(regexp_extract(line, '\[([^\]]*)\]', 1), '%Y-%m-%d %H:%M:%S')) AS hour,
+                  TRY_CAST(list_filter(string_split(string_split(line, '"')[3], ' '), lambda x: x <> '')[1] AS INTEGER) AS st
+           FROM web_log)
+SELECT hour, CASE WHEN st BETWEEN 100 AND 599 THEN CAST(CAST(floor(st / 100) AS INTEGER) AS VARCHAR) || 'xx'
+                  ELSE 'other' END AS status_class, count(*) AS lines
+FROM p WHERE hour IS NOT NULL GROUP BY 1, 2
+"""
