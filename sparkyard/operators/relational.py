@@ -165,3 +165,48 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def sql_over_views(sql: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Run SQL over frames registered as temporary views under the given names."""
+    spark = next(iter(tables.values())).sparkSession
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def project_filter(df: DataFrame, columns: dict[str, str], predicate: str | None = None) -> DataFrame:
+    """Select ``alias -> SQL expression`` pairs (any column names, spaces included) and filter."""
+    out = df.where(predicate) if predicate else df
+    return out.select(*[F.expr(expr).alias(alias) for alias, expr in columns.items()])
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Retype named columns; text that does not read as the type becomes null."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
+def fill_categories(df: DataFrame, cols: Sequence[str], value: str = "__NA__") -> DataFrame:
+    """Replace nulls in text columns with a sentinel category."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(value)) for c in cols})
+
+
+def align_predictions(predicted: DataFrame, actual: DataFrame, keys=("user", "item")) -> DataFrame:
+    """Predictions and actual values side by side on a composite key (inner join)."""
+    return predicted.join(actual, list(keys))
+
+
+def sql_function(spark, name: str, args: str, returns: str, body: str) -> None:
+    """Register a named SQL scalar function, e.g. ``sql_function(s, "f", "d STRING", "INT", "...")``."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({args}) RETURNS {returns} RETURN {body}")
+
+
+def vector_mean(df: DataFrame, keys, col: str) -> DataFrame:
+    """Element-wise sum and mean of an array<double> column per key (partial aggregation)."""
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+    keys = _cols(keys)
+    agg = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                Summarizer.sum(array_to_vector(col)).alias("_s"))
+    return agg.select(*keys, "n", vector_to_array("_s").alias("sum"),
+                      F.transform(vector_to_array("_s"), lambda x: x / F.col("n")).alias("mean"))
