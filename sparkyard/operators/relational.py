@@ -22,10 +22,11 @@ def _cols(keys) -> list[str]:
 def bounded_broadcast(small: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast hint for ``small`` only after checking it has at most ``max_rows`` rows.
 
-    Beyond the bound the frame is returned unchanged and the planner joins it
-    by shuffling both sides (adaptive execution may still broadcast it when
-    its runtime size allows).
+    The frame is persisted first so the check does not compute it twice.
+    Beyond the bound it is joined by shuffling both sides (adaptive execution
+    may still broadcast it when its runtime size allows).
     """
+    small = small.persist()
     if small.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(small)
     return small

@@ -402,11 +402,15 @@ FROM pr JOIN tot ti ON pr.i = ti.movie_id JOIN tot tj ON pr.j = tj.movie_id"""
 
 def similarity_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute difference of cosine against Jaccard over cosine's pairs."""
-    a = similarity_cosine(spark, data_dir)
-    b = similarity_jaccard(spark, data_dir).withColumnRenamed("similarity", "_b")
-    return (a.join(b, ["movie_i", "movie_j"], "left")
-            .agg(F.count(F.lit(1)).alias("pairs"),
-                 F.avg(F.abs(F.col("similarity") - F.coalesce("_b", F.lit(0.0)))).alias("mean_abs_error")))
+    entries = positive_entries(spark, data_dir)
+    pairs = _with_totals(_pairs(entries), C.item_totals(entries, "movie_id", "rating"))
+    both = pairs.select(
+        (F.col("dot") / F.sqrt("s_i") / F.sqrt("s_j")).alias("a"),
+        (F.col("shared") / (F.col("n_i") + F.col("n_j") - F.col("shared"))).alias("b"))
+    # Both measures come from the same pair statistics, so every cosine pair
+    # has its Jaccard value; mirrored pairs repeat the same difference.
+    return both.agg((2 * F.count(F.lit(1))).alias("pairs"),
+                    F.avg(F.abs(F.col("a") - F.col("b"))).alias("mean_abs_error"))
 
 
 SIMILARITY_ERROR_SQL = f"""WITH {_POS_SQL},
@@ -598,3 +602,30 @@ POPULARITY_BASELINE_POPULARITY_SQL = f"""WITH {_BASELINE_SQL}
 SELECT count(*) AS rows, avg(ln(1 + coalesce(p.pop, 0))) AS popularity
 FROM recs r LEFT JOIN pop p ON r.movie_id = p.movie_id"""
 
+
+
+_RECOMMEND_BASE_SQL = f"""WITH {_EFFECTIVE_SQL},
+nb AS ({MOVIE_NEIGHBOURS_SQL}),
+liked AS (SELECT user_id, movie_id, rating FROM eff WHERE rating > 0)"""
+
+RECOMMEND_BY_SCORE_SQL = _RECOMMEND_BASE_SQL + """,
+cand AS (SELECT l.user_id, nb.neighbour AS movie_id, max(nb.scaled) AS score
+         FROM liked l JOIN nb ON l.movie_id = nb.movie_id GROUP BY 1, 2),
+unseen AS (SELECT * FROM cand c WHERE NOT EXISTS
+           (SELECT 1 FROM eff e WHERE e.user_id = c.user_id AND e.movie_id = c.movie_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 12) DESC, movie_id) AS rank
+           FROM unseen)
+SELECT user_id, movie_id, CAST(rank AS INTEGER) AS rank, score FROM ranked WHERE rank <= 30"""
+
+RECOMMEND_BY_WEIGHTED_SUM_SQL = _RECOMMEND_BASE_SQL + """,
+sc AS (SELECT *, CASE WHEN max(rating) OVER w = min(rating) OVER w THEN 0.5
+                      ELSE (rating - min(rating) OVER w) / (max(rating) OVER w - min(rating) OVER w) END AS r
+       FROM liked WINDOW w AS (PARTITION BY user_id)),
+cand AS (SELECT s.user_id, nb.neighbour AS movie_id,
+                CASE WHEN sum(nb.scaled) = 0 THEN 0 ELSE sum(nb.scaled * s.r) / sum(nb.scaled) END AS score
+         FROM sc s JOIN nb ON s.movie_id = nb.movie_id GROUP BY 1, 2),
+unseen AS (SELECT * FROM cand c WHERE NOT EXISTS
+           (SELECT 1 FROM eff e WHERE e.user_id = c.user_id AND e.movie_id = c.movie_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 12) DESC, movie_id) AS rank
+           FROM unseen)
+SELECT user_id, movie_id, CAST(rank AS INTEGER) AS rank, score FROM ranked WHERE rank <= 30"""

@@ -26,6 +26,8 @@ CASES = [
     (P.similarity_inverse_distance, P.SIMILARITY_INVERSE_DISTANCE_SQL),
     (P.similarity_error, P.SIMILARITY_ERROR_SQL),
     (P.movie_neighbours, P.MOVIE_NEIGHBOURS_SQL),
+    (P.recommend_by_score, P.RECOMMEND_BY_SCORE_SQL),
+    (P.recommend_by_weighted_sum, P.RECOMMEND_BY_WEIGHTED_SUM_SQL),
     (P.popularity_baseline_precision, P.POPULARITY_BASELINE_PRECISION_SQL),
     (P.popularity_baseline_coverage, P.POPULARITY_BASELINE_COVERAGE_SQL),
     (P.popularity_baseline_popularity, P.POPULARITY_BASELINE_POPULARITY_SQL),
