@@ -479,3 +479,13 @@ SELECT flight_num, origin, [CASE WHEN sa > 0 THEN (a - ma) / sa ELSE 0 END,
                             CASE WHEN se > 0 THEN (e - me) / se ELSE 0 END] AS scaled
 FROM k, s
 """
+
+
+LONGEST_ARRIVAL_DELAYS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY d DESC, y, m, dm, UniqueCarrier, FlightNum, Origin) AS INTEGER) AS rank,
+       d AS arr_delay, Year AS year, Month AS month, DayofMonth AS day_of_month, UniqueCarrier AS carrier,
+       FlightNum AS flight_num, Origin AS origin, Dest AS dest
+FROM (SELECT *, TRY_CAST(ArrDelay AS INTEGER) AS d, TRY_CAST(Year AS INTEGER) AS y,
+             TRY_CAST(Month AS INTEGER) AS m, TRY_CAST(DayofMonth AS INTEGER) AS dm FROM flights
+      WHERE TRY_CAST(ArrDelay AS INTEGER) IS NOT NULL
+      ORDER BY d DESC, y, m, dm, UniqueCarrier, FlightNum, Origin LIMIT 100)"""

@@ -255,3 +255,45 @@ def personalized_pagerank_recommendations(spark: SparkSession, data_dir: str,
                             rank_col="pos")
     return top.select("kind", F.col("pos").alias("rank"), "id", F.col("rank").alias("score"))
 
+
+
+def _ppr_sql(source: int = 10000000004, rounds: int = 20, k: int = 10) -> str:
+    steps = [f"r0 AS (SELECT id, CASE WHEN id = {source} THEN 1.0 ELSE 0.0 END AS rank FROM vtx)"]
+    for i in range(1, rounds + 1):
+        steps.append(f"""r{i} AS (SELECT vtx.id, CASE WHEN vtx.id = {source} THEN 0.15 ELSE 0 END
+                 + 0.85 * coalesce(s.x, 0) AS rank FROM vtx LEFT JOIN
+            (SELECT e.dst, sum(r.rank / od.n) AS x FROM e JOIN r{i - 1} r ON e.src = r.id
+             JOIN od ON e.src = od.src GROUP BY e.dst) s ON vtx.id = s.dst)""")
+    return f"""WITH p AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE rating IS NOT NULL),
+e AS (SELECT user_id AS src, movie_id AS dst FROM p UNION ALL SELECT movie_id, user_id FROM p),
+vtx AS (SELECT src AS id FROM e UNION SELECT dst FROM e),
+od AS (SELECT src, count(*) AS n FROM e GROUP BY src),
+{", ".join(steps)},
+users AS (SELECT DISTINCT user_id AS id FROM ratings),
+seen AS (SELECT DISTINCT movie_id AS id FROM ratings WHERE user_id = {source} AND rating IS NOT NULL),
+cand AS (SELECT 'movie' AS kind, id, rank FROM r{rounds} WHERE id NOT IN (SELECT id FROM users)
+           AND id NOT IN (SELECT id FROM seen)
+         UNION ALL
+         SELECT 'user', id, rank FROM r{rounds} WHERE id IN (SELECT id FROM users) AND id <> {source}),
+o AS (SELECT *, row_number() OVER (PARTITION BY kind ORDER BY rank DESC, id) AS pos FROM cand)
+SELECT kind, CAST(pos AS INTEGER) AS rank, id, rank AS score FROM o WHERE pos <= {k}"""
+
+
+PERSONALIZED_PAGERANK_RECOMMENDATIONS_SQL = _ppr_sql()
+
+
+def _communities_sql(steps: int = 20) -> str:
+    parts = ["l0 AS MATERIALIZED (SELECT id, id AS label FROM vtx)"]
+    for i in range(1, steps + 1):
+        parts.append(f"""l{i} AS MATERIALIZED (
+  WITH m AS (SELECT f.src AS id, l.label FROM follows f JOIN l{i - 1} l ON f.dst = l.id
+             UNION ALL SELECT f.dst, l.label FROM follows f JOIN l{i - 1} l ON f.src = l.id),
+  c AS (SELECT id, label, count(*) AS n FROM m GROUP BY id, label),
+  b AS (SELECT id, arg_max(label, (n, -label)) AS label FROM c GROUP BY id)
+  SELECT v.id, coalesce(b.label, v.label) AS label FROM l{i - 1} v LEFT JOIN b ON v.id = b.id)""")
+    return f"""WITH vtx AS (SELECT src AS id FROM follows UNION SELECT dst FROM follows),
+{", ".join(parts)}
+SELECT id, label FROM l{steps}"""
+
+
+FOLLOW_COMMUNITIES_SQL = _communities_sql()

@@ -629,3 +629,12 @@ unseen AS (SELECT * FROM cand c WHERE NOT EXISTS
 ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 12) DESC, movie_id) AS rank
            FROM unseen)
 SELECT user_id, movie_id, CAST(rank AS INTEGER) AS rank, score FROM ranked WHERE rank <= 30"""
+
+
+RATING_CELL_LOOKUP_SQL = f"""WITH {_EFFECTIVE_SQL},
+u AS (SELECT * FROM (VALUES {", ".join(f"({10000000001 + k})" for k in range(10))}, (99)) t(user_id)),
+m AS (SELECT * FROM (VALUES {", ".join(f"({15000000001 + k})" for k in range(5))}, (15000000055)) t(movie_id)),
+req AS (SELECT user_id, movie_id FROM u, m)
+SELECT r.user_id, r.movie_id, 'ratings.' || CAST(r.movie_id AS VARCHAR) AS cell,
+       CASE WHEN r.user_id NOT IN (SELECT user_id FROM eff) THEN 'null' ELSE CAST(e.rating AS VARCHAR) END AS value
+FROM req r LEFT JOIN eff e ON r.user_id = e.user_id AND r.movie_id = e.movie_id"""

@@ -23,6 +23,7 @@ CASES = [
     (P.delay_band_confusion, P.DELAY_BAND_CONFUSION_SQL),
     (P.delay_band_metrics, P.DELAY_BAND_METRICS_SQL),
     (P.standardize_flight_features, P.STANDARDIZE_FLIGHT_FEATURES_SQL),
+    (P.longest_arrival_delays, P.LONGEST_ARRIVAL_DELAYS_SQL),
 ]
 
 

@@ -18,6 +18,8 @@ CASES = [
     (P.follow_triangles, P.FOLLOW_TRIANGLES_SQL),
     (P.follow_landmark_hops, P.FOLLOW_LANDMARK_HOPS_SQL),
     (P.rating_graph, P.RATING_GRAPH_SQL),
+    (P.personalized_pagerank_recommendations, P.PERSONALIZED_PAGERANK_RECOMMENDATIONS_SQL),
+    (P.follow_communities, P.FOLLOW_COMMUNITIES_SQL),
 ]
 
 

@@ -6,6 +6,7 @@ from tests.oracle import assert_same, duck
 
 CASES = [
     (P.latest_ratings, P.LATEST_RATINGS_SQL),
+    (P.rating_cell_lookup, P.RATING_CELL_LOOKUP_SQL),
     (P.minmax_per_user, P.MINMAX_PER_USER_SQL),
     (P.zscore_per_user, P.ZSCORE_PER_USER_SQL),
     (P.lp_normalize_per_user, P.LP_NORMALIZE_PER_USER_SQL),
