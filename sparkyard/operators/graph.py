@@ -36,6 +36,22 @@ def advance_state(new: DataFrame, old: DataFrame | None, round_no: int) -> DataF
     return new
 
 
+def advance_measured(new: DataFrame, measure, round_no: int):
+    """Materialise a loop's new state and compute one aggregate over it in the same job.
+
+    Returns the persisted (and, every few rounds, checkpointed) state and the
+    aggregate's value.
+    """
+    new = new.persist()
+    value = new.agg(measure.alias("_m")).first()["_m"]
+    if round_no % CHECKPOINT_EVERY == 0:
+        checkpoint_root(new.sparkSession)
+        kept = new.checkpoint(eager=True)
+        new.unpersist()
+        new = kept
+    return new, value
+
+
 def vertices_of(edges: DataFrame) -> DataFrame:
     """Every endpoint of the edge table, once."""
     return (edges.select(F.col("src").alias("id"))
@@ -90,11 +106,12 @@ def pagerank(edges: DataFrame, rounds: int | None = 10, reset: float = 0.15,
         new = (verts.join(contrib, "id", "left")
                .select("id", (base + (1 - reset) * F.coalesce("_s", F.lit(0.0))).alias("rank")))
         if tol is not None:
-            new = advance_state(new, None, r + 1)
-            delta = (new.join(ranks.withColumnRenamed("rank", "_old"), "id")
-                     .agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0])
+            # One job per round: materialise the new ranks and measure the
+            # largest move against the previous ranks together.
+            new = new.join(ranks.withColumnRenamed("rank", "_old"), "id")
+            new, delta = advance_measured(new, F.max(F.abs(F.col("rank") - F.col("_old"))), r + 1)
             ranks.unpersist()
-            ranks = new
+            ranks = new.drop("_old")
             if delta is None or delta <= tol:
                 done = True
                 break
@@ -131,11 +148,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         jump = (step.join(step.select(F.col("id").alias("label"), F.col("label").alias("_jl")),
                           "label", "left")
                 .select("id", F.least("label", F.coalesce("_jl", "label")).alias("label")))
-        new = advance_state(jump, None, r + 1)
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
+        new, changed = advance_measured(
+            jump.join(labels.withColumnRenamed("label", "_old"), "id"),
+            F.count_if(F.col("label") != F.col("_old")), r + 1)
         labels.unpersist()
-        labels = new
+        labels = new.drop("_old")
         if changed == 0:
             nbr.unpersist()
             return labels.select("id", F.col("label").alias("component"))
@@ -148,12 +165,11 @@ def _propagate_min(colour: DataFrame, edges: DataFrame, max_rounds: int) -> Data
         m = (edges.join(colour.withColumnRenamed("id", "src").withColumnRenamed("colour", "_c"), "src")
              .groupBy(F.col("dst").alias("id")).agg(F.min("_c").alias("_m")))
         new = (colour.join(m, "id", "left")
-               .select("id", F.least("colour", F.coalesce("_m", "colour")).alias("colour")))
-        new = advance_state(new, None, r)
-        changed = (new.join(colour.withColumnRenamed("colour", "_old"), "id")
-                   .where(F.col("colour") != F.col("_old")).limit(1).count())
+               .select("id", F.least("colour", F.coalesce("_m", "colour")).alias("colour"),
+                       F.col("colour").alias("_old")))
+        new, changed = advance_measured(new, F.count_if(F.col("colour") != F.col("_old")), r)
         colour.unpersist()
-        colour = new
+        colour = new.drop("_old")
         if changed == 0:
             return colour
     raise NotConverged(f"colour propagation did not converge in {max_rounds} rounds")
