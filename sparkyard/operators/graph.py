@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from sparkyard.session import checkpoint_root
 
-CHECKPOINT_EVERY = 4
+# Rounds between reliable checkpoints.  Each round's plan refers to the previous
+# state more than once, so the logical plan grows geometrically between cuts.
+CHECKPOINT_EVERY = 2
 
 
 class NotConverged(RuntimeError):
@@ -117,6 +119,7 @@ def pagerank(edges: DataFrame, rounds: int | None = 10, reset: float = 0.15,
                 break
         else:
             ranks = advance_state(new, ranks, r + 1)
+    links.unpersist()
     if tol is not None and not done:
         raise NotConverged(f"PageRank did not reach tolerance {tol} in {max_rounds} rounds")
     if rescale:
@@ -144,13 +147,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         m = (nbr.join(labels.withColumnRenamed("id", "u").withColumnRenamed("label", "_l"), "u")
              .groupBy(F.col("v").alias("id")).agg(F.min("_l").alias("_m")))
         step = (labels.join(m, "id", "left")
-                .select("id", F.least("label", F.coalesce("_m", "label")).alias("label")))
-        jump = (step.join(step.select(F.col("id").alias("label"), F.col("label").alias("_jl")),
+                .select("id", F.col("label").alias("_old"),
+                        F.least("label", F.coalesce("_m", "label")).alias("label")))
+        # Pointer jumping against the previous labels: a vertex's label's own
+        # label is also in its component and no larger.
+        jump = (step.join(labels.select(F.col("id").alias("label"), F.col("label").alias("_jl")),
                           "label", "left")
-                .select("id", F.least("label", F.coalesce("_jl", "label")).alias("label")))
-        new, changed = advance_measured(
-            jump.join(labels.withColumnRenamed("label", "_old"), "id"),
-            F.count_if(F.col("label") != F.col("_old")), r + 1)
+                .select("id", "_old", F.least("label", F.coalesce("_jl", "label")).alias("label")))
+        new, changed = advance_measured(jump, F.count_if(F.col("label") != F.col("_old")), r + 1)
         labels.unpersist()
         labels = new.drop("_old")
         if changed == 0:
@@ -198,16 +202,20 @@ def strong_components(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
         same = same.persist()
         reached = colour.where(F.col("id") == F.col("colour")).select("id", "colour")
         reached = advance_state(reached, None, 1)
-        frontier = reached
+        frontier = None
+        current = reached
         for r in range(1, max_rounds + 1):
-            step = (same.join(frontier.select(F.col("id").alias("dst"), "colour"), ["dst", "colour"])
+            step = (same.join(current.select(F.col("id").alias("dst"), "colour"), ["dst", "colour"])
                     .select(F.col("src").alias("id"), "colour").distinct()
                     .join(reached.select("id"), "id", "left_anti"))
             step = advance_state(step, None, r)
+            if frontier is not None:
+                frontier.unpersist()
             if step.limit(1).count() == 0:
+                step.unpersist()
                 break
             reached = advance_state(reached.union(step), reached, r)
-            frontier = step
+            frontier = current = step
         else:
             raise NotConverged("backward search did not converge")
         part = reached.select("id", F.col("colour").alias("component"))
@@ -298,6 +306,8 @@ def landmark_hops(edges: DataFrame, landmarks: list[int], max_rounds: int = 1000
                 .join(visited.select("id", "landmark"), ["id", "landmark"], "left_anti")
                 .withColumn("hops", F.lit(r)))
         step = advance_state(step, None, r)
+        if frontier is not visited:
+            frontier.unpersist()
         if step.limit(1).count() == 0:
             e.unpersist()
             return visited.select("id", "landmark", F.col("hops").cast("int"))
