@@ -1,8 +1,8 @@
 """Evaluation metrics over scored tables.
 
 All metrics are aggregations, so they run as partial aggregates on the
-executors; only one-row results are joined back (broadcast) where a row needs
-a global total.  Curves over score thresholds need running sums in score
+executors; where a row needs a global total, the one-row aggregate is used as
+a scalar subquery.  Curves over score thresholds need running sums in score
 order; :func:`running_totals` computes them without a single-partition window.
 """
 
@@ -16,14 +16,13 @@ from pyspark.sql.window import Window
 
 
 def join_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row frame to every row of ``df``.
+    """Attach the columns of a one-row frame (a global aggregate) to every row of ``df``.
 
-    The single row is broadcast and matched on a constant key, so the join
-    is a hash join with a one-row build side.
+    The row becomes a scalar subquery: Spark runs it once and inlines the
+    result as a constant, so no join (and no cross product) is planned.
     """
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one", "left")
-            .drop("_one"))
+    packed = one_row.select(F.struct(*one_row.columns).alias("_row")).scalar()
+    return df.select("*", *[packed.getField(c).alias(c) for c in one_row.columns])
 
 
 def attach_totals(df: DataFrame, aggs: dict[str, Column]) -> DataFrame:
