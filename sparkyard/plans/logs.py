@@ -353,3 +353,17 @@ SELECT hour, CASE WHEN st BETWEEN 100 AND 599 THEN CAST(CAST(floor(st / 100) AS
                   ELSE 'other' END AS status_class, count(*) AS lines
 FROM p WHERE hour IS NOT NULL GROUP BY 1, 2
 """
+
+
+PARSE_ACCESS_LOG_SQL = r"""
+WITH w AS (SELECT source_file, line_no, line, string_split(line, '"') AS f,
+                  CASE WHEN strpos(line, ' ') > 0 THEN substr(line, 1, strpos(line, ' ') - 1) ELSE line END AS ip0
+           FROM web_log),
+t AS (SELECT *, list_filter(string_split(f[2], ' '), lambda x: x <> '') AS req,
+                list_filter(string_split(f[3], ' '), lambda x: x <> '') AS rep FROM w)
+SELECT source_file, line_no, CASE WHEN ip0 <> '' THEN ip0 END AS ip,
+       try_strptime(regexp_extract(line, '\[([^\]]*)\]', 1), '%Y-%m-%d %H:%M:%S') AS time,
+       req[1] AS method, req[2] AS path, TRY_CAST(rep[1] AS INTEGER) AS status,
+       TRY_CAST(rep[2] AS BIGINT) AS bytes, f[4] AS referrer, f[6] AS agent
+FROM t
+"""

@@ -23,6 +23,7 @@ CASES = [
     (P.stream_views_by_device_batch, P.STREAM_VIEWS_BY_DEVICE_SQL),
     (P.stream_views_by_page_batch, P.STREAM_VIEWS_BY_PAGE_SQL),
     (P.late_line_lateness, P.LATE_LINE_LATENESS_SQL),
+    (P.parse_access_log, P.PARSE_ACCESS_LOG_SQL),
     (P.status_classes_by_hour, P.STATUS_CLASSES_BY_HOUR_SQL),
 ]
 
