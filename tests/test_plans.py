@@ -46,3 +46,10 @@ def test_top_k_is_trimmed_before_the_shuffle(spark, sf0001):
     plan = plan_of(logs.top_keywords_per_engine(spark, sf0001))
     first_limit = plan.index("WindowGroupLimit")
     assert "Exchange" in plan[first_limit:]
+
+
+def test_week_read_prunes_partitions(spark, sf0001, tmp_path):
+    df = timecards.timecard_week_partitions(spark, sf0001, 2025, 1, path=str(tmp_path / "weeks"))
+    plan = plan_of(df)
+    line = [x for x in plan.splitlines() if "PartitionFilters" in x][0]
+    assert "week_year" in line and "week" in line
