@@ -81,13 +81,14 @@ def weighted_links(edges: DataFrame, distinct: bool = False) -> DataFrame:
 
 def pagerank(edges: DataFrame, rounds: int | None = 10, reset: float = 0.15,
              tol: float | None = None, rescale: bool = True, distinct_edges: bool = False,
-             max_rounds: int = 200, source=None) -> DataFrame:
+             max_rounds: int = 200, source=None, snapshots: dict | None = None) -> DataFrame:
     """PageRank as ``r = reset + (1 - reset) * sum r_src / outdeg_src`` from r = 1.
 
     With ``tol`` it iterates until no rank moves by more than ``tol``; with
     ``rescale`` the final ranks are scaled to sum to the vertex count.  With
     ``source`` it is personalised: all start and reset mass sits on that one
-    vertex (ranks then sum to 1).
+    vertex (ranks then sum to 1).  ``snapshots`` maps round numbers to None
+    and is filled with the (equally rescaled) ranks after those rounds.
     """
     spark = edges.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -99,7 +100,7 @@ def pagerank(edges: DataFrame, rounds: int | None = 10, reset: float = 0.15,
     else:
         ranks = verts.withColumn("rank", F.when(F.col("id") == source, 1.0).otherwise(0.0))
         base = F.when(F.col("id") == source, F.lit(reset)).otherwise(F.lit(0.0))
-    ranks = advance_state(ranks, None, 1)
+    state = ranks = advance_state(ranks, None, 1)
     limit = rounds if tol is None else max_rounds
     done = False
     for r in range(1, limit + 1):
@@ -112,24 +113,35 @@ def pagerank(edges: DataFrame, rounds: int | None = 10, reset: float = 0.15,
             # largest move against the previous ranks together.
             new = new.join(ranks.withColumnRenamed("rank", "_old"), "id")
             new, delta = advance_measured(new, F.max(F.abs(F.col("rank") - F.col("_old"))), r + 1)
-            ranks.unpersist()
-            ranks = new.drop("_old")
-            if delta is None or delta <= tol:
-                done = True
-                break
+            state.unpersist()
+            state, ranks = new, new.drop("_old")
         else:
-            ranks = advance_state(new, ranks, r + 1)
+            state = ranks = advance_state(new, state, r + 1)
+        if snapshots is not None and r in snapshots:
+            checkpoint_root(edges.sparkSession)
+            snapshots[r] = ranks.checkpoint(eager=True)
+        if tol is not None and (delta is None or delta <= tol):
+            done = True
+            break
     links.unpersist()
     if tol is not None and not done:
         raise NotConverged(f"PageRank did not reach tolerance {tol} in {max_rounds} rounds")
     if rescale:
-        total = ranks.agg(F.sum("rank").alias("_t"), F.count(F.lit(1)).alias("_n"))
-        from sparkyard.operators.metrics import join_one_row
-        ranks = join_one_row(ranks, total).select(
-            "id", (F.col("rank") * F.col("_n") / F.col("_t")).alias("rank"))
+        ranks = _rescaled(ranks)
+        if snapshots:
+            for k, snap in list(snapshots.items()):
+                if snap is not None:
+                    snapshots[k] = _rescaled(snap)
     return ranks
 
 
+def _rescaled(ranks: DataFrame) -> DataFrame:
+    """Ranks multiplied by one factor so that they sum to the vertex count."""
+    from sparkyard.operators.metrics import join_one_row
+    total = ranks.agg(F.sum("rank").alias("_t"), F.count(F.lit(1)).alias("_n"))
+    return join_one_row(ranks, total).select("id", (F.col("rank") * F.col("_n") / F.col("_t")).alias("rank"))
+
+
 # ------------------------------------------------------------------ components
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:

@@ -148,10 +148,18 @@ FOLLOW_PAGERANK_SQL = _pagerank_sql(10, distinct=False, rescale=True)
 FOLLOW_PAGERANK_UNSCALED_SQL = _pagerank_sql(10, distinct=True, rescale=False)
 
 
-def pagerank_rank_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Squared difference between fixed-round and converged PageRank."""
-    a = follow_pagerank(spark, data_dir)
-    b = follow_pagerank_converged(spark, data_dir).withColumnRenamed("rank", "_b")
+def pagerank_rank_error(spark: SparkSession, data_dir: str, rounds: int = 10,
+                        tol: float = 1e-4) -> DataFrame:
+    """Squared difference between fixed-round and converged PageRank.
+
+    Both come from one run: the converged iteration passes through the fixed
+    round count, whose ranks are kept (and rescaled the same way).  If the
+    run converges earlier, the fixed-round ranks are computed separately.
+    """
+    snaps = {rounds: None}
+    b = G.pagerank(follows(spark, data_dir), rounds=None, tol=tol, snapshots=snaps)
+    a = snaps[rounds] if snaps[rounds] is not None else follow_pagerank(spark, data_dir, rounds)
+    b = b.withColumnRenamed("rank", "_b")
     return (a.join(b, "id", "left")
             .agg(F.count(F.lit(1)).alias("vertices"),
                  F.sum(F.pow(F.col("rank") - F.coalesce("_b", F.lit(0.0)), 2)).alias("error")))
