@@ -13,13 +13,16 @@ The computation is a sparse Gram matrix ``R^T R``.  Entries are
 hash-partitioned by user, so each user's entries sit in one task; each task
 adds up the Gram contributions of its users with dense block products in
 numpy and emits one row per non-zero item pair.  Spark then sums these
-partial rows per pair (map-side combine first).  No step emits one row per
-pair of items inside a user's group, so a user with very many items costs a
-block product, not a quadratic number of shuffled rows.
+partial rows per pair (map-side combine first).  When a chunk of users
+spans many distinct items, each task instead enumerates its users' item
+pairs and sums them per pair before emitting, so what leaves a task is at
+most one row per distinct pair it saw, never one row per (user, pair).
 """
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,6 +33,11 @@ PAIR_SCHEMA = "item_i long, item_j long, shared long, dot double, sq_i double, s
 # Largest dense block (rows x item columns) built at once inside a task.
 _BLOCK_ITEMS = 1024
 _BLOCK_CELLS = 4_000_000
+# Chunks spanning more distinct items than this use per-user pair
+# enumeration (summed in the task) instead of dense block products.
+DENSE_MAX_ITEMS = 2048
+# Pairs buffered in a task before they are summed and emitted.
+PAIR_BUFFER = 4_000_000
 
 
 def _emit_block(users, items, u_inv, i_inv, v, a0, a1, b0, b1, same):
@@ -64,7 +72,64 @@ def _emit_block(users, items, u_inv, i_inv, v, a0, a1, b0, b1, same):
     })
 
 
-def _emit(chunk: pd.DataFrame):
+def _emit(chunk: pd.DataFrame, dense_max_items: int, pair_buffer: int):
+    items = np.unique(chunk["i"].to_numpy())
+    if len(items) <= dense_max_items:
+        yield from _emit_dense(chunk)
+    else:
+        yield from _emit_sparse(chunk, dense_max_items, pair_buffer)
+
+
+def _aggregate_pairs(keys, dot, sq_i, sq_j, items, ni):
+    """Sum the statistics of repeated local pair keys and name the items."""
+    uniq, inv = np.unique(np.concatenate(keys), return_inverse=True)
+    out = pd.DataFrame({
+        "item_i": items[uniq // ni].astype("int64"),
+        "item_j": items[uniq % ni].astype("int64"),
+        "shared": np.bincount(inv).astype("int64"),
+        "dot": np.bincount(inv, weights=np.concatenate(dot)),
+        "sq_i": np.bincount(inv, weights=np.concatenate(sq_i)),
+        "sq_j": np.bincount(inv, weights=np.concatenate(sq_j)),
+    })
+    return out
+
+
+def _emit_sparse(chunk: pd.DataFrame, dense_max_items: int, pair_buffer: int):
+    """Pairs of each user's items, summed per pair inside the task before emitting.
+
+    Used when a chunk spans many distinct items, where dense blocks would be
+    mostly zeros.  A user with very many items is handled alone with dense
+    blocks; the buffer is flushed whenever it holds ``pair_buffer`` pairs.
+    """
+    items, i_inv = np.unique(chunk["i"].to_numpy(), return_inverse=True)
+    ni = len(items)
+    users = chunk["u"].to_numpy()
+    v = chunk["v"].to_numpy(dtype="float64")
+    starts = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
+    ends = np.r_[starts[1:], len(users)]
+    keys, dot, sq_i, sq_j, held = [], [], [], [], 0
+    for s0, e0 in zip(starts, ends):
+        d = e0 - s0
+        if d < 2:
+            continue
+        if d > dense_max_items:
+            yield from _emit_dense(chunk.iloc[s0:e0])
+            continue
+        a, b = np.triu_indices(d, 1)
+        idx, val = i_inv[s0:e0], v[s0:e0]
+        keys.append(idx[a].astype("int64") * ni + idx[b])
+        dot.append(val[a] * val[b])
+        sq_i.append(val[a] * val[a])
+        sq_j.append(val[b] * val[b])
+        held += len(a)
+        if held >= pair_buffer:
+            yield _aggregate_pairs(keys, dot, sq_i, sq_j, items, ni)
+            keys, dot, sq_i, sq_j, held = [], [], [], [], 0
+    if held:
+        yield _aggregate_pairs(keys, dot, sq_i, sq_j, items, ni)
+
+
+def _emit_dense(chunk: pd.DataFrame):
     users, u_inv = np.unique(chunk["u"].to_numpy(), return_inverse=True)
     items, i_inv = np.unique(chunk["i"].to_numpy(), return_inverse=True)
     v = chunk["v"].to_numpy(dtype="float64")
@@ -92,7 +157,7 @@ def _user_chunks(pdf: pd.DataFrame):
         yield pdf.iloc[lo:hi]
 
 
-def _pair_partials(batches):
+def _pair_partials(batches, dense_max_items: int = 2048, pair_buffer: int = 4_000_000):
     carry = None
     for pdf in batches:
         if carry is not None and len(carry):
@@ -103,17 +168,20 @@ def _pair_partials(batches):
         tail = pdf["u"].to_numpy() == last
         carry = pdf[tail]
         for chunk in _user_chunks(pdf[~tail]):
-            yield from _emit(chunk)
+            yield from _emit(chunk, dense_max_items, pair_buffer)
     if carry is not None and len(carry):
         for chunk in _user_chunks(carry):
-            yield from _emit(chunk)
+            yield from _emit(chunk, dense_max_items, pair_buffer)
 
 
 def pair_moments(entries: DataFrame, user: str, item: str, value: str,
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, dense_max_items: int = DENSE_MAX_ITEMS,
+                 pair_buffer: int = PAIR_BUFFER) -> DataFrame:
     """Pair statistics (item_i < item_j) of (user, item, value) entries.
 
-    Each (user, item) must occur at most once in ``entries``.
+    Each (user, item) must occur at most once in ``entries``.  Chunks of
+    users spanning more than ``dense_max_items`` distinct items take the
+    sparse path, which sums up to ``pair_buffer`` pairs at a time.
     """
     spark = entries.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -121,7 +189,8 @@ def pair_moments(entries: DataFrame, user: str, item: str, value: str,
                                 F.col(item).cast("long").alias("i"),
                                 F.col(value).cast("double").alias("v"))
                  .repartition(n, "u").sortWithinPartitions("u", "i"))
-    partial = clustered.mapInPandas(_pair_partials, PAIR_SCHEMA)
+    task = functools.partial(_pair_partials, dense_max_items=dense_max_items, pair_buffer=pair_buffer)
+    partial = clustered.mapInPandas(task, PAIR_SCHEMA)
     return (partial.groupBy("item_i", "item_j")
             .agg(F.sum("shared").alias("shared"), F.sum("dot").alias("dot"),
                  F.sum("sq_i").alias("sq_i"), F.sum("sq_j").alias("sq_j")))

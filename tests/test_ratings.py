@@ -74,3 +74,14 @@ def test_cell_lookup_distinguishes_missing_rows(spark, sf001):
     rows = {(r.user_id, r.movie_id): r.value for r in P.rating_cell_lookup(spark, sf001).collect()}
     assert len(rows) == 11 * 6
     assert all(rows[(99, m)] == "null" for (u, m) in rows if u == 99)
+
+
+def test_sparse_pair_path_matches_sql(spark, sf001):
+    from sparkyard.operators import cooccurrence as C
+    entries = P.positive_entries(spark, sf001)
+    sparse = C.pair_moments(entries, "user_id", "movie_id", "rating", dense_max_items=8, pair_buffer=5000)
+    dense = C.pair_moments(entries, "user_id", "movie_id", "rating")
+    assert_same(sparse.select("item_i", "item_j", "shared", "dot"), duck(sf001),
+                P.COOCCURRENCE_PAIRS_SQL)
+    joined = sparse.join(dense, ["item_i", "item_j"], "full")
+    assert joined.count() == dense.count() == sparse.count()
