@@ -191,19 +191,46 @@ def _propagate_min(colour: DataFrame, edges: DataFrame, max_rounds: int) -> Data
     raise NotConverged(f"colour propagation did not converge in {max_rounds} rounds")
 
 
+def _trim(remaining: DataFrame, e: DataFrame, max_rounds: int):
+    """Repeatedly split off vertices with no remaining in-edges or no out-edges.
+
+    Such a vertex lies on no cycle, so it is a strong component of its own.
+    Returns the rest of the graph and the split-off (id, component) parts.
+    """
+    parts = []
+    for r in range(1, max_rounds + 1):
+        has_in = e.select(F.col("dst").alias("id")).distinct()
+        has_out = e.select(F.col("src").alias("id")).distinct()
+        alone = (remaining.join(has_in, "id", "left_anti")
+                 .union(remaining.join(has_out, "id", "left_anti")).distinct())
+        alone = advance_state(alone, None, r)
+        if alone.limit(1).count() == 0:
+            alone.unpersist()
+            return remaining, e, parts
+        parts.append(alone.select("id", F.col("id").alias("component")))
+        remaining = advance_state(remaining.join(alone, "id", "left_anti"), remaining, r)
+        e = advance_state(e.join(alone.select(F.col("id").alias("src")), "src", "left_anti")
+                          .join(alone.select(F.col("id").alias("dst")), "dst", "left_anti"), e, r)
+    raise NotConverged(f"trimming did not finish in {max_rounds} rounds")
+
+
 def strong_components(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
     """Lowest id of each strongly connected component (edges as stored, src -> dst).
 
-    Forward-backward colouring: every vertex takes the lowest id that reaches
-    it; a colour's root (the vertex whose id is the colour) then collects, by
-    backward search inside the colour, exactly its strong component.  Those
-    vertices are removed and the rest is coloured again.
+    Vertices with no remaining in- or out-edges are split off first (they are
+    alone), which clears acyclic chains cheaply.  Then forward-backward
+    colouring: every vertex takes the lowest id that reaches it; a colour's
+    root (the vertex whose id is the colour) collects, by backward search
+    inside the colour, exactly its strong component.  Those vertices are
+    removed and the rest is trimmed and coloured again.
     """
     e_all = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     remaining = vertices_of(edges).persist()
     e = e_all.persist()
     done_parts = []
     for outer in range(1, max_rounds + 1):
+        remaining, e, singles = _trim(remaining, e, max_rounds)
+        done_parts.extend(singles)
         if remaining.limit(1).count() == 0:
             break
         colour = advance_state(remaining.withColumn("colour", F.col("id")), None, 1)

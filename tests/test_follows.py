@@ -52,3 +52,12 @@ def test_personalized_pagerank_shape(spark, sf001):
     assert kinds == {"movie", "user"}
     assert all(r.rank <= 10 for r in out)
     assert all(r.id != 10000000004 for r in out if r.kind == "user")
+
+
+def test_strong_components_on_a_chain_with_cycles(spark):
+    # A made-up graph: a chain 1->2->3, a cycle 3->4->5->3, a tail 5->6, and 7<->8.
+    from sparkyard.operators.graph import strong_components
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (4, 5), (5, 3), (5, 6), (7, 8), (8, 7), (6, 6)],
+                                  "src long, dst long")
+    got = {r.id: r.component for r in strong_components(edges).collect()}
+    assert got == {1: 1, 2: 2, 3: 3, 4: 3, 5: 3, 6: 6, 7: 7, 8: 7}
