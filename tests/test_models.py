@@ -65,7 +65,8 @@ def test_logistic_descent_matches_numpy(spark, sf001):
     w = np.zeros(2)
     for k in range(3):
         m = y * (x @ w)
-        w = w - (x * (y * (1 / (1 + np.exp(-m)) - 1))[:, None]).sum(axis=0)
+        with np.errstate(over="ignore"):
+            w = w - (x * (y * (1 / (1 + np.exp(-m)) - 1))[:, None]).sum(axis=0)
         assert np.allclose(w, got[k], rtol=1e-9)
 
 
