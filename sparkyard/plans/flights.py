@@ -489,3 +489,25 @@ FROM (SELECT *, TRY_CAST(ArrDelay AS INTEGER) AS d, TRY_CAST(Year AS INTEGER) AS
              TRY_CAST(Month AS INTEGER) AS m, TRY_CAST(DayofMonth AS INTEGER) AS dm FROM flights
       WHERE TRY_CAST(ArrDelay AS INTEGER) IS NOT NULL
       ORDER BY d DESC, y, m, dm, UniqueCarrier, FlightNum, Origin LIMIT 100)"""
+
+
+def carrier_delay_summary(spark: SparkSession, data_dir: str, late: int = 15) -> DataFrame:
+    """Per carrier: flights with a readable arrival delay, mean delay, late and on-or-early shares.
+
+    Ranked by mean arrival delay, worst first (ties by carrier).
+    """
+    arr = as_int("ArrDelay")
+    rows = flights(spark, data_dir).select(F.col("UniqueCarrier").alias("carrier"), arr.alias("arr")).where(
+        F.col("arr").isNotNull())
+    g = rows.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("arr").alias("mean_arr_delay"),
+        F.avg((F.col("arr") > late).cast("double")).alias("late_share"),
+        F.avg((F.col("arr") <= 0).cast("double")).alias("on_time_share"))
+    return g.orderBy(F.desc("mean_arr_delay"), F.asc_nulls_first("carrier"))
+
+
+CARRIER_DELAY_SUMMARY_SQL = """
+SELECT UniqueCarrier AS carrier, count(*) AS flights, avg(d) AS mean_arr_delay,
+       avg(CAST(d > 15 AS DOUBLE)) AS late_share, avg(CAST(d <= 0 AS DOUBLE)) AS on_time_share
+FROM (SELECT UniqueCarrier, TRY_CAST(ArrDelay AS INTEGER) AS d FROM flights) WHERE d IS NOT NULL
+GROUP BY UniqueCarrier"""

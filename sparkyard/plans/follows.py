@@ -305,3 +305,22 @@ SELECT id, label FROM l{steps}"""
 
 
 FOLLOW_COMMUNITIES_SQL = _communities_sql()
+
+
+def follow_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct follow links (self-follows excluded) and the share that are followed back."""
+    e = follows(spark, data_dir).where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    back = e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(True).alias("_back"))
+    joined = e.join(back, ["src", "dst"], "left")
+    return joined.agg(F.count(F.lit(1)).alias("links"),
+                      F.count_if(F.col("_back").isNotNull()).alias("reciprocated"),
+                      F.try_divide(F.count_if(F.col("_back").isNotNull()).cast("double"),
+                                   F.count(F.lit(1))).alias("share"))
+
+
+FOLLOW_RECIPROCITY_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst)
+SELECT count(*) AS links, count(*) FILTER (WHERE EXISTS (SELECT 1 FROM e b WHERE b.src = e.dst AND b.dst = e.src))
+       AS reciprocated,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM e b WHERE b.src = e.dst AND b.dst = e.src)) / count(*) AS share
+FROM e"""

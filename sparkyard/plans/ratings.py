@@ -638,3 +638,20 @@ req AS (SELECT user_id, movie_id FROM u, m)
 SELECT r.user_id, r.movie_id, 'ratings.' || CAST(r.movie_id AS VARCHAR) AS cell,
        CASE WHEN r.user_id NOT IN (SELECT user_id FROM eff) THEN 'null' ELSE CAST(e.rating AS VARCHAR) END AS value
 FROM req r LEFT JOIN eff e ON r.user_id = e.user_id AND r.movie_id = e.movie_id"""
+
+
+def weekly_active_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ISO week of the rating time: non-null rating rows, distinct raters and distinct movies."""
+    r = ratings(spark, data_dir).where(F.col("rating").isNotNull())
+    day = F.to_date(F.timestamp_seconds("rated_at"))
+    return (r.groupBy(F.extract(F.lit("YEAROFWEEK"), day).cast("int").alias("week_year"),
+                      F.weekofyear(day).cast("int").alias("week"))
+            .agg(F.count(F.lit(1)).alias("ratings"), F.count_distinct("user_id").alias("raters"),
+                 F.count_distinct("movie_id").alias("movies")))
+
+
+WEEKLY_ACTIVE_RATERS_SQL = """
+SELECT CAST(isoyear(to_timestamp(rated_at)) AS INTEGER) AS week_year,
+       CAST(weekofyear(to_timestamp(rated_at)) AS INTEGER) AS week,
+       count(*) AS ratings, count(DISTINCT user_id) AS raters, count(DISTINCT movie_id) AS movies
+FROM ratings WHERE rating IS NOT NULL GROUP BY 1, 2"""
