@@ -8,7 +8,7 @@ them on DuckDB and compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -303,7 +303,7 @@ def partition_by_host(spark: SparkSession, data_dir: str, n: int = 16) -> DataFr
 
 # ------------------------------------------------------------------ added reports
 
-def file_minute(source_file) -> "F.Column":
+def file_minute(source_file: Column) -> Column:
     """The minute a log file covers, from its ``access-yyyyMMdd-HHmm.log`` name."""
     stamp = F.regexp_extract(source_file, r"(\d{8}-\d{4})\.log$", 1)
     return F.try_to_timestamp(stamp, F.lit("yyyyMMdd-HHmm"))
