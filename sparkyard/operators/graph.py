@@ -19,15 +19,19 @@ from sparkyard.session import checkpoint_root
 # Rounds between reliable checkpoints.  Each round's plan refers to the previous
 # state more than once, so the logical plan grows geometrically between cuts.
 CHECKPOINT_EVERY = 2
+# A PageRank round refers to the previous ranks once (twice when measuring the
+# change), so its plan grows slowly and it can checkpoint less often.
+PAGERANK_CHECKPOINT_EVERY = 5
 
 
 class NotConverged(RuntimeError):
     """An iterative algorithm reached its round limit before converging."""
 
 
-def advance_state(new: DataFrame, old: DataFrame | None, round_no: int) -> DataFrame:
-    """Materialise a loop's new state and release the previous one."""
-    if round_no % CHECKPOINT_EVERY == 0:
+def advance_state(new: DataFrame, old: DataFrame | None, round_no: int,
+                  every: int = CHECKPOINT_EVERY) -> DataFrame:
+    """Materialise a loop's new state (checkpointing every ``every`` rounds) and release the old."""
+    if round_no % every == 0:
         checkpoint_root(new.sparkSession)
         new = new.checkpoint(eager=True)
     else:
@@ -38,7 +42,7 @@ def advance_state(new: DataFrame, old: DataFrame | None, round_no: int) -> DataF
     return new
 
 
-def advance_measured(new: DataFrame, measure, round_no: int):
+def advance_measured(new: DataFrame, measure, round_no: int, every: int = CHECKPOINT_EVERY):
     """Materialise a loop's new state and compute one aggregate over it in the same job.
 
     Returns the persisted (and, every few rounds, checkpointed) state and the
@@ -46,7 +50,7 @@ def advance_measured(new: DataFrame, measure, round_no: int):
     """
     new = new.persist()
     value = new.agg(measure.alias("_m")).first()["_m"]
-    if round_no % CHECKPOINT_EVERY == 0:
+    if round_no % every == 0:
         checkpoint_root(new.sparkSession)
         kept = new.checkpoint(eager=True)
         new.unpersist()
@@ -112,11 +116,12 @@ def pagerank(edges: DataFrame, rounds: int | None = 10, reset: float = 0.15,
             # One job per round: materialise the new ranks and measure the
             # largest move against the previous ranks together.
             new = new.join(ranks.withColumnRenamed("rank", "_old"), "id")
-            new, delta = advance_measured(new, F.max(F.abs(F.col("rank") - F.col("_old"))), r + 1)
+            new, delta = advance_measured(new, F.max(F.abs(F.col("rank") - F.col("_old"))), r + 1,
+                                          PAGERANK_CHECKPOINT_EVERY)
             state.unpersist()
             state, ranks = new, new.drop("_old")
         else:
-            state = ranks = advance_state(new, state, r + 1)
+            state = ranks = advance_state(new, state, r + 1, PAGERANK_CHECKPOINT_EVERY)
         if snapshots is not None and r in snapshots:
             checkpoint_root(edges.sparkSession)
             snapshots[r] = ranks.checkpoint(eager=True)

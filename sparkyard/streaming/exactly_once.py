@@ -16,7 +16,9 @@ counts nor the offsets of that batch become visible.  A replayed batch id
 that is already committed is skipped.  Records below their partition's
 stored next offset were counted before and are dropped, and a record
 delivered twice inside a batch counts once.  The totals are the sum of the
-committed additions per minute.
+committed additions per minute; every few batches the current totals are
+published as a snapshot so that reading them does not grow with the number
+of batches.
 """
 
 from __future__ import annotations
@@ -88,15 +90,39 @@ class Ledger:
             self.fs.delete(self._path(staging), True)
         return bool(published)
 
+    def snapshot_ids(self) -> list[int]:
+        root = self._path(f"{self.state_dir}/snapshots")
+        if not self.fs.exists(root):
+            return []
+        return sorted(int(st.getPath().getName().split("=", 1)[1])
+                      for st in self.fs.listStatus(root) if st.getPath().getName().startswith("upto="))
+
     def totals(self) -> DataFrame:
-        """Stored totals: the sum of every committed batch's additions per minute."""
-        ids = self.committed_ids()
-        if not ids:
+        """Stored totals: the latest snapshot plus the additions of later batches, per minute."""
+        snaps = self.snapshot_ids()
+        upto = snaps[-1] if snaps else -1
+        paths = [f"{self.state_dir}/snapshots/upto={upto}"] if snaps else []
+        paths += [f"{self._batch_dir(i)}/counts" for i in self.committed_ids() if i > upto]
+        if not paths:
             return self.spark.createDataFrame([], COUNTS_SCHEMA)
-        counts = self.spark.read.schema(COUNTS_SCHEMA).parquet(
-            *[f"{self._batch_dir(i)}/counts" for i in ids])
+        counts = self.spark.read.schema(COUNTS_SCHEMA).parquet(*paths)
         return counts.groupBy("log_time").agg(F.sum("log_count").alias("log_count"))
 
+    def compact(self) -> None:
+        """Publish the current totals as a snapshot so reads skip the older batch folders.
+
+        The snapshot is staged and renamed into place like a batch; nothing
+        is deleted, so a reader sees either the old or the new snapshot.
+        """
+        latest = self.latest()
+        if latest is None or latest in self.snapshot_ids():
+            return
+        staging = f"{self.state_dir}/staging/{uuid.uuid4().hex}"
+        self.totals().write.mode("overwrite").parquet(staging)
+        self.fs.mkdirs(self._path(f"{self.state_dir}/snapshots"))
+        if not self.fs.rename(self._path(staging), self._path(f"{self.state_dir}/snapshots/upto={latest}")):
+            self.fs.delete(self._path(staging), True)
+
 
 def batch_additions(records: DataFrame, stored: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:
     """Per-minute ERROR additions of a batch and the offsets after it.
@@ -122,7 +148,8 @@ def batch_additions(records: DataFrame, stored: DataFrame, topic: str) -> tuple[
     return counts, offsets
 
 
-def process_batch(ledger: Ledger, records: DataFrame, batch_id: int, topic: str) -> None:
+def process_batch(ledger: Ledger, records: DataFrame, batch_id: int, topic: str,
+                  compact_every: int = 50) -> None:
     """Add one micro-batch to the stored totals exactly once."""
     if ledger.is_committed(batch_id):
         return
@@ -130,7 +157,8 @@ def process_batch(ledger: Ledger, records: DataFrame, batch_id: int, topic: str)
     stored = ledger.offsets(expected).persist()
     counts, offsets = batch_additions(records, stored, topic)
     staging = ledger.stage(counts, offsets)
-    ledger.commit(staging, batch_id, expected)
+    if ledger.commit(staging, batch_id, expected) and compact_every and (batch_id + 1) % compact_every == 0:
+        ledger.compact()
 
 
 def stored_offsets(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -140,7 +168,7 @@ def stored_offsets(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def error_counts_job(spark: SparkSession, records: DataFrame, state_dir: str, checkpoint: str,
-                     topic: str = "applog") -> DataFrame:
+                     topic: str = "applog", compact_every: int = 50) -> DataFrame:
     """Run the error-count stream over all available records; return the stored totals.
 
     ``records`` is a streaming frame of topic records, for example
@@ -150,7 +178,7 @@ def error_counts_job(spark: SparkSession, records: DataFrame, state_dir: str, ch
     ledger = Ledger(spark, state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(ledger, batch, batch_id, topic)
+        process_batch(ledger, batch, batch_id, topic, compact_every)
 
     query = (records.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

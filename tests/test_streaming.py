@@ -48,11 +48,12 @@ def test_exactly_once_over_batches_replays_and_restarts(spark, sf001, tmp_path):
     stream = (spark.readStream.schema(APP_LOG_SCHEMA).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", "true").parquet(feed))
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
-    want = X.error_counts_job(spark, stream, state, ckpt)
+    want = X.error_counts_job(spark, stream, state, ckpt, compact_every=2)
     sql = L.ERRORS_PER_MINUTE_SQL.replace("AS minute", "AS log_time").replace("AS errors", "AS log_count")
     assert_same(want, duck(sf001), sql)
     ledger = X.Ledger(spark, state)
     assert len(ledger.committed_ids()) == 3
+    assert ledger.snapshot_ids() == [1]
 
     # a replayed batch id changes nothing
     X.process_batch(ledger, spark.read.parquet(f"{sf001}/app_log.parquet"), 1, "applog")
