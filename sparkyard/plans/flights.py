@@ -123,7 +123,8 @@ def january_daily_departures(spark: SparkSession, data_dir: str, month: int = 1,
                              lo: int = 1001, hi: int = 1400) -> DataFrame:
     """Flights departing in the band per distinct day with such a flight."""
     rows = flights(spark, data_dir).where((as_int("Month") == month)
-                                          & as_int("DepTime").between(lo, hi))
+                                          & as_int("DepTime").between(lo, hi)
+                                          & as_int("DayofMonth").isNotNull())
     return rows.agg(F.try_divide(F.count("FlightNum").cast("double"),
                                  F.count_distinct(as_int("DayofMonth"))).alias("per_day"))
 
@@ -133,6 +134,7 @@ SELECT CASE WHEN count(DISTINCT TRY_CAST(DayofMonth AS INTEGER)) = 0 THEN NULL
             ELSE count(FlightNum) / count(DISTINCT TRY_CAST(DayofMonth AS INTEGER)) END AS per_day
 FROM flights
 WHERE TRY_CAST(Month AS INTEGER) = 1 AND TRY_CAST(DepTime AS INTEGER) BETWEEN 1001 AND 1400
+  AND TRY_CAST(DayofMonth AS INTEGER) IS NOT NULL
 """
 
 

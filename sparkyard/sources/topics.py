@@ -69,5 +69,5 @@ def read_from_offsets(records: DataFrame, topic: str, stored: DataFrame) -> Data
     chosen = (records.where(F.col("topic") == topic)
               .join(starts, "partition", "left")
               .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))))
-    return (chosen.select("topic", "partition", "offset", "timestamp", "value")
+    return (chosen.select("topic", "partition", "offset", F.col("timestamp").cast("timestamp"), "value")
             .dropDuplicates(["partition", "offset"]))
