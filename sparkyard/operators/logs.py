@@ -128,7 +128,8 @@ def views_by_page(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def all_views(lines: DataFrame, engines=None, line_col: str = "line") -> DataFrame:
-    """The six page-view breakdowns as (view, value, views) in one aggregation.
+    """The six page-view breakdowns (total, ip, engine, keyword, device, path) as
+    (view, value, views) in one aggregation.
 
     Each line is expanded into at most six (view, value) keys, which are then
     counted in a single grouped aggregation with map-side combining, so the
@@ -147,7 +148,7 @@ def all_views(lines: DataFrame, engines=None, line_col: str = "line") -> DataFra
         key("engine", L.search_engine(ref, engines)),
         key("keyword", F.when(keyword != "", keyword)),
         key("device", L.device_class(L.agent(line))),
-        key("page", L.request_path(line)),
+        key("path", L.request_path(line)),
     )
     return (lines.select(F.inline(keys))
             .where((F.col("view") == "total") | F.col("value").isNotNull())

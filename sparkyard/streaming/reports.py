@@ -63,7 +63,7 @@ def access_log_report(spark: SparkSession, log_folder: str, result_path: str, ch
                       max_files: int | None = None) -> DataFrame:
     """The access-log streaming job over a folder of arriving log files.
 
-    Keeps the six breakdowns (total, ip, engine, keyword, device, page) as
+    Keeps the six breakdowns (total, ip, engine, keyword, device, path) as
     (view, value, views) totals, updated and published on every trigger.
     Restarting with the same checkpoint resumes after the files already
     counted.

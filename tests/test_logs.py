@@ -90,7 +90,7 @@ def test_all_views_agrees_with_single_views(spark, sf001):
                              ("engine", ops.views_by_engine(lines), "engine"),
                              ("keyword", ops.views_by_keyword(lines), "keyword"),
                              ("device", ops.views_by_device(lines), "device"),
-                             ("page", ops.views_by_page(lines), "path")]:
+                             ("path", ops.views_by_page(lines), "path")]:
         single = {r[col]: r.views for r in frame.collect()}
         assert single == {v: n for (k, v), n in combined.items() if k == view}
     assert F is not None
