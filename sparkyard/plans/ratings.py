@@ -516,6 +516,22 @@ def recommend_by_weighted_sum(spark: SparkSession, data_dir: str, n: int = 30,
 CUT_TIME = 1738368000  # 2025-02-01 00:00 UTC
 
 
+def popularity_ranks(pop: DataFrame) -> DataFrame:
+    """1-based rank of each movie by popularity (descending), ties by lower movie id.
+
+    Movies are counted per popularity value; running sums of those counts in
+    descending popularity (quantile ranges, no single-partition window) give
+    each value's offset, and ids are numbered within a value.
+    """
+    from sparkyard.operators.metrics import running_totals
+    per_value = pop.groupBy("pop").agg(F.count(F.lit(1)).alias("n"))
+    offsets = running_totals(per_value, "pop", ["n"], descending=True).select(
+        "pop", (F.col("cum_n") - F.col("n")).alias("_offset"))
+    w = Window.partitionBy("pop").orderBy("movie_id")
+    return (pop.join(offsets, "pop")
+            .withColumn("prank", F.col("_offset") + F.row_number().over(w)).drop("_offset"))
+
+
 def popularity_recommendations(train: DataFrame, n: int = 30) -> DataFrame:
     """For each training user, the n most popular movies the user has not rated.
 
@@ -524,8 +540,7 @@ def popularity_recommendations(train: DataFrame, n: int = 30) -> DataFrame:
     ranks (an equi-join on rank), so the work is linear in the data.
     """
     pop = train.groupBy("movie_id").agg(F.count(F.lit(1)).alias("pop"))
-    ranked = pop.withColumn("prank", F.row_number().over(
-        Window.orderBy(F.desc("pop"), F.asc("movie_id"))))
+    ranked = popularity_ranks(pop)
     users = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
     slots = users.select("user_id", F.explode(F.sequence(F.lit(1), F.col("_d") + n)).alias("prank"))
     cand = slots.join(R.bounded_broadcast(ranked, 5_000_000), "prank")
