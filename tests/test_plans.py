@@ -17,6 +17,9 @@ QUERIES = [
     ratings.recommend_by_score, ratings.popularity_baseline_precision, ratings.dense_user_ids,
     baskets.item_pair_counts, follows.follow_triplets, follows.most_followed,
     taxi.taxi_nearest_centre, timecards.on_time_rate_by_region_week, timecards.on_time_report,
+    follows.follow_triangles, follows.follow_graph_counts, ratings.similarity_jaccard,
+    ratings.cooccurrence_pairs, ratings.recommend_by_weighted_sum, ratings.user_histories,
+    ratings.popularity_baseline_coverage, taxi.taxi_mean_position, logs.parse_access_log,
 ]
 
 
