@@ -14,9 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV with every column read as text."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+def csv_scan(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """Header CSV with every column read as text, kept exactly (no whitespace trimming).
+
+    ``null_value`` names the marker written for nulls (for example ``\\N``), so
+    that nulls and empty text stay distinct.
+    """
+    reader = (spark.read.option("header", True).option("inferSchema", False)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path)
 
 
 def csv_scan_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:
