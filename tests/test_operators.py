@@ -34,3 +34,21 @@ def test_small_relational_helpers(spark):
     aligned = R.align_predictions(spark.createDataFrame([(1, 2, 0.5)], "user int, item int, p double"),
                                   spark.createDataFrame([(1, 2, 1.0), (1, 3, 2.0)], "user int, item int, r double"))
     assert aligned.count() == 1 and F is not None
+
+
+def test_tuning_helpers(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.regression import LinearRegression
+    from pyspark.ml.tuning import ParamGridBuilder
+    from sparkyard.operators import tuning
+    from sparkyard.sources.generators import generate_linear
+    from pyspark.ml.functions import array_to_vector
+    df = generate_linear(spark, 400, dims=3, eps=0.1).select("label", array_to_vector("features").alias("features"))
+    lr = LinearRegression()
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.0, 10.0]).build()
+    ev = RegressionEvaluator(metricName="rmse")
+    for run in (tuning.cross_validate(df, lr, grid, ev, folds=3), tuning.holdout_tune(df, lr, grid, ev)):
+        rows = run[0].collect()
+        assert len(rows) == 2 and sum(r.is_best for r in rows) == 1
+        best = [r for r in rows if r.is_best][0]
+        assert "regParam=0.0" in best.params and best.metric <= min(r.metric for r in rows)
