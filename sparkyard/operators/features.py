@@ -65,3 +65,25 @@ def with_nominal_metadata(df: DataFrame, col: str, n_features: int,
     meta = {"ml_attr": {"attrs": {"nominal": nominal_attrs, "numeric": numeric_attrs},
                         "num_attrs": n_features}}
     return df.withColumn(col, F.col(col).alias(col, metadata=meta))
+
+
+def standardize(df: DataFrame, cols: Sequence[str], out: str = "scaled") -> DataFrame:
+    """Columns as one array of z-scores (mean 0, sample sd 1; a constant column gives 0)."""
+    from sparkyard.operators.metrics import attach_totals
+    aggs = {}
+    for c in cols:
+        aggs[f"_m_{c}"] = F.avg(c)
+        aggs[f"_s_{c}"] = F.stddev_samp(c)
+    s = attach_totals(df, aggs)
+    z = [F.when(F.col(f"_s_{c}") > 0, (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).otherwise(F.lit(0.0))
+         for c in cols]
+    return s.select(*df.columns, F.array(*z).alias(out))
+
+
+def pca(df: DataFrame, cols: Sequence[str], k: int):
+    """Principal components of numeric columns: (loadings k x len(cols), explained variance shares)."""
+    from pyspark.ml.feature import PCA
+    vec = df.select(numeric_vector([F.col(c) for c in cols]))
+    model = PCA(k=k, inputCol="features", outputCol="pcs").fit(vec)
+    pc = model.pc.toArray()
+    return [list(map(float, pc[:, i])) for i in range(k)], [float(x) for x in model.explainedVariance]

@@ -211,3 +211,9 @@ def vector_mean(df: DataFrame, keys, col: str) -> DataFrame:
                                 Summarizer.sum(array_to_vector(col)).alias("_s"))
     return agg.select(*keys, "n", vector_to_array("_s").alias("sum"),
                       F.transform(vector_to_array("_s"), lambda x: x / F.col("n")).alias("mean"))
+
+
+def sort_limit(df: DataFrame, order: Sequence[Column], n: int | None = None) -> DataFrame:
+    """Global sort; with ``n`` only the first n rows (planned as a top-n, not a full sort)."""
+    out = df.orderBy(*order)
+    return out.limit(n) if n is not None else out

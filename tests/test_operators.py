@@ -52,3 +52,13 @@ def test_tuning_helpers(spark):
         assert len(rows) == 2 and sum(r.is_best for r in rows) == 1
         best = [r for r in rows if r.is_best][0]
         assert "regParam=0.0" in best.params and best.metric <= min(r.metric for r in rows)
+
+
+def test_sort_standardize_pca(spark):
+    from sparkyard.operators import features as X
+    df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.0, 5.0), (3.0, 6.5, 5.0)], "a double, b double, c double")
+    assert [r.a for r in R.sort_limit(df, [F.desc("a")], 2).collect()] == [3.0, 2.0]
+    z = {r.a: r.scaled for r in X.standardize(df, ["a", "c"]).collect()}
+    assert z[1.0] == [-1.0, 0.0] and z[3.0] == [1.0, 0.0]
+    loadings, shares = X.pca(df, ["a", "b"], 1)
+    assert len(loadings) == 1 and len(loadings[0]) == 2 and 0.9 < shares[0] <= 1.0
