@@ -62,3 +62,33 @@ def test_sort_standardize_pca(spark):
     assert z[1.0] == [-1.0, 0.0] and z[3.0] == [1.0, 0.0]
     loadings, shares = X.pca(df, ["a", "b"], 1)
     assert len(loadings) == 1 and len(loadings[0]) == 2 and 0.9 < shares[0] <= 1.0
+
+
+def test_group_edge_cases(spark):
+    # Made-up ratings: user 1 constant, user 2 varies, user 3 all zero.
+    df = spark.createDataFrame([(1, 10, 3.0), (1, 11, 3.0), (2, 10, 1.0), (2, 11, 5.0), (3, 10, 0.0)],
+                               "u long, m long, r double")
+    mm = {(x.u, x.m): x.scaled for x in R.minmax_per_group(df, "u", "r").collect()}
+    assert mm[(1, 10)] == 0.5 and mm[(2, 10)] == 0.0 and mm[(2, 11)] == 1.0
+    z = {(x.u, x.m): x.z for x in R.zscore_per_group(df, "u", "r").collect()}
+    assert set(z) == {(2, 10), (2, 11)} and z[(2, 10)] == -1.0
+    lp = {(x.u, x.m): x.normalized for x in R.lp_normalize_per_group(df, "u", "r").collect()}
+    assert lp[(3, 10)] is None and abs(lp[(1, 10)] - 3.0 / (18.0 ** 0.5)) < 1e-12
+    keys = spark.createDataFrame([(1,), (2,), (4,)], "u long")
+    filled = {x.u: x.n for x in R.join_with_default(
+        df.groupBy("u").count().withColumnRenamed("count", "n"), keys, "u", "n", 0).collect()}
+    assert filled == {1: 2, 2: 2, 4: 0}
+    seen = spark.createDataFrame([(1, 10)], "u long, m long")
+    assert {(x.u, x.m) for x in R.exclude_seen(df, seen, ["u", "m"]).collect()} == {
+        (1, 11), (2, 10), (2, 11), (3, 10)}
+    first = {x.u: x.m for x in R.dedupe_by_key(df, "u", [F.desc("r"), F.asc("m")]).collect()}
+    assert first == {1: 10, 2: 11, 3: 10}
+
+
+def test_sample_with_repeated_rows(spark):
+    # Made-up rows where one value repeats five times.
+    df = spark.createDataFrame([(1,)] * 5 + [(2,), (3,)], "v long")
+    got = [x.v for x in R.sample_n(df, 6, seed=3).collect()]
+    assert len(got) == 6 and got.count(1) <= 5
+    assert sorted(got) == sorted(x.v for x in R.sample_n(df, 6, seed=3).collect())
+    assert R.sample_n(df, 100).count() == 7
