@@ -63,3 +63,10 @@ def test_report_job_round_trip(spark, sf001, tmp_path):
     spark.read.parquet(f"{sf001}/airports.parquet").write.option("header", True).csv(airports_csv)
     got = P.flight_on_time_report_job(spark, flights_csv, airports_csv, str(tmp_path / "report"))
     assert_same(got, duck(sf001), P.ON_TIME_BY_STATE_SQL)
+
+
+def test_weekday_function_on_real_and_impossible_dates(spark):
+    P.register_weekday_function(spark)
+    row = spark.sql("SELECT weekday_name('1/5/2025') AS a, weekday_name('2/30/2025') AS b, "
+                    "weekday_name('12/31/2024') AS c").first()
+    assert (row.a, row.b, row.c) == ("Sun", None, "Tue")
