@@ -94,3 +94,14 @@ def test_all_views_agrees_with_single_views(spark, sf001):
         single = {r[col]: r.views for r in frame.collect()}
         assert single == {v: n for (k, v), n in combined.items() if k == view}
     assert F is not None
+
+
+def test_partition_by_host_laws(spark, sf001):
+    out = P.partition_by_host(spark, sf001, n=16)
+    assert out.where((F.col("partition") < 0) | (F.col("partition") >= 16)).count() == 0
+    assert out.groupBy("host").agg(F.count_distinct("partition").alias("p")).where("p > 1").count() == 0
+    referred = spark.read.parquet(f"{sf001}/web_log.parquet").select(
+        F.get(F.split(F.get(F.split("line", '"'), 3), "/"), 2).alias("h"),
+        F.get(F.split("line", '"'), 3).alias("r")).where(
+        (F.col("r").startswith("http://") | F.col("r").startswith("https://")) & (F.col("h") != ""))
+    assert out.count() == referred.count()
