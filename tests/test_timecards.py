@@ -43,3 +43,12 @@ def test_training_set_and_lookup(spark, sf001, tmp_path):
                                     model_dir=f"{out}/dictionaries").collect()
     want = ",".join(str(float(x)) for x in some.features)
     assert any(r.card_id == some.card_id and r.features_text == want for r in got)
+
+
+def test_ingest_returns_the_position_mapping(spark, sf001):
+    table, mapping = P.ingest_with_mapping(spark.read.parquet(f"{sf001}/employees.parquet"),
+                                           "employees_mapping_test")
+    assert mapping["field_0"] == "employee_id" and mapping["field_10"] == "leave_end"
+    assert table.columns == [f"field_{i}" for i in range(11)]
+    again, _ = P.ingest_with_mapping(spark.read.parquet(f"{sf001}/employees.parquet"), "employees_mapping_test")
+    assert again.count() == spark.read.parquet(f"{sf001}/employees.parquet").count()
