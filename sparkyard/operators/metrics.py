@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sparkyard.operators.ranges import with_running_sums
+
 
 def join_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame (a global aggregate) to every row of ``df``.
@@ -32,33 +34,10 @@ def attach_totals(df: DataFrame, aggs: dict[str, Column]) -> DataFrame:
 
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str],
-                   descending: bool = True, buckets: int | None = None) -> DataFrame:
-    """Cumulative sums of ``sum_cols`` in ``order_col`` order (one row per distinct value).
-
-    ``df`` must hold one row per distinct ``order_col`` value.  Values are cut
-    into ranges at approximate quantiles; each range's totals are summed, the
-    totals of the preceding ranges are added as an offset, and the running sum
-    inside a range is a window partitioned by the range.
-    """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    probs = [i / n for i in range(1, n)]
-    cuts = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if probs else []
-    key = F.col(order_col)
-    bucket = F.lit(0)
-    for c in cuts:
-        bucket = bucket + ((key < F.lit(float(c))) if descending else (key > F.lit(float(c)))).cast("int")
-    b = df.withColumn("_b", bucket)
-    sizes = b.groupBy("_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    w_all = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_b", *[F.coalesce(F.sum(f"_t_{c}").over(w_all), F.lit(0)).alias(f"_o_{c}")
-                                   for c in sum_cols])
+                   descending: bool = True) -> DataFrame:
+    """Cumulative sums ``cum_<col>`` in ``order_col`` order; ``df`` has one row per distinct value."""
     order = F.desc(order_col) if descending else F.asc(order_col)
-    w = Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    out = b.join(F.broadcast(offsets), "_b")
-    for c in sum_cols:
-        out = out.withColumn(f"cum_{c}", F.sum(c).over(w) + F.col(f"_o_{c}"))
-    return out.drop("_b", *[f"_o_{c}" for c in sum_cols])
+    return with_running_sums(df, [order], {f"cum_{c}": c for c in sum_cols})
 
 
 def binary_confusion(scored: DataFrame, label: str = "label",

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sparkyard.operators.ranges import with_position
+
 
 def _cols(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -61,8 +63,11 @@ def top_k_per_group(df: DataFrame, keys, order: Sequence[Column], k: int,
 def with_group_stats(df: DataFrame, keys, aggs: dict[str, Column]) -> DataFrame:
     """Attach per-group aggregates (computed with partial aggregation) to each row."""
     keys = _cols(keys)
-    stats = df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggs.items()])
-    return df.join(stats, keys)
+    stats = df.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(
+        *[expr.alias(name) for name, expr in aggs.items()])
+    # Null-safe: rows whose key is null form a group of their own.
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    return df.join(stats, same).drop(*[f"_key_{k}" for k in keys])
 
 
 def minmax_per_group(df: DataFrame, keys, col: str, out: str = "scaled") -> DataFrame:
@@ -89,29 +94,9 @@ def lp_normalize_per_group(df: DataFrame, keys, col: str, p: float = 2.0,
             .drop("_norm"))
 
 
-def assign_dense_ids(df: DataFrame, col: str, out: str = "index",
-                     buckets: int | None = None) -> DataFrame:
-    """A dense 0-based index per distinct value of ``col``, in ascending order.
-
-    Distinct values are cut into ranges at approximate quantiles (only the
-    cut points reach the driver), counted per range, and numbered within
-    each range after adding the sizes of the ranges below.  No step puts all
-    values in one task.
-    """
-    spark = df.sparkSession
-    values = df.select(col).where(F.col(col).isNotNull()).distinct()
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    probs = [i / n for i in range(1, n)]
-    cuts = sorted(set(values.approxQuantile(col, probs, 0.001))) if probs else []
-    bucket = F.lit(0)
-    for c in cuts:
-        bucket = bucket + (F.col(col) > F.lit(c)).cast("int")
-    bucketed = values.withColumn("_b", bucket)
-    sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_off"))
-    w = Window.partitionBy("_b").orderBy(col)
-    return (bucketed.join(F.broadcast(offsets), "_b")
-            .select(col, (F.col("_off") + F.row_number().over(w) - 1).cast("bigint").alias(out)))
+def assign_dense_ids(df: DataFrame, col: str, out: str = "index") -> DataFrame:
+    """A dense 0-based index per distinct non-null value of ``col`` (any orderable type), ascending."""
+    return with_position(df.select(col).where(F.col(col).isNotNull()).distinct(), [col], out)
 
 
 def hash_unit(cols: Sequence[str], seed: int) -> Column:
