@@ -52,13 +52,13 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     first = docs.where("text is not null").groupBy(text_key().alias("text_key")).agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id")).alias("_doc"))
-    texts = (docs.select("doc_id", text_key().alias("text_key"), "text")
-             .join(first, "text_key").where(F.col("doc_id").eqNullSafe(F.col("_doc.doc_id")))
-             .dropDuplicates(["text_key"]))
     line = F.btrim(F.col("line"), F.lit(" \t\r\x0b\x0c"))
-    lines = (texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = (docs.select("doc_id", text_key().alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
              .select("doc_id", "text_key", "line_no", F.xxhash64(F.lit("line"), line).alias("line"),
                      F.regexp_count("line", F.lit(WORD)).alias("words")).where("words > 0")
+             # The lines of one document for each text; repeated rows count once.
+             .join(first, "text_key").where(F.col("doc_id").eqNullSafe(F.col("_doc.doc_id"))).drop("_doc")
+             .dropDuplicates(["text_key", "line_no"])
              .withColumn("at", F.row_number().over(Window.partitionBy("text_key").orderBy("line_no")))
              .persist())
     repeated = lines.groupBy("line").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("line")
@@ -131,7 +131,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     text = F.when(a_copy, "").when(F.col("gone").isNotNull(), F.array_join(
         F.transform(kept, lambda i: F.get(lines, i)), "\n")).otherwise(F.col("doc.text"))
     removed = F.when(a_copy, F.size(lines)).otherwise(F.coalesce(F.size("gone"), F.lit(0)))
-    out = packed.join(copies, "text_key", "left").join(found, "text_key", "left")
+    # One join, so that the texts are shuffled once.
+    out = packed.join(copies.join(found, "text_key", "full"), "text_key", "left")
     return out.select(*[text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in rest],
                       F.when(F.col("doc.text").isNull(), 0).otherwise(removed).cast("int").alias("lines_removed"))
 
