@@ -11,6 +11,8 @@ round limit.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -149,7 +151,7 @@ def _rescaled(ranks: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ components
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Lowest vertex id of each weakly connected component.
 
     Labels start at the vertex id; each round every vertex takes the
@@ -160,7 +162,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     nbr = (und.select(F.col("a").alias("v"), F.col("b").alias("u"))
            .union(und.select(F.col("b").alias("v"), F.col("a").alias("u")))).persist()
     labels = advance_state(vertices_of(edges).withColumn("label", F.col("id")), None, 1)
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         m = (nbr.join(labels.withColumnRenamed("id", "u").withColumnRenamed("label", "_l"), "u")
              .groupBy(F.col("v").alias("id")).agg(F.min("_l").alias("_m")))
         step = (labels.join(m, "id", "left")
@@ -177,7 +179,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         if changed == 0:
             nbr.unpersist()
             return labels.select("id", F.col("label").alias("component"))
-    raise NotConverged(f"connected components did not converge in {max_rounds} rounds")
 
 
 def _propagate_min(colour: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
