@@ -145,7 +145,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, filters: float = FILT
 
 
 def summarise(rows: DataFrame, members: DataFrame, links: DataFrame, id_col: str) -> DataFrame:
-    """Per row of ``rows (id, member)``: ``n_links``, ``component_id`` (the lowest id reachable) and ``kept``.
+    """``rows`` with ``n_links``, ``component_id`` (the lowest id reachable) and ``kept`` in place of ``member``.
 
     ``members (member, copies, lowest)`` says how many rows share a member and their
     lowest id; a row without a member is alone.  ``links`` has the columns ``LINKS``.
@@ -160,9 +160,10 @@ def summarise(rows: DataFrame, members: DataFrame, links: DataFrame, id_col: str
              .join(linked.select("member", "component").join(lowest, "component").drop("component"), "member", "left")
              .select("member", (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("part_lowest", "lowest").alias("component_id")))
-    alone = rows.where("member is null").select(id_col, F.lit(0).cast("bigint").alias("n_links"),
+    kept = [c for c in rows.columns if c != "member"]
+    alone = rows.where("member is null").select(*kept, F.lit(0).cast("bigint").alias("n_links"),
                                                 F.col(id_col).alias("component_id"))
-    out = rows.where("member is not null").join(about, "member").select(id_col, "n_links", "component_id").union(alone)
+    out = rows.where("member is not null").join(about, "member").select(*kept, "n_links", "component_id").union(alone)
     return out.withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
 
 
