@@ -88,3 +88,14 @@ def link_rows(linked: np.ndarray, left: np.ndarray, right: np.ndarray, left_weig
     some = partners > 0
     return pa.RecordBatch.from_arrays([pa.array(c[some]) for c in (member, root, partners)],
                                       [c.split()[0] for c in LINKS.split(", ")])
+
+
+def connecting_edges(links: DataFrame) -> DataFrame:
+    """Edges ``src, dst`` that hold together what ``links`` (columns ``LINKS``) does, in few rows.
+
+    A member of a large group has a root in every unit that it was part of.  It is
+    tied to the lowest, and so are the others, which many members have in common.
+    """
+    roots = links.groupBy("member").agg(F.collect_set("root").alias("roots"))
+    return (roots.select(F.explode(F.array_union("roots", F.array("member"))).alias("src"), F.array_min("roots").alias("dst"))
+            .where("src <> dst").distinct())

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkyard.llm.blocks import LINKS, link_rows, paired_blocks, sides, units
+from sparkyard.llm.blocks import LINKS, connecting_edges, link_rows, paired_blocks, sides, units
 from sparkyard.llm.tables import table, text_key
 from sparkyard.llm.vectors import summarise
 from sparkyard.llm.words import hash_words, mix, split_words
@@ -198,8 +198,7 @@ def near_texts(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     kinds = members.select("member", "signature")
     bands = kinds.mapInArrow(_bands, "member long, band long")
     likely = paired_blocks(bands, ["band"], "member", kinds, _BLOCK).mapInArrow(_candidates, LINKS)
-    edges = likely.where("member <> root").select(F.col("member").alias("src"), F.col("root").alias("dst")).distinct()
-    clusters = connected_components(edges.checkpoint()).select(F.col("id").alias("member"), "component")
+    clusters = connected_components(connecting_edges(likely).checkpoint()).select(F.col("id").alias("member"), "component")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in units(batches):

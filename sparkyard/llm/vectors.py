@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkyard.llm.blocks import LINKS, link_rows, paired_blocks, sides, units
+from sparkyard.llm.blocks import LINKS, connecting_edges, link_rows, paired_blocks, sides, units
 from sparkyard.llm.tables import table
 from sparkyard.operators.graph import connected_components
 from sparkyard.session import checkpoint_root
@@ -150,8 +150,7 @@ def summarise(rows: DataFrame, members: DataFrame, links: DataFrame, id_col: str
     ``members (member, copies, lowest)`` says how many rows share a member and their
     lowest id; a row without a member is alone.  ``links`` has the columns ``LINKS``.
     """
-    edges = links.where("member <> root").select(F.col("member").alias("src"), F.col("root").alias("dst")).distinct()
-    parts = connected_components(edges).withColumnRenamed("id", "member")
+    parts = connected_components(connecting_edges(links)).withColumnRenamed("id", "member")
     partners = links.groupBy("member").agg(F.sum("partners").alias("partners"))
     linked = parts.join(members, "member")
     lowest = linked.groupBy("component").agg(F.min("lowest").alias("part_lowest"))
