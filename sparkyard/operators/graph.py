@@ -5,8 +5,7 @@ landmark) as its state, advances it with joins and grouped aggregations
 (map-side combined, so a vertex with a huge in-degree is summed in parts),
 materialises each round, and cuts the lineage with a reliable checkpoint in
 the session's checkpoint folder every few rounds.  Loops that run to
-convergence raise instead of returning a partial answer when they hit their
-round limit.
+convergence have no round limit.
 """
 
 from __future__ import annotations
@@ -26,10 +25,6 @@ CHECKPOINT_EVERY = 2
 PAGERANK_CHECKPOINT_EVERY = 5
 
 
-class NotConverged(RuntimeError):
-    """An iterative algorithm reached its round limit before converging."""
-
-
 def advance_state(new: DataFrame, old: DataFrame | None, round_no: int,
                   every: int = CHECKPOINT_EVERY) -> DataFrame:
     """Materialise a loop's new state (checkpointing every ``every`` rounds) and release the old."""
@@ -87,7 +82,7 @@ def weighted_links(edges: DataFrame, distinct: bool = False) -> DataFrame:
 
 def pagerank(edges: DataFrame, rounds: int | None = 10, reset: float = 0.15,
              tol: float | None = None, rescale: bool = True, distinct_edges: bool = False,
-             max_rounds: int = 200, source=None, snapshots: dict | None = None) -> DataFrame:
+             source=None, snapshots: dict | None = None) -> DataFrame:
     """PageRank as ``r = reset + (1 - reset) * sum r_src / outdeg_src`` from r = 1.
 
     With ``tol`` it iterates until no rank moves by more than ``tol``; with
@@ -107,9 +102,7 @@ def pagerank(edges: DataFrame, rounds: int | None = 10, reset: float = 0.15,
         ranks = verts.withColumn("rank", F.when(F.col("id") == source, 1.0).otherwise(0.0))
         base = F.when(F.col("id") == source, F.lit(reset)).otherwise(F.lit(0.0))
     state = ranks = advance_state(ranks, None, 1)
-    limit = rounds if tol is None else max_rounds
-    done = False
-    for r in range(1, limit + 1):
+    for r in range(1, rounds + 1) if tol is None else count(1):
         contrib = (links.join(ranks.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("_s")))
         new = (verts.join(contrib, "id", "left")
@@ -128,11 +121,8 @@ def pagerank(edges: DataFrame, rounds: int | None = 10, reset: float = 0.15,
             checkpoint_root(edges.sparkSession)
             snapshots[r] = ranks.checkpoint(eager=True)
         if tol is not None and (delta is None or delta <= tol):
-            done = True
             break
     links.unpersist()
-    if tol is not None and not done:
-        raise NotConverged(f"PageRank did not reach tolerance {tol} in {max_rounds} rounds")
     if rescale:
         ranks = _rescaled(ranks)
         if snapshots:
@@ -181,9 +171,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels.select("id", F.col("label").alias("component"))
 
 
-def _propagate_min(colour: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
+def _propagate_min(colour: DataFrame, edges: DataFrame) -> DataFrame:
     """Forward min-colour propagation along edges until stable."""
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         m = (edges.join(colour.withColumnRenamed("id", "src").withColumnRenamed("colour", "_c"), "src")
              .groupBy(F.col("dst").alias("id")).agg(F.min("_c").alias("_m")))
         new = (colour.join(m, "id", "left")
@@ -194,17 +184,16 @@ def _propagate_min(colour: DataFrame, edges: DataFrame, max_rounds: int) -> Data
         colour = new.drop("_old")
         if changed == 0:
             return colour
-    raise NotConverged(f"colour propagation did not converge in {max_rounds} rounds")
 
 
-def _trim(remaining: DataFrame, e: DataFrame, max_rounds: int):
+def _trim(remaining: DataFrame, e: DataFrame):
     """Repeatedly split off vertices with no remaining in-edges or no out-edges.
 
     Such a vertex lies on no cycle, so it is a strong component of its own.
     Returns the rest of the graph and the split-off (id, component) parts.
     """
     parts = []
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         has_in = e.select(F.col("dst").alias("id")).distinct()
         has_out = e.select(F.col("src").alias("id")).distinct()
         alone = (remaining.join(has_in, "id", "left_anti")
@@ -217,10 +206,9 @@ def _trim(remaining: DataFrame, e: DataFrame, max_rounds: int):
         remaining = advance_state(remaining.join(alone, "id", "left_anti"), remaining, r)
         e = advance_state(e.join(alone.select(F.col("id").alias("src")), "src", "left_anti")
                           .join(alone.select(F.col("id").alias("dst")), "dst", "left_anti"), e, r)
-    raise NotConverged(f"trimming did not finish in {max_rounds} rounds")
 
 
-def strong_components(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
+def strong_components(edges: DataFrame) -> DataFrame:
     """Lowest id of each strongly connected component (edges as stored, src -> dst).
 
     Vertices with no remaining in- or out-edges are split off first (they are
@@ -234,13 +222,13 @@ def strong_components(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
     remaining = vertices_of(edges).persist()
     e = e_all.persist()
     done_parts = []
-    for outer in range(1, max_rounds + 1):
-        remaining, e, singles = _trim(remaining, e, max_rounds)
+    for outer in count(1):
+        remaining, e, singles = _trim(remaining, e)
         done_parts.extend(singles)
         if remaining.limit(1).count() == 0:
             break
         colour = advance_state(remaining.withColumn("colour", F.col("id")), None, 1)
-        colour = _propagate_min(colour, e, max_rounds)
+        colour = _propagate_min(colour, e)
         same = (e.join(colour.select(F.col("id").alias("src"), F.col("colour").alias("_cs")), "src")
                 .join(colour.select(F.col("id").alias("dst"), F.col("colour").alias("_cd")), "dst")
                 .where(F.col("_cs") == F.col("_cd")).select("src", "dst", F.col("_cs").alias("colour")))
@@ -249,7 +237,7 @@ def strong_components(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
         reached = advance_state(reached, None, 1)
         frontier = None
         current = reached
-        for r in range(1, max_rounds + 1):
+        for r in count(1):
             step = (same.join(current.select(F.col("id").alias("dst"), "colour"), ["dst", "colour"])
                     .select(F.col("src").alias("id"), "colour").distinct()
                     .join(reached.select("id"), "id", "left_anti"))
@@ -261,8 +249,6 @@ def strong_components(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
                 break
             reached = advance_state(reached.union(step), reached, r)
             frontier = current = step
-        else:
-            raise NotConverged("backward search did not converge")
         part = reached.select("id", F.col("colour").alias("component"))
         part = advance_state(part, None, CHECKPOINT_EVERY)
         done_parts.append(part)
@@ -271,8 +257,6 @@ def strong_components(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
                      .join(part.select(F.col("id").alias("dst")), "dst", "left_anti"), e, outer)
         same.unpersist()
         colour.unpersist()
-    else:
-        raise NotConverged(f"strong components did not finish in {max_rounds} rounds")
     out = done_parts[0]
     for p in done_parts[1:]:
         out = out.union(p)
@@ -333,7 +317,7 @@ def label_propagation(edges: DataFrame, steps: int = 20) -> DataFrame:
     return labels
 
 
-def landmark_hops(edges: DataFrame, landmarks: list[int], max_rounds: int = 1000) -> DataFrame:
+def landmark_hops(edges: DataFrame, landmarks: list[int]) -> DataFrame:
     """Fewest edges on a directed path from each vertex to each landmark.
 
     A breadth-first search runs backwards from all landmarks at once over the
@@ -345,7 +329,7 @@ def landmark_hops(edges: DataFrame, landmarks: list[int], max_rounds: int = 1000
     start = start.join(vertices_of(edges), "id", "left_semi")
     visited = advance_state(start.withColumn("hops", F.lit(0)), None, 1)
     frontier = visited
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         step = (e.join(frontier.select(F.col("id").alias("dst"), "landmark"), "dst")
                 .select(F.col("src").alias("id"), "landmark").distinct()
                 .join(visited.select("id", "landmark"), ["id", "landmark"], "left_anti")
@@ -358,4 +342,3 @@ def landmark_hops(edges: DataFrame, landmarks: list[int], max_rounds: int = 1000
             return visited.select("id", "landmark", F.col("hops").cast("int"))
         visited = advance_state(visited.union(step), visited, r + 1)
         frontier = step
-    raise NotConverged(f"landmark search did not finish in {max_rounds} rounds")

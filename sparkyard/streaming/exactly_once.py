@@ -4,18 +4,19 @@ Each micro-batch is handled by ``foreachBatch``, which is at-least-once on
 its own; exactly-once totals come from a commit ledger kept in a state
 folder on shared storage:
 
-* ``commits/batch=<id>/counts``  - the batch's per-minute additions,
-* ``commits/batch=<id>/offsets`` - the next offset per (topic, partition)
-  after the batch (the stored-offset table).
+* ``commits/batch=<n>/counts``  - the n-th commit's per-minute additions,
+* ``commits/batch=<n>/offsets`` - the next offset per (topic, partition)
+  after it (the stored-offset table).
 
 A batch writes both outputs into a private staging folder, then checks that
 the latest committed batch is still the one it read its starting offsets
 from (compare-and-set), and publishes both outputs together with a single
 folder rename.  A failed check deletes the staging folder, so neither the
-counts nor the offsets of that batch become visible.  A replayed batch id
-that is already committed is skipped.  Records below their partition's
-stored next offset were counted before and are dropped, and a record
-delivered twice inside a batch counts once.  The totals are the sum of the
+counts nor the offsets of that batch become visible.  Commits are numbered
+by the ledger, not by the stream, whose numbers start anew with a new
+checkpoint.  Records below their partition's stored next offset were counted
+before and are dropped, so a replayed batch adds nothing; a record delivered
+twice inside a batch counts once.  The totals are the sum of the
 committed additions per minute; every few batches the current totals are
 published as a snapshot so that reading them does not grow with the number
 of batches.
@@ -66,9 +67,6 @@ class Ledger:
         ids = self.committed_ids()
         return ids[-1] if ids else None
 
-    def is_committed(self, batch_id: int) -> bool:
-        return self.fs.exists(self._path(self._batch_dir(batch_id)))
-
     def offsets(self, batch_id: int | None) -> DataFrame:
         if batch_id is None:
             return self.spark.createDataFrame([], OFFSETS_SCHEMA)
@@ -80,15 +78,17 @@ class Ledger:
         offsets.write.mode("overwrite").parquet(f"{staging}/offsets")
         return staging
 
-    def commit(self, staging: str, batch_id: int, expected_latest: int | None) -> bool:
-        """Publish a staged batch if the ledger still ends at ``expected_latest``."""
-        if self.latest() != expected_latest:
-            self.fs.delete(self._path(staging), True)
-            raise CommitConflict(f"batch {batch_id}: ledger moved past {expected_latest}")
-        published = self.fs.rename(self._path(staging), self._path(self._batch_dir(batch_id)))
-        if not published:
+    def commit(self, staging: str, expected_latest: int | None) -> int:
+        """Publish a staged batch if the ledger still ends at ``expected_latest``; return its number.
+
+        Raises when it cannot, so that the stream keeps the batch and tries again.
+        """
+        number = 0 if expected_latest is None else expected_latest + 1
+        if (self.latest() != expected_latest
+                or not self.fs.rename(self._path(staging), self._path(self._batch_dir(number)))):
             self.fs.delete(self._path(staging), True)
-        return bool(published)
+            raise CommitConflict(f"commit {number} was not published: the ledger ends at {self.latest()}")
+        return number
 
     def snapshot_ids(self) -> list[int]:
         root = self._path(f"{self.state_dir}/snapshots")
@@ -124,19 +124,21 @@ class Ledger:
             self.fs.delete(self._path(staging), True)
 
 
-def batch_additions(records: DataFrame, stored: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:
-    """Per-minute ERROR additions of a batch and the offsets after it.
+def new_records(records: DataFrame, stored: DataFrame, topic: str) -> DataFrame:
+    """The topic's records at or after their partition's stored offset, each (partition, offset) once."""
+    starts = F.broadcast(stored.where(F.col("topic") == topic).select("partition", "next_offset"))
+    return (records.where(F.col("topic") == topic)
+            .join(starts, "partition", "left")
+            .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
+            .select("topic", "partition", "offset", "value")
+            .dropDuplicates(["partition", "offset"]))
+
 
-    Records below their partition's stored next offset are skipped; repeats
-    of one (partition, offset) count once.  Partitions absent from the batch
-    keep their stored offset.
+def batch_additions(fresh: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-minute ERROR additions of a batch's new records and the offsets after it.
+
+    Partitions absent from the batch keep their stored offset.
     """
-    starts = F.broadcast(stored.where(F.col("topic") == topic).select("partition", "next_offset"))
-    fresh = (records.where(F.col("topic") == topic)
-             .join(starts, "partition", "left")
-             .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
-             .select("topic", "partition", "offset", "value")
-             .dropDuplicates(["partition", "offset"])).persist()
     errors = ops.parse_app_log(fresh).where(F.col("level") == "ERROR")
     counts = (errors.groupBy(F.date_trunc("minute", "event_time").alias("log_time"))
               .agg(F.count(F.lit(1)).alias("log_count")))
@@ -148,16 +150,17 @@ def batch_additions(records: DataFrame, stored: DataFrame, topic: str) -> tuple[
     return counts, offsets
 
 
-def process_batch(ledger: Ledger, records: DataFrame, batch_id: int, topic: str,
-                  compact_every: int = 50) -> None:
+def process_batch(ledger: Ledger, records: DataFrame, topic: str, compact_every: int = 50) -> None:
     """Add one micro-batch to the stored totals exactly once."""
-    if ledger.is_committed(batch_id):
-        return
     expected = ledger.latest()
     stored = ledger.offsets(expected).persist()
-    counts, offsets = batch_additions(records, stored, topic)
-    staging = ledger.stage(counts, offsets)
-    if ledger.commit(staging, batch_id, expected) and compact_every and (batch_id + 1) % compact_every == 0:
+    fresh = new_records(records, stored, topic).persist()
+    try:
+        number = ledger.commit(ledger.stage(*batch_additions(fresh, stored)), expected)
+    finally:
+        fresh.unpersist()
+        stored.unpersist()
+    if compact_every and (number + 1) % compact_every == 0:
         ledger.compact()
 
 
@@ -178,7 +181,7 @@ def error_counts_job(spark: SparkSession, records: DataFrame, state_dir: str, ch
     ledger = Ledger(spark, state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(ledger, batch, batch_id, topic, compact_every)
+        process_batch(ledger, batch, topic, compact_every)
 
     query = (records.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

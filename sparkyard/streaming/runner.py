@@ -16,11 +16,12 @@ from sparkyard.session import scratch_path
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, schema: str,
                  max_files: int | None = None) -> DataFrame:
-    """The Parquet files of one input table read as a stream (``schema`` as DDL text)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """One input table, a file or a folder of part files, read as a stream (``schema`` as DDL text)."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    # As a pattern, the path may name a single file; a plain path has to be a folder.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{table}.parque[t]")
 
 
 def line_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:

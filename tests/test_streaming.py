@@ -55,8 +55,8 @@ def test_exactly_once_over_batches_replays_and_restarts(spark, sf001, tmp_path):
     assert len(ledger.committed_ids()) == 3
     assert ledger.snapshot_ids() == [1]
 
-    # a replayed batch id changes nothing
-    X.process_batch(ledger, spark.read.parquet(f"{sf001}/app_log.parquet"), 1, "applog")
+    # a replayed batch changes nothing
+    X.process_batch(ledger, spark.read.parquet(f"{sf001}/app_log.parquet"), "applog")
     assert_same(ledger.totals(), duck(sf001), sql)
 
     # a restart from the same checkpoint finds nothing new
@@ -67,11 +67,35 @@ def test_exactly_once_over_batches_replays_and_restarts(spark, sf001, tmp_path):
     staging = ledger.stage(spark.createDataFrame([], X.COUNTS_SCHEMA),
                            spark.createDataFrame([], X.OFFSETS_SCHEMA))
     with pytest.raises(X.CommitConflict):
-        ledger.commit(staging, 99, expected_latest=0)
-    assert not ledger.is_committed(99)
+        ledger.commit(staging, expected_latest=0)
     assert_same(ledger.totals(), duck(sf001), sql)
 
 
+def test_a_new_checkpoint_loses_and_repeats_nothing(spark, sf001, tmp_path):
+    feed, state = tmp_path / "feed", str(tmp_path / "state")
+    feed.mkdir()
+    _split_topic(spark, sf001, str(feed))
+    later = tmp_path / "later"
+    later.mkdir()
+    for name in ("chunk1.dir", "chunk2.dir"):
+        os.rename(feed / name, later / name)
+    stream = (spark.readStream.schema(APP_LOG_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(str(feed)))
+    X.error_counts_job(spark, stream, state, str(tmp_path / "first"))
+    for name in ("chunk1.dir", "chunk2.dir"):
+        os.rename(later / name, feed / name)
+    totals = X.error_counts_job(spark, stream, state, str(tmp_path / "second"))
+    sql = L.ERRORS_PER_MINUTE_SQL.replace("AS minute", "AS log_time").replace("AS errors", "AS log_count")
+    assert_same(totals, duck(sf001), sql)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    for name in ("web_log", "app_log"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_same(S.stream_page_views(spark, str(tmp_path)), duck(sf001), L.STREAM_PAGE_VIEWS_SQL)
+    assert_same(S.stream_word_count(spark, str(tmp_path)), duck(sf001), L.APP_WORD_COUNT_SQL)
+
+
 def test_access_log_report_restarts_without_double_counting(spark, sf001, tmp_path):
     src, staged = str(tmp_path / "logs"), str(tmp_path / "staged")
     lines = spark.read.parquet(f"{sf001}/web_log.parquet").select("line")
