@@ -90,8 +90,9 @@ class Landmarks:
     def kernel(self, words: list[bytes], least: float = _CLOSE) -> np.ndarray:
         """A row per word; values below ``least`` are 0."""
         out = np.zeros((len(words), self.size), dtype=np.float32)
-        for at in range(0, len(words), 10_000):
-            part = words[at:at + 10_000]
+        step = 1 + 100_000 // max(1, self.size)
+        for at in range(0, len(words), step):
+            part = words[at:at + step]
             word, sequence, weight = subsequences(spell(part))
             weight = weight / norms(word, weight, len(part))[word]
             # No landmark can be closer than this sum, which few words bring to ``least``.
@@ -188,7 +189,7 @@ def learn(texts: DataFrame, landmarks: int = LANDMARKS) -> Model | None:
     # How much more often a word occurs in toxic documents, weighted by how often.
     gain = a / toxic * F.log((a + 0.5) / (toxic + 1) / ((b + 0.5) / (clean + 1)))
     telling = (words.where(F.length("word").between(3, 40)).groupBy("word").agg(gain.alias("gain"))
-               .orderBy(F.desc("gain"), "word").limit(20 * landmarks))
+               .orderBy(F.desc("gain"), "word").limit(10 * landmarks))
     chosen = choose_landmarks([r["word"] for r in telling.collect()], landmarks)
     shared = spark.sparkContext.broadcast(chosen)
 
