@@ -21,19 +21,6 @@ def _cols(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast hint for ``small`` only after checking it has at most ``max_rows`` rows.
-
-    The frame is persisted first so the check does not compute it twice.
-    Beyond the bound it is joined by shuffling both sides (adaptive execution
-    may still broadcast it when its runtime size allows).
-    """
-    small = small.persist()
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
-
-
 def partition_by_key(df: DataFrame, key: str, n: int) -> DataFrame:
     """Hash-partition into ``n`` partitions by ``key``; report each row's partition."""
     return (df.repartition(n, F.col(key))

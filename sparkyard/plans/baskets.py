@@ -127,28 +127,21 @@ def complete_baskets(spark: SparkSession, data_dir: str, min_support: float = 0.
                      min_confidence: float = 0.1) -> DataFrame:
     """Extra items for each basket that is itself frequent, from its frequent supersets.
 
-    Every frequent itemset S lists its proper non-empty subsets (itemsets are
-    short at a useful support); a subset equal to a basket's sorted items
-    makes S a strict superset of that basket.
+    Of all supersets that hold an extra item, the basket plus that item alone is
+    the most frequent, so itemsets with one item taken out give every answer.
     """
-    parsed = baskets(spark, data_dir)
-    itemsets = frequent_itemsets(parsed, min_support).persist()
-    n = F.size("items")
-    masks = F.sequence(F.lit(1), (F.pow(F.lit(2), n) - 2).cast("int"))
-    subsets = (itemsets.where(n >= 2)
-               .select(F.col("items").alias("_s"), F.col("freq").alias("_fs"),
-                       F.explode(masks).alias("_m"))
-               .select("_s", "_fs", F.filter("_s", lambda x, i: (
-                   F.floor(F.col("_m") / F.pow(F.lit(2), i)) % 2) == 1).alias("key")))
-    keyed = (parsed.where(F.size("items") > 0)
-             .select("basket_id", F.array_sort("items").alias("key")))
+    itemsets = frequent_itemsets(baskets(spark, data_dir), min_support).persist()
     own = itemsets.select(F.col("items").alias("key"), F.col("freq").alias("_fb"))
-    frequent_baskets = keyed.join(own, "key")
-    suggestions = (frequent_baskets.join(subsets, "key")
-                   .select("basket_id", F.explode(F.array_except("_s", "key")).alias("item"),
-                           (F.col("_fs") / F.col("_fb")).alias("confidence")))
-    return (suggestions.groupBy("basket_id", "item").agg(F.max("confidence").alias("confidence"))
-            .where(F.col("confidence") >= min_confidence))
+    extensions = (itemsets.where(F.size("items") >= 2)
+                  .select("items", "freq", F.explode("items").alias("item"))
+                  .select(F.array_except("items", F.array("item")).alias("key"), "item", "freq"))
+    suggestions = (extensions.join(own, "key")
+                   .select("key", "item", (F.col("freq") / F.col("_fb")).alias("confidence"))
+                   .where(F.col("confidence") >= min_confidence))
+    keyed = (baskets(spark, data_dir).where(F.size("items") > 0)
+             .select("basket_id", F.array_sort("items").alias("key")))
+    return (keyed.join(suggestions, "key")
+            .groupBy("basket_id", "item").agg(F.max("confidence").alias("confidence")))
 
 
 def item_pair_counts(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
@@ -158,9 +151,11 @@ def item_pair_counts(spark: SparkSession, data_dir: str, min_share: float = 0.01
     entries = parsed.select("line_id", F.explode("items").alias("item")).withColumn(
         "item_key", F.xxhash64("item")).withColumn("one", F.lit(1.0))
     names = entries.select("item", "item_key").distinct()
-    counts = entries.groupBy("item_key").agg(F.count(F.lit(1)).alias("n"))
-    pairs = C.pair_moments(entries, "line_id", "item_key", "one").where(
-        F.col("shared") >= math.ceil(min_share * n))
+    least = math.ceil(min_share * n)
+    # A pair is in no more baskets than its rarer item, so rare items need no pairing.
+    counts = entries.groupBy("item_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    pairs = C.pair_moments(entries.join(counts, "item_key", "left_semi"), "line_id", "item_key", "one").where(
+        F.col("shared") >= least)
     named = (pairs.join(names.select(F.col("item_key").alias("item_i"), F.col("item").alias("x")), "item_i")
              .join(names.select(F.col("item_key").alias("item_j"), F.col("item").alias("y")), "item_j")
              .join(counts.select(F.col("item_key").alias("item_i"), F.col("n").alias("nx")), "item_i")

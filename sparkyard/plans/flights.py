@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sparkyard.operators import metrics as M
-from sparkyard.operators.relational import bounded_broadcast
 from sparkyard.sinks.tables import bucketed_table, csv_sink
 from sparkyard.sources.tables import load
 
@@ -171,10 +170,10 @@ def on_time_by_state(flights_df: DataFrame, airports_df: DataFrame) -> DataFrame
     """Per-destination on-time counts summed per state of distinct airport rows.
 
     Destinations are aggregated before the join, so the join sees one row per
-    destination; the airport list is broadcast after its size is checked.
+    destination.
     """
     per_dest = on_time_counts(flights_df)
-    airports = bounded_broadcast(airports_df.select("iata", "state").distinct())
+    airports = airports_df.select("iata", "state").distinct()
     return (per_dest.join(airports, per_dest["dest"] == airports["iata"])
             .groupBy("state").agg(F.sum("on_time").alias("on_time"))
             .orderBy(F.desc("on_time"), F.asc_nulls_first("state")))
@@ -239,7 +238,7 @@ SELECT FlightNum AS flight_num, avg(TRY_CAST(ArrDelay AS INTEGER)) AS mean_arr_d
 
 def flights_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight with its destination's state from the (deduplicated) airport list."""
-    airports = bounded_broadcast(airports_distinct(spark, data_dir).select("iata", "state"))
+    airports = airports_distinct(spark, data_dir).select("iata", "state")
     f = flights(spark, data_dir)
     return (f.join(airports, f["Dest"] == airports["iata"], "left")
             .select(F.col("Year").alias("year"), F.col("Month").alias("month"),

@@ -60,7 +60,7 @@ def rating_cell_lookup(spark: SparkSession, data_dir: str, users=None, movies=No
     """
     users = users or [10000000001 + k for k in range(10)] + [99]
     movies = movies or [15000000001 + k for k in range(5)] + [15000000055]
-    store = effective_ratings(spark, data_dir)
+    store = effective(ratings(spark, data_dir).where(F.col("user_id").isin(users)))
     req = spark.createDataFrame([(u, m) for u in users for m in movies], "user_id long, movie_id long")
     known_users = store.select("user_id").distinct().withColumn("_known", F.lit(True))
     cells = store.select("user_id", "movie_id", F.col("rating").cast("string").alias("_v"))
@@ -280,13 +280,16 @@ SELECT i AS movie_i, j AS movie_j, similarity FROM up
 UNION ALL SELECT j, i, similarity FROM up"""
 
 
+def skewed_cosine_upper(entries: DataFrame) -> DataFrame:
+    """Cosine with uneven weights for pairs i < j: dot / s_i^0.6 / s_j^0.4."""
+    pairs = _with_totals(_pairs(entries), C.item_totals(entries, "movie_id", "rating"))
+    return pairs.select("item_i", "item_j",
+                        (F.col("dot") / F.pow("s_i", 0.6) / F.pow("s_j", 0.4)).alias("similarity"))
+
+
 def similarity_cosine_skewed(spark: SparkSession, data_dir: str) -> DataFrame:
     """dot / s_a^0.6 / s_b^0.4 with a the lower id, the same value both ways."""
-    entries = positive_entries(spark, data_dir)
-    pairs = _with_totals(_pairs(entries), C.item_totals(entries, "movie_id", "rating"))
-    up = pairs.select("item_i", "item_j",
-                      (F.col("dot") / F.pow("s_i", 0.6) / F.pow("s_j", 0.4)).alias("similarity"))
-    return C.mirror(up, ["similarity"])
+    return C.mirror(skewed_cosine_upper(positive_entries(spark, data_dir)), ["similarity"])
 
 
 SIMILARITY_COSINE_SKEWED_SQL = f"""WITH {_POS_SQL},
@@ -295,13 +298,16 @@ up AS (SELECT i, j, dot / pow(ti.s, 0.6) / pow(tj.s, 0.4) AS similarity
 SELECT i AS movie_i, j AS movie_j, similarity FROM up UNION ALL SELECT j, i, similarity FROM up"""
 
 
+def jaccard_upper(entries: DataFrame) -> DataFrame:
+    """Jaccard similarity of two movies' users, for pairs i < j."""
+    pairs = _with_totals(_pairs(entries), C.item_totals(entries, "movie_id", "rating"))
+    return pairs.select("item_i", "item_j",
+                        (F.col("shared") / (F.col("n_i") + F.col("n_j") - F.col("shared"))).alias("similarity"))
+
+
 def similarity_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jaccard similarity of the sets of users who rated two movies, both directions."""
-    entries = positive_entries(spark, data_dir)
-    pairs = _with_totals(_pairs(entries), C.item_totals(entries, "movie_id", "rating"))
-    up = pairs.select("item_i", "item_j",
-                      (F.col("shared") / (F.col("n_i") + F.col("n_j") - F.col("shared"))).alias("similarity"))
-    return C.mirror(up, ["similarity"])
+    return C.mirror(jaccard_upper(positive_entries(spark, data_dir)), ["similarity"])
 
 
 SIMILARITY_JACCARD_SQL = f"""WITH {_POS_SQL},
@@ -335,12 +341,15 @@ def llr_similarity(pairs: DataFrame, users: DataFrame) -> DataFrame:
         "item_i", "item_j", F.greatest(F.lit(0.0), llr).alias("similarity"))
 
 
+def llr_upper(entries: DataFrame) -> DataFrame:
+    """Log-likelihood-ratio similarity for pairs i < j."""
+    pairs = _with_totals(_pairs(entries), C.item_totals(entries, "movie_id", "rating"))
+    return llr_similarity(pairs, entries.agg(F.count_distinct("user_id").alias("_N")))
+
+
 def similarity_llr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-likelihood-ratio similarity between movies, both directions."""
-    entries = positive_entries(spark, data_dir)
-    pairs = _with_totals(_pairs(entries), C.item_totals(entries, "movie_id", "rating"))
-    users = entries.agg(F.count_distinct("user_id").alias("_N"))
-    return C.mirror(llr_similarity(pairs, users), ["similarity"])
+    return C.mirror(llr_upper(positive_entries(spark, data_dir)), ["similarity"])
 
 
 SIMILARITY_LLR_SQL = f"""WITH {_POS_SQL},
@@ -449,6 +458,11 @@ def similarity_cosine_sampled(spark: SparkSession, data_dir: str, threshold: flo
 
 # ------------------------------------------------------------------ neighbours and recommenders
 
+# Similarities that a recommendation run can choose from, each over (user_id, movie_id, rating) entries.
+ITEM_SIMILARITIES = {"cosine": cosine_upper, "skewed_cosine": skewed_cosine_upper, "jaccard": jaccard_upper,
+                     "log_likelihood": llr_upper}
+
+
 def neighbours(similarity: DataFrame, k: int = 50) -> DataFrame:
     """Top-k most similar movies per movie (ties by lower id), min-max scaled among the k."""
     ranked = R.top_k_per_group(similarity, "movie_i",
@@ -480,8 +494,7 @@ def _history(eff: DataFrame) -> DataFrame:
 def recommend_by_score(spark: SparkSession, data_dir: str, n: int = 30, k: int = 50) -> DataFrame:
     """Unseen neighbours of each user's positively rated movies, ranked by best scaled similarity."""
     eff = effective_ratings(spark, data_dir)
-    nb = R.bounded_broadcast(movie_neighbours(spark, data_dir, k).select(
-        "movie_id", "neighbour", "scaled"), 2_000_000)
+    nb = movie_neighbours(spark, data_dir, k).select("movie_id", "neighbour", "scaled")
     liked = eff.where(F.col("rating") > 0).select("user_id", "movie_id")
     cand = (liked.join(nb, "movie_id")
             .groupBy("user_id", F.col("neighbour").alias("movie_id"))
@@ -495,8 +508,7 @@ def recommend_by_weighted_sum(spark: SparkSession, data_dir: str, n: int = 30,
                               k: int = 50) -> DataFrame:
     """Unseen neighbours scored by similarity-weighted means of min-max scaled ratings."""
     eff = effective_ratings(spark, data_dir)
-    nb = R.bounded_broadcast(movie_neighbours(spark, data_dir, k).select(
-        "movie_id", "neighbour", "scaled"), 2_000_000)
+    nb = movie_neighbours(spark, data_dir, k).select("movie_id", "neighbour", "scaled")
     liked = R.minmax_per_group(eff.where(F.col("rating") > 0).select("user_id", "movie_id", "rating"),
                                "user_id", "rating", out="r_scaled")
     cand = (liked.join(nb, "movie_id")
@@ -543,7 +555,7 @@ def popularity_recommendations(train: DataFrame, n: int = 30) -> DataFrame:
     ranked = popularity_ranks(pop)
     users = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
     slots = users.select("user_id", F.explode(F.sequence(F.lit(1), F.col("_d") + n)).alias("prank"))
-    cand = slots.join(R.bounded_broadcast(ranked, 5_000_000), "prank")
+    cand = slots.join(ranked, "prank")
     unseen = cand.join(train.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
     return R.top_k_per_group(unseen, "user_id", [F.asc("prank")], n).select("user_id", "movie_id", "rank")
 

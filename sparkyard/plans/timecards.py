@@ -134,8 +134,11 @@ def with_week(cards: DataFrame) -> DataFrame:
 
 
 def write_week_partitions(cards: DataFrame, path: str) -> None:
-    """Header CSV partitioned by (week_year, week), replacing earlier output."""
-    (with_week(cards).repartition("week_year", "week").write.mode("overwrite")
+    """Header CSV partitioned by (week_year, week), replacing earlier output.
+
+    A busy week is written by several tasks.
+    """
+    (with_week(cards).hint("rebalance", F.col("week_year"), F.col("week")).write.mode("overwrite")
      .options(**CSV_OPTIONS).partitionBy("week_year", "week").csv(path))
 
 
@@ -171,7 +174,7 @@ def timecard_week_reload(spark: SparkSession, data_dir: str, week_year: int = 20
     """
     table = table or f"timecard_weeks_{uuid.uuid4().hex[:8]}"
     cards = load(spark, data_dir, "timecards")
-    (with_week(cards).write.mode("overwrite").format("parquet")
+    (with_week(cards).hint("rebalance", F.col("week_year"), F.col("week")).write.mode("overwrite").format("parquet")
      .partitionBy("week_year", "week").saveAsTable(table))
     reload = with_week(cards).where((F.col("week_year") == week_year) & (F.col("week") == week)
                                     & (F.col("status") == "Approved"))

@@ -5,9 +5,20 @@ from sparkyard.plans import models as M
 from sparkyard.plans.flights import STANDARDIZE_COLUMNS, flight_numbers
 
 
-def test_delay_tree(spark, sf01):
-    r = M.flight_delay_tree(spark, sf01).first()
+def test_delay_tree_over_an_export(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/flights.parquet").write.option("header", True).csv(f"{tmp_path}/flights")
+    r = M.flight_delay_tree_job(spark, f"{tmp_path}/flights", f"{tmp_path}/rules").first()
     assert r.accuracy >= r.baseline - 0.01
+    assert "DecisionTree" in spark.read.text(f"{tmp_path}/rules").first()[0]
+
+
+def test_delay_tree_splits_where_it_helps(spark, sf001, tmp_path):
+    # Delays made up for the test: every flight planned for the afternoon is an hour late.
+    late = F.when(F.col("CRSDepTime").try_cast("int") >= 1200, "60").otherwise("0")
+    flights = spark.read.parquet(f"{sf001}/flights.parquet").withColumns({"ArrDelay": late, "DepDelay": late})
+    r = M.delay_tree(flights, f"{tmp_path}/rules").first()
+    assert r.accuracy > 0.97 > r.baseline + 0.2
+    assert "If (feature" in "".join(x[0] for x in spark.read.text(f"{tmp_path}/rules").collect())
 
 
 def test_linear_regression_laws(spark, sf001):
@@ -44,10 +55,10 @@ def test_band_models(spark, sf001):
     assert all(x >= 0 for x in t.importances)
 
 
-def test_forest_and_perceptron(spark, sf001, sf01):
+def test_forest_and_perceptron(spark, sf001):
     rows = M.delay_forest_cv(spark, sf001).collect()
     assert sum(r.is_best for r in rows) == 1
-    p = M.delay_perceptron(spark, sf01).first()
+    p = M.delay_perceptron(spark, sf001).first()
     assert p.accuracy >= p.baseline - 0.01
 
 
@@ -82,6 +93,20 @@ def test_pca_matches_numpy(spark, sf001):
         assert abs(r.explained_variance - vals[order[i]] / np.trace(c)) < 1e-6
 
 
-def test_survival_runs(spark, sf001):
+def test_submission_delays_count_from_the_week_end(spark):
+    # Timecards made up for the test.
+    cards = spark.createDataFrame(
+        [("a", "2025-01-05", "2025-01-08 10:00:00", "Approved", "40"), ("a", "2025-01-05", "2025-01-03", "Approved", "8"),
+         ("b", "2025-01-05", "2025-01-06", "Saved", None), (None, "2025-01-05", None, "Submitted", "x"),
+         ("a", "never", "2025-01-09", "Approved", "1")],
+        "resource_id string, end_date string, created_date string, status string, hours string")
+    people = spark.createDataFrame([("a", "3.5"), ("a", "3.5"), (None, "9")], "resource_id string, total_years string")
+    got = sorted((r.days, r.submitted, r.hours, r.years) for r in M.submission_delays(cards, people).collect())
+    assert got == [(-2, 1, 8, 3.5), (3, 0, 0, 0), (3, 0, 0, 0), (3, 1, 40, 3.5)]
+
+
+def test_survival_model(spark, sf001):
     r = M.submission_survival(spark, sf001).first()
-    assert r.scale > 0 and r.rows >= r.observed
+    assert r.scale > 0 and r.rows > r.observed > 0 and r.in_time > 0
+    # The typical late card comes in within a few days.
+    assert 0 < r.intercept < 4 and len(r.coefficients) == 4
