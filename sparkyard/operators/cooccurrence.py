@@ -9,191 +9,46 @@ For every item pair i < j that shares at least one user this computes
 which is all the pair-level input that cosine, Jaccard, log-likelihood and
 Euclidean measures need.
 
-The computation is a sparse Gram matrix ``R^T R``.  Entries are
-hash-partitioned by user, so each user's entries sit in one task; each task
-adds up the Gram contributions of its users with dense block products in
-numpy and emits one row per non-zero item pair.  Spark then sums these
-partial rows per pair (map-side combine first).  When a chunk of users
-spans many distinct items, each task instead enumerates its users' item
-pairs and sums them per pair before emitting, so what leaves a task is at
-most one row per distinct pair it saw, never one row per (user, pair).
+A user with very many items is dealt into blocks of items, and every pair of
+blocks is joined by itself, so that one heavy user is the work of many tasks.
+Pairs are summed where they arise before they are shuffled.
 """
 
 from __future__ import annotations
 
-import functools
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAIR_SCHEMA = "item_i long, item_j long, shared long, dot double, sq_i double, sq_j double"
-
-# Largest dense block (rows x item columns) built at once inside a task.
-_BLOCK_ITEMS = 1024
-_BLOCK_CELLS = 4_000_000
-# Chunks spanning more distinct items than this use per-user pair
-# enumeration (summed in the task) instead of dense block products.
-DENSE_MAX_ITEMS = 2048
-# Pairs buffered in a task before they are summed and emitted.
-PAIR_BUFFER = 4_000_000
-
-
-def _emit_block(users, items, u_inv, i_inv, v, a0, a1, b0, b1, same):
-    nu = len(users)
-    ma = (i_inv >= a0) & (i_inv < a1)
-    mb = (i_inv >= b0) & (i_inv < b1)
-    ra = np.zeros((nu, a1 - a0))
-    pa = np.zeros((nu, a1 - a0))
-    ra[u_inv[ma], i_inv[ma] - a0] = v[ma]
-    pa[u_inv[ma], i_inv[ma] - a0] = 1.0
-    if same:
-        rb, pb = ra, pa
-    else:
-        rb = np.zeros((nu, b1 - b0))
-        pb = np.zeros((nu, b1 - b0))
-        rb[u_inv[mb], i_inv[mb] - b0] = v[mb]
-        pb[u_inv[mb], i_inv[mb] - b0] = 1.0
-    shared = pa.T @ pb
-    if same:
-        shared = np.triu(shared, k=1)
-    ia, jb = np.nonzero(shared)
-    if len(ia) == 0:
-        return None
-    dot = (ra.T @ rb)[ia, jb]
-    sq_i = ((ra * ra).T @ pb)[ia, jb]
-    sq_j = (pa.T @ (rb * rb))[ia, jb]
-    return pd.DataFrame({
-        "item_i": items[ia + a0].astype("int64"),
-        "item_j": items[jb + b0].astype("int64"),
-        "shared": np.rint(shared[ia, jb]).astype("int64"),
-        "dot": dot, "sq_i": sq_i, "sq_j": sq_j,
-    })
-
-
-def _emit(chunk: pd.DataFrame, dense_max_items: int, pair_buffer: int):
-    items = np.unique(chunk["i"].to_numpy())
-    if len(items) <= dense_max_items:
-        yield from _emit_dense(chunk)
-    else:
-        yield from _emit_sparse(chunk, dense_max_items, pair_buffer)
-
-
-def _aggregate_pairs(keys, dot, sq_i, sq_j, items, ni):
-    """Sum the statistics of repeated local pair keys and name the items."""
-    uniq, inv = np.unique(np.concatenate(keys), return_inverse=True)
-    out = pd.DataFrame({
-        "item_i": items[uniq // ni].astype("int64"),
-        "item_j": items[uniq % ni].astype("int64"),
-        "shared": np.bincount(inv).astype("int64"),
-        "dot": np.bincount(inv, weights=np.concatenate(dot)),
-        "sq_i": np.bincount(inv, weights=np.concatenate(sq_i)),
-        "sq_j": np.bincount(inv, weights=np.concatenate(sq_j)),
-    })
-    return out
-
-
-def _emit_sparse(chunk: pd.DataFrame, dense_max_items: int, pair_buffer: int):
-    """Pairs of each user's items, summed per pair inside the task before emitting.
-
-    Used when a chunk spans many distinct items, where dense blocks would be
-    mostly zeros.  A user with very many items is handled alone with dense
-    blocks; the buffer is flushed whenever it holds ``pair_buffer`` pairs.
-    """
-    items, i_inv = np.unique(chunk["i"].to_numpy(), return_inverse=True)
-    ni = len(items)
-    users = chunk["u"].to_numpy()
-    v = chunk["v"].to_numpy(dtype="float64")
-    starts = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
-    ends = np.r_[starts[1:], len(users)]
-    keys, dot, sq_i, sq_j, held = [], [], [], [], 0
-    for s0, e0 in zip(starts, ends):
-        d = e0 - s0
-        if d < 2:
-            continue
-        if d > dense_max_items:
-            yield from _emit_dense(chunk.iloc[s0:e0])
-            continue
-        a, b = np.triu_indices(d, 1)
-        idx, val = i_inv[s0:e0], v[s0:e0]
-        keys.append(idx[a].astype("int64") * ni + idx[b])
-        dot.append(val[a] * val[b])
-        sq_i.append(val[a] * val[a])
-        sq_j.append(val[b] * val[b])
-        held += len(a)
-        if held >= pair_buffer:
-            yield _aggregate_pairs(keys, dot, sq_i, sq_j, items, ni)
-            keys, dot, sq_i, sq_j, held = [], [], [], [], 0
-    if held:
-        yield _aggregate_pairs(keys, dot, sq_i, sq_j, items, ni)
-
-
-def _emit_dense(chunk: pd.DataFrame):
-    users, u_inv = np.unique(chunk["u"].to_numpy(), return_inverse=True)
-    items, i_inv = np.unique(chunk["i"].to_numpy(), return_inverse=True)
-    v = chunk["v"].to_numpy(dtype="float64")
-    ni = len(items)
-    for a0 in range(0, ni, _BLOCK_ITEMS):
-        a1 = min(ni, a0 + _BLOCK_ITEMS)
-        for b0 in range(a0, ni, _BLOCK_ITEMS):
-            b1 = min(ni, b0 + _BLOCK_ITEMS)
-            out = _emit_block(users, items, u_inv, i_inv, v, a0, a1, b0, b1, a0 == b0)
-            if out is not None:
-                yield out
-
-
-def _user_chunks(pdf: pd.DataFrame):
-    """Split rows (sorted by user) into chunks of whole users of bounded size."""
-    if len(pdf) == 0:
-        return
-    users = pdf["u"].to_numpy()
-    starts = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
-    n_items = max(1, min(len(np.unique(pdf["i"].to_numpy())), _BLOCK_ITEMS))
-    max_users = max(1, _BLOCK_CELLS // n_items)
-    for k in range(0, len(starts), max_users):
-        lo = starts[k]
-        hi = starts[k + max_users] if k + max_users < len(starts) else len(pdf)
-        yield pdf.iloc[lo:hi]
-
-
-def _pair_partials(batches, dense_max_items: int = 2048, pair_buffer: int = 4_000_000):
-    carry = None
-    for pdf in batches:
-        if carry is not None and len(carry):
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if len(pdf) == 0:
-            continue
-        last = pdf["u"].iloc[-1]
-        tail = pdf["u"].to_numpy() == last
-        carry = pdf[tail]
-        for chunk in _user_chunks(pdf[~tail]):
-            yield from _emit(chunk, dense_max_items, pair_buffer)
-    if carry is not None and len(carry):
-        for chunk in _user_chunks(carry):
-            yield from _emit(chunk, dense_max_items, pair_buffer)
+# About as many items of one user are joined with each other in one go.
+BLOCK_ITEMS = 1000
+
+
+def item_blocks(entries: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """``entries (u, i, v)`` once for every block that they meet: ``own`` is theirs, ``other`` the one met."""
+    heavy = (entries.groupBy("u").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block_items)
+             .select("u", F.ceil(F.col("_n") / block_items).cast("int").alias("blocks")))
+    blocks = F.coalesce("blocks", F.lit(1))
+    return (entries.join(heavy, "u", "left")
+            .select("u", "i", "v", F.pmod(F.xxhash64("i"), blocks).cast("int").alias("own"),
+                    F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")))
 
 
 def pair_moments(entries: DataFrame, user: str, item: str, value: str,
-                 partitions: int | None = None, dense_max_items: int = DENSE_MAX_ITEMS,
-                 pair_buffer: int = PAIR_BUFFER) -> DataFrame:
+                 block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Pair statistics (item_i < item_j) of (user, item, value) entries.
 
-    Each (user, item) must occur at most once in ``entries``.  Chunks of
-    users spanning more than ``dense_max_items`` distinct items take the
-    sparse path, which sums up to ``pair_buffer`` pairs at a time.
+    Each (user, item) must occur at most once in ``entries``.
     """
-    spark = entries.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clustered = (entries.select(F.col(user).cast("long").alias("u"),
-                                F.col(item).cast("long").alias("i"),
-                                F.col(value).cast("double").alias("v"))
-                 .repartition(n, "u").sortWithinPartitions("u", "i"))
-    task = functools.partial(_pair_partials, dense_max_items=dense_max_items, pair_buffer=pair_buffer)
-    partial = clustered.mapInPandas(task, PAIR_SCHEMA)
-    return (partial.groupBy("item_i", "item_j")
-            .agg(F.sum("shared").alias("shared"), F.sum("dot").alias("dot"),
-                 F.sum("sq_i").alias("sq_i"), F.sum("sq_j").alias("sq_j")))
+    dealt = item_blocks(entries.select(F.col(user).cast("long").alias("u"), F.col(item).cast("long").alias("i"),
+                                       F.col(value).cast("double").alias("v")), block_items)
+    left = dealt.select("u", F.col("own").alias("a"), F.col("other").alias("b"),
+                        F.col("i").alias("item_i"), F.col("v").alias("v_i"))
+    right = dealt.select("u", F.col("other").alias("a"), F.col("own").alias("b"),
+                         F.col("i").alias("item_j"), F.col("v").alias("v_j"))
+    return (left.join(right, ["u", "a", "b"]).where(F.col("item_i") < F.col("item_j"))
+            .groupBy("item_i", "item_j")
+            .agg(F.count(F.lit(1)).alias("shared"), F.sum(F.col("v_i") * F.col("v_j")).alias("dot"),
+                 F.sum(F.col("v_i") * F.col("v_i")).alias("sq_i"), F.sum(F.col("v_j") * F.col("v_j")).alias("sq_j")))
 
 
 def item_totals(entries: DataFrame, item: str, value: str) -> DataFrame:

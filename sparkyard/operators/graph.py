@@ -20,9 +20,10 @@ from sparkyard.session import checkpoint_root
 # Rounds between reliable checkpoints.  Each round's plan refers to the previous
 # state more than once, so the logical plan grows geometrically between cuts.
 CHECKPOINT_EVERY = 2
-# A PageRank round refers to the previous ranks once (twice when measuring the
-# change), so its plan grows slowly and it can checkpoint less often.
+# The plan of a PageRank round is short, so it can checkpoint less often.
 PAGERANK_CHECKPOINT_EVERY = 5
+# Links of one source that are kept together; those of a hot source are dealt into several parts.
+PART_LINKS = 100_000
 
 
 def advance_state(new: DataFrame, old: DataFrame | None, round_no: int,
@@ -80,9 +81,29 @@ def weighted_links(edges: DataFrame, distinct: bool = False) -> DataFrame:
     return counted.join(outdeg, "src").select("src", "dst", (F.col("_c") / F.col("_out")).alias("w"))
 
 
+def spread_links(links: DataFrame, most: int = PART_LINKS) -> tuple[DataFrame, DataFrame]:
+    """Deal the links of each source into parts of about ``most``, so that no task holds all of a hot source.
+
+    Returns ``links`` with their ``part`` (from 0), partitioned by source and part, and
+    ``id, parts`` for the sources that have several.
+    """
+    n = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = (links.groupBy("src").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most)
+           .select("src", F.ceil(F.col("_n") / most).cast("int").alias("parts")))
+    part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int")
+    dealt = links.join(hot, "src", "left").withColumn("part", part).drop("parts")
+    return dealt.repartition(n, "src", "part"), hot.withColumnRenamed("src", "id")
+
+
+def along_links(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Join the rows of ``state (id, parts, ...)`` to the links that leave their vertex."""
+    rows = state.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    return rows.withColumnRenamed("id", "src").join(links, ["src", "part"])
+
+
 def pagerank(edges: DataFrame, rounds: int | None = 10, reset: float = 0.15,
              tol: float | None = None, rescale: bool = True, distinct_edges: bool = False,
-             source=None, snapshots: dict | None = None) -> DataFrame:
+             source=None, snapshots: dict | None = None, part_links: int = PART_LINKS) -> DataFrame:
     """PageRank as ``r = reset + (1 - reset) * sum r_src / outdeg_src`` from r = 1.
 
     With ``tol`` it iterates until no rank moves by more than ``tol``; with
@@ -91,38 +112,34 @@ def pagerank(edges: DataFrame, rounds: int | None = 10, reset: float = 0.15,
     vertex (ranks then sum to 1).  ``snapshots`` maps round numbers to None
     and is filled with the (equally rescaled) ranks after those rounds.
     """
-    spark = edges.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = weighted_links(edges, distinct_edges).repartition(n, "src").persist()
-    verts = vertices_of(edges).repartition(n, "id").persist()
-    if source is None:
-        ranks = verts.withColumn("rank", F.lit(1.0))
-        base = F.lit(reset)
-    else:
-        ranks = verts.withColumn("rank", F.when(F.col("id") == source, 1.0).otherwise(0.0))
-        base = F.when(F.col("id") == source, F.lit(reset)).otherwise(F.lit(0.0))
-    state = ranks = advance_state(ranks, None, 1)
+    links, hot = spread_links(weighted_links(edges, distinct_edges), part_links)
+    links = links.persist()
+    start = F.lit(1.0) if source is None else F.when(F.col("id") == source, 1.0).otherwise(0.0)
+    base = F.lit(reset) if source is None else F.when(F.col("id") == source, reset).otherwise(0.0)
+    state = advance_state(vertices_of(edges).join(hot, "id", "left").select(
+        "id", start.alias("rank"), F.lit(0.0).alias("old"), F.coalesce("parts", F.lit(1)).alias("parts")), None, 1)
     for r in range(1, rounds + 1) if tol is None else count(1):
-        contrib = (links.join(ranks.withColumnRenamed("id", "src"), "src")
-                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("_s")))
-        new = (verts.join(contrib, "id", "left")
-               .select("id", (base + (1 - reset) * F.coalesce("_s", F.lit(0.0))).alias("rank")))
-        if tol is not None:
-            # One job per round: materialise the new ranks and measure the
-            # largest move against the previous ranks together.
-            new = new.join(ranks.withColumnRenamed("rank", "_old"), "id")
-            new, delta = advance_measured(new, F.max(F.abs(F.col("rank") - F.col("_old"))), r + 1,
+        given = along_links(state.select("id", "parts", "rank"), links).select(
+            F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("given"),
+            F.lit(None).cast("double").alias("old"), F.lit(None).cast("int").alias("parts"))
+        # The old ranks travel with what is given, so that one grouping yields the new rank and its change.
+        new = (given.union(state.select("id", F.lit(0.0), "rank", "parts")).groupBy("id")
+               .agg(F.sum("given").alias("given"), F.max("old").alias("old"), F.max("parts").alias("parts"))
+               .select("id", (base + (1 - reset) * F.col("given")).alias("rank"), "old", "parts"))
+        if tol is None:
+            state = advance_state(new, state, r + 1, PAGERANK_CHECKPOINT_EVERY)
+        else:
+            new, moved = advance_measured(new, F.max(F.abs(F.col("rank") - F.col("old"))), r + 1,
                                           PAGERANK_CHECKPOINT_EVERY)
             state.unpersist()
-            state, ranks = new, new.drop("_old")
-        else:
-            state = ranks = advance_state(new, state, r + 1, PAGERANK_CHECKPOINT_EVERY)
+            state = new
         if snapshots is not None and r in snapshots:
             checkpoint_root(edges.sparkSession)
-            snapshots[r] = ranks.checkpoint(eager=True)
-        if tol is not None and (delta is None or delta <= tol):
+            snapshots[r] = state.select("id", "rank").checkpoint(eager=True)
+        if tol is not None and (moved is None or moved <= tol):
             break
     links.unpersist()
+    ranks = state.select("id", "rank")
     if rescale:
         ranks = _rescaled(ranks)
         if snapshots:
@@ -294,27 +311,53 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
             .select("id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))
 
 
-def label_propagation(edges: DataFrame, steps: int = 20) -> DataFrame:
+def label_propagation(edges: DataFrame, steps: int = 20, part_links: int = PART_LINKS) -> DataFrame:
     """Synchronous label propagation: every vertex takes its neighbours' commonest label.
 
     Each edge row sends each end's label to the other end (repeats count
     again); ties go to the lowest label; a vertex that receives nothing keeps
     its label.
     """
-    e = edges.select("src", "dst").persist()
-    labels = advance_state(vertices_of(edges).withColumn("label", F.col("id")), None, 1)
+    e = edges.select("src", "dst")
+    both = e.union(e.select("dst", "src")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times"))
+    links, hot = spread_links(both, part_links)
+    links = links.persist()
+    labels = advance_state(vertices_of(edges).join(hot, "id", "left").select(
+        "id", F.col("id").alias("label"), F.coalesce("parts", F.lit(1)).alias("parts")), None, 1)
     for s in range(1, steps + 1):
-        to_src = e.join(labels.select(F.col("id").alias("dst"), "label"), "dst").select(
-            F.col("src").alias("id"), "label")
-        to_dst = e.join(labels.select(F.col("id").alias("src"), "label"), "src").select(
-            F.col("dst").alias("id"), "label")
-        counts = to_src.union(to_dst).groupBy("id", "label").agg(F.count(F.lit(1)).alias("_n"))
+        counts = along_links(labels, links).groupBy(F.col("dst").alias("id"), "label").agg(F.sum("times").alias("_n"))
         best = counts.groupBy("id").agg(F.max(F.struct("_n", (-F.col("label")).alias("_neg"))).alias("_b"))
         new = (labels.join(best, "id", "left")
-               .select("id", F.coalesce(-F.col("_b._neg"), F.col("label")).alias("label")))
+               .select("id", F.coalesce(-F.col("_b._neg"), F.col("label")).alias("label"), "parts"))
         labels = advance_state(new, labels, s + 1)
-    e.unpersist()
-    return labels
+    links.unpersist()
+    return labels.select("id", "label")
+
+
+def landmark_distances(edges: DataFrame, landmarks: list[int]) -> DataFrame:
+    """Least total ``weight`` of a directed path from each vertex to each landmark.
+
+    ``edges (src, dst, weight)`` with weights of 0 or more.  Each round carries the
+    distances that the last one lowered one edge further back, until none is lowered.
+    Unreachable pairs, and landmarks without any edge, are absent.
+    """
+    e = (edges.where(F.col("weight") >= 0).groupBy("src", "dst").agg(F.min("weight").cast("long").alias("weight"))).persist()
+    start = edges.sparkSession.createDataFrame([(int(x), int(x), 0) for x in landmarks], "id long, landmark long, distance long")
+    known = advance_state(start.distinct().join(vertices_of(edges), "id", "left_semi")
+                          .withColumn("lowered", F.lit(True)), None, 1)
+    for r in count(1):
+        further = (e.join(known.where("lowered").select(F.col("id").alias("dst"), "landmark", "distance"), "dst")
+                   .select(F.col("src").alias("id"), "landmark", F.col("distance") + F.col("weight"),
+                           F.lit(None).cast("long")))
+        new = (known.select("id", "landmark", "distance", F.col("distance").alias("old")).union(further)
+               .groupBy("id", "landmark").agg(F.min("distance").alias("distance"), F.max("old").alias("old"))
+               .select("id", "landmark", "distance", F.coalesce(F.col("distance") < F.col("old"), F.lit(True)).alias("lowered")))
+        new, lowered = advance_measured(new, F.count_if("lowered"), r + 1)
+        known.unpersist()
+        known = new
+        if not lowered:
+            e.unpersist()
+            return known.select("id", "landmark", "distance")
 
 
 def landmark_hops(edges: DataFrame, landmarks: list[int]) -> DataFrame:

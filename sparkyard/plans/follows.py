@@ -13,6 +13,7 @@ from sparkyard.operators import graph as G
 from sparkyard.operators import relational as R
 from sparkyard.session import scratch_path
 from sparkyard.sinks.tables import text_sink
+from sparkyard.sources.files import weighted_edge_scan
 from sparkyard.sources.tables import load
 
 
@@ -226,6 +227,14 @@ SELECT id, landmark, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY id, la
 
 # ------------------------------------------------------------------ rating graph
 
+def follow_weighted_distances(spark: SparkSession, data_dir: str, landmarks=None, path: str | None = None) -> DataFrame:
+    """Least total link weight from every account to each landmark, over edges exchanged as ``src::dst::weight`` text."""
+    path = path or scratch_path(spark, "weighted-follows")
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("src", "dst", "weight")]
+    follows(spark, data_dir).select(F.concat_ws("::", *fields)).write.text(path)
+    return G.landmark_distances(weighted_edge_scan(spark, path), landmarks or [10000000007, 10000000001])
+
+
 def rating_edges(ratings_df: DataFrame) -> DataFrame:
     """User -> movie ('rated') and movie -> user ('rated_by') per distinct rated pair."""
     pairs = ratings_df.where(F.col("rating").isNotNull()).select("user_id", "movie_id").distinct()

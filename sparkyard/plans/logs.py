@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sparkyard.operators import logs as ops
-from sparkyard.sinks.tables import overwrite_table
+from sparkyard.operators.ranges import with_position
+from sparkyard.session import scratch_path
+from sparkyard.sinks.tables import overwrite_table, text_sink
+from sparkyard.sources.files import click_log_scan
 from sparkyard.sources.tables import load
 
 APP_TOPIC = "applog"
@@ -367,3 +370,61 @@ SELECT source_file, line_no, CASE WHEN ip0 <> '' THEN ip0 END AS ip,
        TRY_CAST(rep[2] AS BIGINT) AS bytes, f[4] AS referrer, f[6] AS agent
 FROM t
 """
+
+
+# ------------------------------------------------------------------ visits and clicks
+
+def visitor_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
+    """Visits per client: lines in a row with at most ``gap`` seconds between neighbours.
+
+    Lines are first gathered by stretches of ``gap`` seconds, within which no visit
+    can end, so that a crawler's millions of lines reach the window as few rows.
+    """
+    lines = ops.parse_access_log(load(spark, data_dir, "web_log")).where("ip IS NOT NULL AND time IS NOT NULL")
+    hits = (lines.groupBy("ip", F.floor(F.unix_seconds("time") / gap).alias("stretch"), "path")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("time").alias("first"), F.max("time").alias("last")))
+    in_order = Window.partitionBy("ip").orderBy("stretch")
+    pause = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(in_order))
+    visits = (hits.groupBy("ip", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+              .withColumn("begins", F.when(pause <= gap, 0).otherwise(1))
+              .select("ip", "stretch", F.sum("begins").over(in_order).alias("visit")))
+    pages = hits.join(visits, ["ip", "stretch"]).groupBy("ip", "visit", "path").agg(
+        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+    return (pages.groupBy("ip", "visit")
+            .agg(F.min("first").alias("started"), F.max("last").alias("ended"), F.sum("n").alias("views"),
+                 F.count("path").alias("pages")).drop("visit"))
+
+
+VISITOR_SESSIONS_SQL = f"""
+WITH l AS (SELECT ip, time, path FROM ({PARSE_ACCESS_LOG_SQL}) WHERE ip IS NOT NULL AND time IS NOT NULL),
+g AS (SELECT *, lag(time) OVER (PARTITION BY ip ORDER BY time) AS before FROM l),
+v AS (SELECT *, sum(CASE WHEN time - before <= INTERVAL 1800 SECOND THEN 0 ELSE 1 END)
+                OVER (PARTITION BY ip ORDER BY time ROWS UNBOUNDED PRECEDING) AS visit FROM g)
+SELECT ip, min(time) AS started, max(time) AS ended, count(*) AS views, count(DISTINCT path) AS pages
+FROM v GROUP BY ip, visit"""
+
+
+def click_log_ids(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Clicks per visitor and page with dense ids for both, exchanged as ``visitor page_id clicks`` text lines."""
+    path = path or scratch_path(spark, "click-log")
+    line = F.col("line")
+    visitor = F.when(F.instr(line, " ") > 0, F.substring_index(line, " ", 1))
+    clicks = (load(spark, data_dir, "web_log")
+              .select(visitor.alias("visitor"), F.get(F.split(F.get(F.split(line, '"'), 1), " "), 1).alias("page"))
+              .where(r"visitor RLIKE '^[^\\x09-\\x0D]+$' AND page RLIKE '^[^\\x09-\\x0D]+$'")
+              .groupBy("visitor", "page").agg(F.count(F.lit(1)).alias("clicks")))
+    pages = with_position(clicks.select("page").distinct(), ["page"], "page_id").persist()
+    text_sink(clicks.join(pages, "page"), path, ["visitor", "page_id", "clicks"])
+    stored = click_log_scan(spark, path).withColumnsRenamed({"user": "visitor", "item": "page_id"})
+    visitors = with_position(stored.select("visitor").distinct(), ["visitor"], "visitor_id")
+    return (stored.join(visitors, "visitor").join(pages, "page_id")
+            .select("visitor", "page", "visitor_id", "page_id", F.col("clicks").cast("bigint").alias("clicks")))
+
+
+CLICK_LOG_IDS_SQL = r"""
+WITH t AS (SELECT CASE WHEN strpos(line, ' ') > 0 THEN split_part(line, ' ', 1) END AS visitor,
+                  string_split(string_split(line, '"')[2], ' ')[2] AS page FROM web_log),
+c AS (SELECT visitor, page, count(*) AS clicks FROM t
+      WHERE visitor <> '' AND page <> '' AND NOT regexp_matches(visitor || page, '[\x09-\x0D]') GROUP BY ALL)
+SELECT visitor, page, dense_rank() OVER (ORDER BY visitor) - 1 AS visitor_id,
+       dense_rank() OVER (ORDER BY page) - 1 AS page_id, clicks FROM c"""

@@ -433,9 +433,8 @@ def similarity_cosine_sampled(spark: SparkSession, data_dir: str, threshold: flo
     """Sampled estimate of cosine similarities for pairs i < j (after DIMSUM).
 
     Following Zadeh and Carlsson, heavy columns are sampled with probability
-    p_i = min(1, sqrt(gamma) / |c_i|).  Here whole entries are sampled (so the
-    pair sums still run as block products in :func:`pair_moments`): each kept
-    entry is divided by |c_i| p_i, which makes the pair sum an unbiased
+    p_i = min(1, sqrt(gamma) / |c_i|).  Here whole entries are sampled, before
+    they are paired in :func:`pair_moments`: each kept entry is divided by |c_i| p_i, which makes the pair sum an unbiased
     estimate of the cosine.  gamma = 1000 ln(items) / threshold keeps light
     columns exact and leaves enough shared users in sampled pairs for the
     estimate to stay within 20% above the threshold.

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sparkyard.operators.metrics import join_one_row
 from sparkyard.session import scratch_path
 from sparkyard.sinks.tables import overwrite_table, partition_load, rename_by_position
 from sparkyard.sources.tables import load
@@ -358,3 +359,72 @@ EMPLOYEE_INGEST_TABLE_SQL = "SELECT " + ", ".join(
     f"{c} AS field_{i}" for i, c in enumerate(
         ["employee_id", "resource_id", "region", "gender", "role", "grade", "total_years",
          "tw_years", "other_years", "leave_start", "leave_end"])) + " FROM employees"
+
+
+# ------------------------------------------------------------------ client hours and reminders
+
+def latest_cards(cards: DataFrame) -> DataFrame:
+    """The latest version of each card by creation time; ties go to the greatest other fields as text."""
+    made = F.try_to_timestamp(F.translate(F.substring("created_date", 1, 19), "T", " "), F.lit("yyyy-MM-dd HH:mm:ss"))
+    fields = ("end_date", "hours", "project_id", "status")
+    return (cards.groupBy("card_id").agg(F.max(F.struct(made.alias("made"), *fields)).alias("latest"))
+            .select("card_id", *[f"latest.{c}" for c in fields]))
+
+
+def client_hours_by_week(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Hours booked and approved per client account and week.
+
+    Cards whose end date or hours cannot be read are written to the folder
+    ``quarantine`` (a new one by default) and not counted.
+    """
+    cards = latest_cards(load(spark, data_dir, "timecards")).withColumns(
+        {"day": day_of(F.col("end_date")), "booked": F.col("hours").try_cast("double")})
+    readable = F.col("day").isNotNull() & F.col("booked").isNotNull()
+    cards.where(~readable).drop("day", "booked").write.parquet(quarantine or scratch_path(spark, "unreadable-timecards"))
+    account = F.nullif(F.upper(F.trim("account")), F.lit(""))
+    accounts = load(spark, data_dir, "projects").select("project_id", account.alias("account")).distinct()
+    return (cards.where(readable).join(accounts, "project_id", "left")
+            .groupBy("account", F.trunc("day", "week").alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("cards"), F.sum("booked").alias("hours"),
+                 F.sum(F.when(F.col("status") == "Approved", F.col("booked")).otherwise(0.0)).alias("approved_hours")))
+
+
+CLIENT_HOURS_BY_WEEK_SQL = """
+WITH v AS (SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY
+             try_strptime(replace(substr(created_date, 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S') DESC NULLS LAST,
+             end_date DESC NULLS LAST, hours DESC NULLS LAST, project_id DESC NULLS LAST, status DESC NULLS LAST) AS n
+           FROM timecards),
+c AS (SELECT project_id, status, try_strptime(substr(end_date, 1, 10), '%Y-%m-%d')::DATE AS day,
+             TRY_CAST(hours AS DOUBLE) AS booked FROM v WHERE n = 1),
+p AS (SELECT DISTINCT project_id, nullif(upper(trim(account)), '') AS account FROM projects)
+SELECT account, date_trunc('week', day)::DATE AS week_start, count(*) AS cards, sum(booked) AS hours,
+       sum(CASE WHEN status = 'Approved' THEN booked ELSE 0 END) AS approved_hours
+FROM c LEFT JOIN p USING (project_id) WHERE day IS NOT NULL AND booked IS NOT NULL GROUP BY 1, 2"""
+
+
+def missing_timecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees to remind: for every week with timecards, those without a submitted card who were not on leave."""
+    cards = load(spark, data_dir, "timecards").select(
+        "resource_id", F.trunc(day_of(F.col("end_date")), "week").alias("week_start"),
+        day_of(F.col("created_date")).isNotNull().alias("submitted")).where(F.col("week_start").isNotNull())
+    # One value per calendar week, whatever the number of cards.
+    weeks = cards.agg(F.collect_set("week_start").alias("weeks"))
+    people = load(spark, data_dir, "employees").where(F.col("resource_id").isNotNull())
+    due = join_one_row(people, weeks).withColumn("week_start", F.explode("weeks"))
+    away = ((F.try_to_date("leave_start", "yyyy-MM-dd") <= F.col("week_start"))
+            & (F.try_to_date("leave_end", "yyyy-MM-dd") >= F.date_add("week_start", 4)))
+    done = cards.where("submitted").select("resource_id", "week_start").distinct()
+    return (due.where(~F.coalesce(away, F.lit(False))).join(done, ["resource_id", "week_start"], "left_anti")
+            .select("employee_id", "region", "week_start"))
+
+
+MISSING_TIMECARDS_SQL = """
+WITH c AS (SELECT resource_id, date_trunc('week', try_strptime(substr(end_date, 1, 10), '%Y-%m-%d'))::DATE AS week_start,
+                  try_strptime(substr(created_date, 1, 10), '%Y-%m-%d') AS submitted FROM timecards),
+w AS (SELECT DISTINCT week_start FROM c WHERE week_start IS NOT NULL)
+SELECT employee_id, region, w.week_start FROM employees e, w
+WHERE resource_id IS NOT NULL
+  AND NOT coalesce(try_strptime(leave_start, '%Y-%m-%d') <= w.week_start
+                   AND try_strptime(leave_end, '%Y-%m-%d') >= w.week_start + 4, false)
+  AND NOT EXISTS (SELECT 1 FROM c WHERE c.resource_id = e.resource_id AND c.week_start = w.week_start
+                  AND submitted IS NOT NULL)"""

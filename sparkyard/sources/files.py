@@ -8,6 +8,7 @@ line) or ``"drop"`` (skip bad lines).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -142,6 +143,15 @@ def edge_list_scan(spark: SparkSession, path: str, canonical: bool = False, sep:
     return edges
 
 
+def weighted_edge_scan(spark: SparkSession, path: str, sep: str = "::") -> DataFrame:
+    """``src::dst::weight`` lines; a weight that is missing or unreadable is null."""
+    f = F.split(F.trim(F.col("line")), re.escape(sep))
+    return (text_scan(spark, path)
+            .select(F.get(f, 0).try_cast("long").alias("src"), F.get(f, 1).try_cast("long").alias("dst"),
+                    F.get(f, 2).try_cast("long").alias("weight"))
+            .dropna(subset=["src", "dst"]))
+
+
 def jdbc_scan(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
     """Read a relational table through JDBC."""
     return spark.read.jdbc(url, table, properties=properties or {})

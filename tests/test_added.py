@@ -1,12 +1,18 @@
+import heapq
+
 import pytest
 
-from sparkyard.plans import flights, follows, ratings
+from sparkyard.plans import flights, follows, logs, models, ratings, timecards
 from tests.oracle import assert_same, duck
 
 CASES = [
     (flights.carrier_delay_summary, flights.CARRIER_DELAY_SUMMARY_SQL),
     (follows.follow_reciprocity, follows.FOLLOW_RECIPROCITY_SQL),
     (ratings.weekly_active_raters, ratings.WEEKLY_ACTIVE_RATERS_SQL),
+    (logs.visitor_sessions, logs.VISITOR_SESSIONS_SQL),
+    (logs.click_log_ids, logs.CLICK_LOG_IDS_SQL),
+    (timecards.client_hours_by_week, timecards.CLIENT_HOURS_BY_WEEK_SQL),
+    (timecards.missing_timecards, timecards.MISSING_TIMECARDS_SQL),
 ]
 
 
@@ -15,3 +21,36 @@ CASES = [
 def test_matches_sql(spark, request, folder, fn, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(fn(spark, data_dir), duck(data_dir), sql)
+
+
+def test_weighted_distances_match_dijkstra(spark, sf001):
+    edges, vertices = {}, set()
+    for src, dst, weight in follows.follows(spark, sf001).select("src", "dst", "weight").collect():
+        vertices |= {src, dst}
+        if weight is not None and weight >= 0:
+            edges.setdefault(dst, []).append((src, weight))
+    want = {}
+    for landmark in {10000000007, 10000000001} & vertices:
+        queue = [(0, landmark)]
+        while queue:
+            distance, at = heapq.heappop(queue)
+            if (at, landmark) not in want:
+                want[at, landmark] = distance
+                for before, weight in edges.get(at, []):
+                    heapq.heappush(queue, (distance + weight, before))
+    got = follows.follow_weighted_distances(spark, sf001).collect()
+    assert want and len(got) == len(want) and {(r.id, r.landmark): r.distance for r in got} == want
+
+
+def test_survival_settings_are_compared(spark, sf001):
+    rows = models.submission_survival_cv(spark, sf001).collect()
+    assert len(rows) == 6 and sum(r.is_best for r in rows) == 1
+    assert all(0 < r.mean_rmse and 0 <= r.censored < r.cards for r in rows)
+    assert min(rows, key=lambda r: r.mean_rmse).mean_rmse == [r.mean_rmse for r in rows if r.is_best][0]
+
+
+def test_vector_forest_scores_add_up(spark, sf001):
+    rows = models.vector_class_forest(spark, sf001).collect()
+    first = rows[0]
+    assert sum(r["count"] for r in rows) == first.test_rows and first.train_accuracy >= 0.9
+    assert abs(sum(r["count"] * r.recall for r in rows) / first.test_rows - first.accuracy) < 1e-9

@@ -76,12 +76,14 @@ def test_cell_lookup_distinguishes_missing_rows(spark, sf001):
     assert all(rows[(99, m)] == "null" for (u, m) in rows if u == 99)
 
 
-def test_sparse_pair_path_matches_sql(spark, sf001):
+def test_users_in_many_blocks_match_sql(spark, sf001):
     from sparkyard.operators import cooccurrence as C
-    entries = P.positive_entries(spark, sf001)
-    sparse = C.pair_moments(entries, "user_id", "movie_id", "rating", dense_max_items=8, pair_buffer=5000)
-    dense = C.pair_moments(entries, "user_id", "movie_id", "rating")
-    assert_same(sparse.select("item_i", "item_j", "shared", "dot"), duck(sf001),
-                P.COOCCURRENCE_PAIRS_SQL)
-    joined = sparse.join(dense, ["item_i", "item_j"], "full")
-    assert joined.count() == dense.count() == sparse.count()
+    pairs = C.pair_moments(P.positive_entries(spark, sf001), "user_id", "movie_id", "rating", block_items=8)
+    assert_same(pairs.select("item_i", "item_j", "shared", "dot"), duck(sf001), P.COOCCURRENCE_PAIRS_SQL)
+
+
+def test_heavy_user_is_spread(spark):
+    from sparkyard.operators import cooccurrence as C
+    entries = spark.range(5000).selectExpr("1L AS u", "id AS i", "1.0D AS v")
+    parts = C.item_blocks(entries).groupBy("own", "other").count().collect()
+    assert len(parts) == 25 and max(r["count"] for r in parts) < 1300
