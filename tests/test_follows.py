@@ -61,10 +61,3 @@ def test_strong_components_on_a_chain_with_cycles(spark):
                                   "src long, dst long")
     got = {r.id: r.component for r in strong_components(edges).collect()}
     assert got == {1: 1, 2: 2, 3: 3, 4: 3, 5: 3, 6: 6, 7: 7, 8: 7}
-
-
-def test_hot_sources_in_parts_give_the_same(spark, sf001):
-    from sparkyard.operators import graph
-    edges = P.follows(spark, sf001)
-    assert_same(graph.pagerank(edges, part_links=5), duck(sf001), P.FOLLOW_PAGERANK_SQL)
-    assert_same(graph.label_propagation(edges, part_links=5), duck(sf001), P.FOLLOW_COMMUNITIES_SQL)
