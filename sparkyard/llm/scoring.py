@@ -1,15 +1,18 @@
-"""Language-model scores of documents from a log-frequency Bloom filter.
+"""Language-model scores of documents from the counts of words and pairs of words.
 
-Words and pairs of words are counted over all training documents.  Those that
-make up more than a fixed share of the text, of which there can only be so many,
-enter a Bloom filter: once for every level of a logarithmic scale that their count
-reaches.  The filter is sent to the workers.  To look a count up, a worker asks for
-the first level, the second, and so on until the answer is no.
+Words and pairs are counted over all training documents, and the model keeps every
+pair that was seen at least twice.  The most frequent ones, those that make up more
+than a fixed share of the text, are sent to the workers; of these there can only be
+so many.  The pairs among them are in a Bloom filter: once for every level of a
+logarithmic scale that their count reaches.  To look a count up, a worker asks for the
+first level, the second, and so on until the answer is no.  All others, whose number
+grows with the corpus, stay in a table that the words and pairs of the texts are joined to.
+A bit map of hashes spares most pairs that were not kept the way to the join.
 
 The model gives a word after another the share that the pair has among all pairs
-with that first word.  A pair that is not in the filter gets what its first word
-leaves over, shared by the words' own frequencies.  Words that are not in the filter
-share the weight of all rare words equally with a word never seen.
+with that first word, less a discount.  A pair that was not kept gets what its first
+word leaves over, shared by the words' own frequencies.  A word never seen weighs as
+much as one seen once.
 """
 
 from __future__ import annotations
@@ -28,9 +31,13 @@ from sparkyard.llm.tables import table, text_key
 from sparkyard.llm.words import hash_words, mix, split_words
 from sparkyard.session import checkpoint_root
 
-# The smallest shares of all words that a word and a pair need to enter the filter. They
-# bound its size: at most 1 / share entries of each kind, whatever the corpus.
-WORD_SHARE, PAIR_SHARE = 2.0 ** -20, 2.0 ** -17
+# The smallest shares of all words that a word and a pair need to be sent to the workers. They
+# bound what is sent: at most 1 / share entries of each kind. Rarer ones are found by a join.
+WORD_SHARE, PAIR_SHARE = 2.0 ** -22, 2.0 ** -22
+# Bits of the map of rare pairs. More pairs than bits only make it spare fewer.
+_MAP_BITS = 1 << 28
+# What a pair's count is lowered by, so that every word leaves something over for pairs not seen.
+DISCOUNT = 0.75
 _BASE, _HASHES, _BITS = 1.2, 6, 16
 # The token after the last word of a text; also what comes before the first.
 _END = np.uint64(0x5EED)
@@ -91,9 +98,9 @@ def pair_keys(token: np.ndarray) -> np.ndarray:
 
 
 def _parts(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
-    """Batches with some ten million bytes of text at most, or one text."""
+    """Batches with some three million bytes of text at most, or one text."""
     for batch in batches:
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy()) // 10_000_000
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy()) // 3_000_000
         cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(sizes)]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
@@ -106,18 +113,16 @@ def _summed(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 class Model(NamedTuple):
-    """The filters and, sorted by hash, the words that are frequent enough for the first."""
+    """What workers hold: the frequent words, sorted by hash, the filter of frequent pairs, and the bit map of rare ones."""
 
     total: int
     distinct: int
     word: np.ndarray
     count: np.ndarray
     left_over: np.ndarray
-    words: CountFilter
     pairs: CountFilter
-    pair_least: float
-    scale: float
-    rare: float
+    pair_least: int
+    rare: np.ndarray
 
 
 def _arrays(counts: DataFrame) -> tuple[np.ndarray, ...]:
@@ -125,51 +130,77 @@ def _arrays(counts: DataFrame) -> tuple[np.ndarray, ...]:
     return tuple(rows.column(c).to_numpy() for c in rows.column_names)
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """A checkpoint of the rows; the shuffle files that led to it are freed at once, not with Spark's next clean-up."""
+    conf, name = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name, None)
+    conf.set(name, "true")
+    try:
+        return rows.select("*").checkpoint()
+    finally:
+        conf.unset(name) if before is None else conf.set(name, before)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in _parts(batches, 0):
+        token = tokenize(part.column(0)).token
+        before = np.concatenate([[_END], token[:-1]])
+        _, at, n = np.unique(pair_key(before, token), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(x[at].view(np.int64)) for x in (before, token)] + [pa.array(n)],
+                                         ["before", "after", "n"])
+
+
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        before, after = (batch.column(c).to_numpy().view(np.uint64) for c in ("before", "after"))
+        yield pa.RecordBatch.from_arrays([pa.array(pair_key(before, after).view(np.int64)), batch.column("gain")], ["key", "gain"])
+
+
+def _bit_map(keys: DataFrame) -> np.ndarray:
+    """A map of ``_MAP_BITS`` bits with the one at each ``key``, modulo their number, set."""
+    at = F.col("key").bitwiseAND(F.lit(_MAP_BITS - 1))
+    pieces = (keys.select(F.shiftright(at, 15).alias("piece"), F.bitmap_bit_position(at + 1).alias("bit"))
+              .groupBy("piece").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow())
+    out = np.zeros((_MAP_BITS >> 15, 1 << 12), dtype=np.uint8)
+    for piece, bits in zip(pieces.column("piece").to_numpy(), pieces.column("bits")):
+        out[piece] = np.frombuffer(bits.as_buffer(), dtype=np.uint8)
+    return out.reshape(-1)
+
+
 def train(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of the column ``text``, and the exact counts ``key, n`` of all words."""
+    """The model of the column ``text``: what workers hold, and a table ``key, n, gain`` of all other words and pairs.
+
+    ``n`` is a word's count, and 0 for a pair.  ``gain`` is what each occurrence adds to log10
+    of a text's probability, over that of a word seen once and of a pair not kept.
+    """
     checkpoint_root(texts.sparkSession)
     only = texts.select(F.coalesce("text", F.lit("")).alias("text"))
     counted = only.mapInArrow(lambda b: _summed(tokenize(p.column(0)).token for p in _parts(b, 0)), "key long, n long")
-    counts = counted.groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
+    counts = _stored(counted.groupBy("key").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(2, math.ceil(total * WORD_SHARE))
-    word, count = _arrays(counts.where(F.col("n") >= least))
-    word = word.view(np.uint64)
-    order = np.argsort(word)
-    word, count = word[order], count[order]
-
-    pair_least = max(2, math.ceil(total * PAIR_SHARE))
-    # Both words of a frequent pair are at least as frequent.
-    frequent = texts.sparkSession.sparkContext.broadcast(word[count >= pair_least])
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches, 0):
-            token = tokenize(part.column(0)).token
-            known = _find(frequent.value, token) >= 0
-            both = np.flatnonzero(known & np.concatenate([[True], known[:-1]]))
-            _, at, n = np.unique(pair_keys(token)[both], return_index=True, return_counts=True)
-            before = np.concatenate([[_END], token[:-1]])
-            yield pa.RecordBatch.from_arrays([pa.array(x[both[at]].view(np.int64)) for x in (before, token)] + [pa.array(n)],
-                                             ["before", "key", "n"])
-
-    found = (only.mapInArrow(count_pairs, "before long, key long, n long").groupBy("before", "key")
-             .agg(F.sum("n").alias("n")).where(F.col("n") >= pair_least))
-    before, after, together = _arrays(found)
-    before, after = before.view(np.uint64), after.view(np.uint64)
-    words = CountFilter(word, count, least)
-    pair_filter = CountFilter(pair_key(before, after), together, pair_least)
-
-    # Quantised counts are scaled so that all words together have the weight that they have in the text.
-    about = words.counts(word)
-    rest = total - int(count.sum())
-    scale = (1 - (rest + 1) / (total + 1)) / max(about.sum(), 1)
-    first, second = _find(word, before), _find(word, after)
-    share = pair_filter.counts(pair_key(before, after)) / np.maximum(about[first], 1)
-    taken = np.bincount(first, weights=share, minlength=len(word))
-    owned = np.bincount(first, weights=about[second] * scale, minlength=len(word))
-    left_over = np.maximum(1 - taken, 0.01) / np.maximum(1 - owned, 0.01)
-    return Model(total, distinct, word, count, left_over, words, pair_filter, pair_least, scale,
-                 (rest + 1) / (total + 1) / (distinct - len(word) + 1)), counts
+    least, pair_least = (max(2, math.ceil(total * share)) for share in (WORD_SHARE, PAIR_SHARE))
+
+    pairs = _stored(only.mapInArrow(_count_pairs, "before long, after long, n long").groupBy("before", "after")
+                    .agg(F.sum("n").alias("n")).where(F.col("n") >= 2)
+                    .join(counts.select(F.col("key").alias("after"), F.col("n").alias("after_n")), "after"))
+    followed = pairs.groupBy("before").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"), F.sum("after_n").alias("owned"))
+    left_over = (F.greatest(1 - F.col("taken") / F.col("n"), F.lit(1e-6))
+                 / F.greatest(1 - F.col("owned") / (total + 1), F.lit(1e-6)))
+    words = _stored(counts.join(followed.withColumnRenamed("before", "key"), "key", "left")
+                    .select("key", "n", F.coalesce(left_over, F.lit(1.0)).alias("left_over")))
+
+    word, count, left = _arrays(words.where(F.col("n") >= least))
+    order = np.argsort(word.view(np.uint64))
+    before, after, together = _arrays(pairs.where(F.col("n") >= pair_least).select("before", "after", "n"))
+    frequent = CountFilter(pair_key(before.view(np.uint64), after.view(np.uint64)), together, pair_least)
+    gain = F.log10((F.col("n") - DISCOUNT) / F.col("before_n")) - F.log10(F.col("left_over") * F.col("after_n") / (total + 1))
+    rare_pairs = (pairs.where(F.col("n") < pair_least)
+                  .join(words.select(F.col("key").alias("before"), F.col("n").alias("before_n"), "left_over"), "before")
+                  .select("before", "after", gain.alias("gain")).mapInArrow(_keyed, "key long, gain double"))
+    rare_pairs = _stored(rare_pairs)
+    model = Model(total, distinct, word.view(np.uint64)[order], count[order], left[order], frequent, pair_least, _bit_map(rare_pairs))
+    rare_words = words.where(F.col("n") < least).select("key", "n", F.log10(F.col("n") * F.col("left_over")).alias("gain"))
+    return model, rare_words.unionByName(rare_pairs.withColumn("n", F.lit(0).cast("bigint")))
 
 
 def _find(words: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -180,21 +211,21 @@ def _find(words: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(words[at] == wanted, at, -1)
 
 
-def log_probability(model: Model, tokens: Tokens, texts: int) -> np.ndarray:
-    """log10 of the probability of each text."""
-    word, which = np.unique(tokens.token, return_inverse=True)
-    counts, at = model.words.counts(word), _find(model.word, word)
-    alone = np.where(counts > 0, counts * model.scale, model.rare)[which]
-    frequent = np.where(at >= 0, np.append(model.count, 0)[at], 0)[which] >= model.pair_least
-    end = _find(model.word, np.array([_END]))[0]
-    before = np.concatenate([[end], at[which][:-1]])
-    both = np.flatnonzero(frequent & np.concatenate([[True], frequent[:-1]]) & (before >= 0))
-    pair, same = np.unique(pair_keys(tokens.token)[both], return_inverse=True)
-    together = np.zeros(len(alone))
+def log_probability(model: Model, tokens: Tokens, at: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """log10 of the probability of each text without the gains of rare words and pairs, and the keys of tokens'
+    pairs with the token before; 0 for a pair that the filter holds or that was not kept.  ``at`` has the tokens' places in the model."""
+    before = np.concatenate([_find(model.word, np.array([_END])), at[:-1]])
+    # Place -1 is that of a word that the model does not hold.
+    count, left_over = np.append(model.count, 1), np.append(model.left_over, 1.0)
+    pairs, together = pair_keys(tokens.token), np.zeros(len(at))
+    both = np.flatnonzero((count[at] >= model.pair_least) & (count[before] >= model.pair_least))
+    pair, same = np.unique(pairs[both], return_inverse=True)
     together[both] = model.pairs.counts(pair)[same]
-    of_before = np.append(model.words.counts(model.word), 1.0)[before]
-    chance = np.where(together > 0, np.minimum(together / of_before, 1), np.append(model.left_over, 1.0)[before] * alone)
-    return np.bincount(tokens.text, weights=np.log10(chance), minlength=texts)
+    held = together > 0
+    bit = pairs & np.uint64(_MAP_BITS - 1)
+    kept = (model.rare[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    chance = np.where(held, np.minimum((together - DISCOUNT) / count[before], 1), left_over[before] * count[at] / (model.total + 1))
+    return np.bincount(tokens.text, weights=np.log10(chance), minlength=texts), np.where(held | ~kept, np.uint64(0), pairs)
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -208,7 +239,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", text_key().alias("text_key"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    model, counts = train(rows.where(~F.col("held_out")))
+    model, rare = train(rows.where(~F.col("held_out")))
     shared = spark.sparkContext.broadcast(model)
     weight = math.log10(model.total + model.distinct + 1)
 
@@ -218,29 +249,34 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             size, tokens = len(part), tokenize(part.column(3))
             at = _find(fitted.word, tokens.token)
             known = at >= 0
-            base = np.bincount(tokens.text[known], weights=np.log10(fitted.count[at[known]] + 1.0) - weight, minlength=size)
-            # Rare words are counted by a join: a row for each in a text. A text's own sums
-            # have a row too, whose key is no word's and differs from text to text.
-            word, which = np.unique(tokens.token[~known], return_inverse=True)
-            rare, n = np.unique(tokens.text[~known] << 32 | which, return_counts=True)
-            text, word = np.concatenate([np.arange(size), rare >> 32]), word[rare & 0xFFFFFFFF]
-            own = mix(part.column(1).fill_null(0).to_numpy().view(np.uint64) + np.uint64(1))
-            pad = lambda x: np.concatenate([x, np.zeros(len(n), dtype=x.dtype)])
-            about = part.select(["doc_id", "text_key", "held_out"]).take(pa.array(text))
+            length = np.bincount(tokens.text, minlength=size)
+            base = np.bincount(tokens.text[known], weights=np.log10(fitted.count[at[known]] + 1.0), minlength=size) - weight * length
+            chance, pairs = log_probability(fitted, tokens, at, size)
+            own = pa.StructArray.from_arrays(
+                [part.column(2), pa.array(length), pa.array(np.bincount(tokens.text[known], minlength=size)), pa.array(base), pa.array(chance, pa.float64())],
+                ["held_out", "tokens", "known", "base", "score"])
+            # Rare words and pairs are looked up by a join: a row for each in a text. A text's own
+            # sums have a row too, whose key is no word's and differs from text to text.
+            key, which = np.unique(np.concatenate([tokens.token[~known], pairs[pairs > 0]]), return_inverse=True)
+            sought, n = np.unique(np.concatenate([tokens.text[~known], tokens.text[pairs > 0]]) << 32 | which, return_counts=True)
+            text = np.concatenate([np.arange(size), sought >> 32])
+            alone = mix(part.column(1).fill_null(0).to_numpy().view(np.uint64) + np.uint64(1))
             yield pa.RecordBatch.from_arrays(
-                [*about.columns, pa.array(np.concatenate([own, word]).view(np.int64)),
-                 pa.array(np.concatenate([np.zeros(size, dtype=np.int64), n])), pa.array(pad(np.ones(size, dtype=np.int64))),
-                 pa.array(pad(np.bincount(tokens.text, minlength=size))), pa.array(pad(np.bincount(tokens.text[known], minlength=size))),
-                 pa.array(pad(base)), pa.array(pad(log_probability(fitted, tokens, size)))],
-                ["doc_id", "text_key", "held_out", "key", "times", "rows", "tokens", "known", "base", "score"])
-
-    parts = rows.mapInArrow(score, "doc_id long, text_key long, held_out boolean, key long, times long, rows long, "
-                                   "tokens long, known long, base double, score double")
-    seen = F.coalesce("n", F.lit(0))
-    sums = (parts.join(counts, "key", "left").groupBy("doc_id", "text_key", "held_out").agg(
-        F.sum("rows").alias("rows"), F.sum("tokens").alias("tokens"),
-        F.sum(F.col("known") + F.when(seen > 0, F.col("times")).otherwise(0)).alias("known"),
-        F.sum(F.col("base") + F.col("times") * (F.log10(seen + 1) - weight)).alias("base"), F.sum("score").alias("score")))
+                [*part.select(["doc_id", "text_key"]).take(pa.array(text)).columns,
+                 pa.array(np.concatenate([alone, key[sought & 0xFFFFFFFF]]).view(np.int64)),
+                 pa.array(np.concatenate([np.zeros(size, dtype=np.int64), n])), pa.concat_arrays([own, pa.nulls(len(n), own.type)])],
+                ["doc_id", "text_key", "key", "times", "own"])
+
+    parts = rows.mapInArrow(score, "doc_id long, text_key long, key long, times long, "
+                                   "own struct<held_out: boolean, tokens: long, known: long, base: double, score: double>")
+    times, seen = F.col("times"), F.coalesce("n", F.lit(0))
+    own = lambda field: F.coalesce(F.col("own")[field], F.lit(0))
+    sums = (parts.join(rare, "key", "left").where(F.col("own").isNotNull() | F.col("gain").isNotNull())
+            .groupBy("doc_id", "text_key").agg(
+        F.max(F.col("own")["held_out"]).alias("held_out"), F.count("own").alias("rows"), F.sum(own("tokens")).alias("tokens"),
+        F.sum(own("known") + F.when(seen > 0, times).otherwise(0)).alias("known"),
+        F.sum(own("base") + times * F.log10(seen + 1)).alias("base"),
+        F.sum(own("score") + times * F.coalesce("gain", F.lit(0.0))).alias("score")))
     # Rows equal in id and text were summed together.
     return (sums.withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
             .select("doc_id", "held_out", F.expr("tokens div rows").alias("n_tokens"), F.expr("known div rows").alias("n_known"),

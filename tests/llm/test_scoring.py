@@ -5,7 +5,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from sparkyard.llm import scoring
 from sparkyard.llm.scoring import CountFilter, document_scores
 
 
@@ -35,3 +37,42 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark, sf00
     assert np.allclose([g[5] for g in got], [w[5] for w in want])
     out = [r for r in rows if r["held_out"]]
     assert sum(r["score"] for r in out) > sum(r["base_score"] for r in out)
+
+
+@pytest.mark.parametrize("share", [None, 1.0])
+def test_scores_follow_the_counts_of_all_words_and_pairs(spark, monkeypatch, share):
+    """A share of 1 leaves all words and pairs to the join; the usual ones leave it nothing in so small a corpus."""
+    if share:
+        monkeypatch.setattr(scoring, "WORD_SHARE", share)
+        monkeypatch.setattr(scoring, "PAIR_SHARE", share)
+    rng = np.random.default_rng(1)
+    texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.5, 40) % 300) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = dict(scoring.score_documents(docs, F.col("doc_id") >= 150).select("doc_id", "score").collect())
+    split = [[*t.split(), "\n"] for t in texts]
+    words = Counter(w for t in split[:150] for w in t)
+    pairs = Counter(p for t in split[:150] for p in zip(["\n", *t], t))
+    pairs, total = {p: n for p, n in pairs.items() if n >= 2}, sum(words.values())
+    taken, owned = Counter(), Counter()
+    for (a, b), n in pairs.items():
+        taken[a] += (n - scoring.DISCOUNT) / words[a]
+        owned[a] += words[b] / (total + 1)
+
+    def chance(a, b):
+        if (a, b) in pairs:
+            return (pairs[a, b] - scoring.DISCOUNT) / words[a]
+        return (1 - taken[a]) / (1 - owned[a]) * max(words[b], 1) / (total + 1)
+
+    want = [sum(math.log10(chance(a, b)) for a, b in zip(["\n", *t], t)) for t in split]
+    # The filter rounds counts to levels.
+    assert np.allclose([got[i] for i in range(200)], want, rtol=1e-9 if share else 0.05)
+
+
+def test_pairs_and_words_seen_a_few_times_count_in_a_large_corpus(spark):
+    docs = [(0, "the " * 4_000_000), (1, "red fox " * 3), (2, "owl owl")]
+    docs += [(i, "the") for i in range(20, 40)]
+    docs += [(10, "red fox"), (11, "fox red red"), (12, "owl"), (13, "elk")]
+    got = dict(scoring.score_documents(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id").between(10, 13))
+               .select("doc_id", "score").collect())
+    assert got[10] > got[11] + 3
+    assert got[12] > got[13]
