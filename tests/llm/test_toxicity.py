@@ -45,3 +45,11 @@ def test_without_labels_nothing_is_toxic(spark):
     none = spark.createDataFrame([], "text string, toxic int")
     assert T.learn(none) is None
     assert T.score_texts(spark.createDataFrame([("a",)], "text string"), None).first()["toxicity"] == 0
+
+
+def test_landmarks_are_found_behind_many_spellings_of_one_word(spark):
+    # Made-up words stand in for insults: 25 spellings of one are more telling than the other.
+    spellings = " ".join("grumboflarnikgrumbo" + c for c in "abcdefghijklmnopqrstuvwxy")
+    texts = [(spellings, 1)] * 3 + [("zwick", 1)] + [("on we go", 0)] * 4
+    model = T.learn(spark.createDataFrame(texts, "text string, toxic int"), landmarks=2)
+    assert "zwick" in model.words and len(model.words) == 2
