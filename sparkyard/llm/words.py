@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -45,12 +47,23 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], dtype=np.uint8)[edges[0]:edges[-1]], edges - edges[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Runs of bytes other than ASCII white space; ``lower`` turns A-Z to a-z first."""
+def slices(batches: Iterable[pa.RecordBatch], column: int, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts have at most ``size`` bytes together; a longer text is alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        start, before = 0, 0
+        while start < len(batch):
+            end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(start, end - start)
+            start, before = end, int(ends[end - 1])
+
+
+def split_words(texts: pa.Array, lower: bool = False, outside: np.ndarray = SPACE) -> Words:
+    """Runs of bytes that aren't ``outside`` (by default ASCII white space); ``lower`` turns A-Z to a-z first."""
     data, edges = text_bytes(texts)
     if lower:
         data = _LOWER[data]
-    inside = ~_SPACE[data]
+    inside = ~outside[data]
     begins = np.zeros(len(data) + 1, dtype=bool)
     begins[edges] = True
     after_gap = np.concatenate([[True], ~inside[:-1]])[:len(data)]
