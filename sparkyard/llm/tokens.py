@@ -27,11 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkyard.llm.tables import table
-from sparkyard.llm.words import text_bytes
+from sparkyard.llm.words import slices, text_bytes
 
 # The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Bytes of text that are encoded at a time.
+_BLOCK = 4_000_000
+
+
 def default_vocabulary() -> str:
     return "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -147,8 +151,8 @@ class Lists(NamedTuple):
         return self.values[np.arange(edges[-1]) + np.repeat(self.begins[chosen] - edges[:-1], lengths)], edges
 
 
-def _pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before single spaces, where the pattern always begins a word; and each text's first piece.
+def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Cut texts before single spaces, where the pattern always begins a word; where pieces begin; and each text's first piece.
 
     A space is single if neither neighbour can be white space.  Bytes that may
     begin or end a character of white space outside ASCII count as such.
@@ -162,7 +166,7 @@ def _pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     cut[edges] = True
     offsets = np.flatnonzero(cut)
     pieces = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-    return pieces.dictionary_encode(), np.searchsorted(offsets, edges)
+    return pieces, offsets, np.searchsorted(offsets, edges)
 
 
 class Encoder:
@@ -173,7 +177,21 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Callable[[int, int], tuple[np.ndarray, np.ndarray]]:
         """A function that gives the ids of texts ``start`` to ``end - 1`` in a row, and where each text's begin."""
-        pieces, first = _pieces(texts)
+        pieces, offsets, first = _pieces(texts)
+        # Blocks of pieces bound the memory also where one text is very long.
+        cuts = np.unique(np.searchsorted(offsets, np.arange(0, offsets[-1], _BLOCK)))
+        blocks = [self._encode(pieces.slice(a, b - a)) for a, b in zip(cuts, [*cuts[1:], len(pieces)])]
+        ids = np.concatenate([np.zeros(0, dtype=np.int32), *[values for values, _ in blocks]])
+        edges = np.cumsum(np.concatenate([[0], *[lengths for _, lengths in blocks]])).astype(np.int64)
+
+        def ids_of(start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+            return ids[edges[first[start]]:edges[first[end]]], edges[first[start:end + 1]] - edges[first[start]]
+
+        return ids_of
+
+    def _encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and how many each has."""
+        pieces = pieces.dictionary_encode()
         number: defaultdict[str, int] = defaultdict()
         number.default_factory = number.__len__
         # Most pieces are a word of letters, which needs no matching.
@@ -183,37 +201,49 @@ class Encoder:
         ids, _ = of_word.joined(words)
         in_piece = np.repeat(np.arange(len(split)), np.fromiter(map(len, split), dtype=np.int64, count=len(split)))
         lengths = np.bincount(in_piece, weights=of_word.lengths[words], minlength=len(split)).astype(np.int64)
-        of_piece, used = Lists.of(ids.astype(np.int32), lengths), pieces.indices.to_numpy()
+        used = pieces.indices.to_numpy()
+        return Lists.of(ids.astype(np.int32), lengths).joined(used)[0], lengths[used]
 
-        def ids_of(start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-            values, edges = of_piece.joined(used[first[start]:first[end]])
-            return values, edges[first[start:end + 1] - first[start]]
 
-        return ids_of
+class Decoder:
+    """Turns token ids back to bytes."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = sorted(ranks, key=ranks.__getitem__)
+        self.ids, self.tokens = np.array([ranks[t] for t in tokens]), pa.array(tokens, pa.large_binary())
+
+    def decode(self, ids: np.ndarray, edges: np.ndarray) -> pa.Array:
+        """The bytes of every list of ids; list i is ``ids[edges[i]:edges[i + 1]]``."""
+        at = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
+        if (self.ids[at] != ids).any():
+            raise KeyError(int(ids[self.ids[at] != ids][0]))
+        spelled = self.tokens.take(pa.array(at))
+        ends = np.frombuffer(spelled.buffers()[1], dtype=np.int64)[:len(at) + 1] if len(at) else np.zeros(1, dtype=np.int64)
+        return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1,
+                                     [None, pa.py_buffer(ends[edges]), spelled.buffers()[2]]).cast(pa.binary())
 
 
 def encode_texts(df: DataFrame, ranks: Broadcast, text: str = "text", out: str = "token_ids",
-                 pattern: str = PATTERN) -> DataFrame:
+                 pattern: str = PATTERN, decoded: str | None = None) -> DataFrame:
     """Replace the column ``text`` by the token ids (``array<int>``) of the whole text; null is empty.
 
     ``ranks`` is the broadcast vocabulary of :func:`read_ranks`.  Special tokens
-    have no meaning: their spelling is encoded like any text.
+    have no meaning: their spelling is encoded like any text.  ``decoded`` names a
+    further column for the bytes that the ids stand for.
     """
-    kept = [c for c in df.columns if c not in (text, out)]
+    kept, new = [c for c in df.columns if c not in (text, out, decoded)], [out, *[decoded] * (decoded is not None)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks.value, pattern)
-        for batch in batches:
-            ids_of = encoder.encode(batch.column(len(kept)))
-            # Parts of a few million characters keep the arrays small.
-            parts = np.cumsum(pc.fill_null(pc.binary_length(batch.column(len(kept))), 0).to_numpy()) // 4_000_000
-            cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
-            for start, end in zip(cuts, cuts[1:]):
-                ids, edges = ids_of(start, end)
-                column = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*batch.slice(start, end - start).columns[:-1], column], [*kept, out])
-
-    kinds = ", ".join([f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept] + [f"`{out}` array<int>"])
+        encoder, decoder = Encoder(ranks.value, pattern), Decoder(ranks.value)
+        for batch in slices(batches, len(kept), _BLOCK):
+            ids, edges = encoder.encode(batch.column(len(kept)))(0, len(batch))
+            columns = [pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(ids))]
+            if decoded is not None:
+                columns.append(decoder.decode(ids, edges))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*kept, *new])
+
+    kinds = ", ".join([f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept]
+                      + [f"`{c}` {kind}" for c, kind in zip(new, ("array<int>", "binary"))])
     return df.select(*kept, text).mapInArrow(encode, kinds)
 
 
@@ -222,12 +252,12 @@ def decode_ids(df: DataFrame, ranks: Broadcast, ids: str = "token_ids", out: str
     kept = [c for c in df.columns if c != out]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in ranks.value.items()}
+        decoder = Decoder(ranks.value)
         for batch in batches:
             lists = batch.column(kept.index(ids))
-            data = [None if not row.is_valid else b"".join(map(tokens.__getitem__, row.values.to_numpy().tolist()))
-                    for row in lists]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*kept, out])
+            edges = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
+            data = decoder.decode(lists.flatten().to_numpy(), edges)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pc.if_else(lists.is_valid(), data, None)], [*kept, out])
 
     kinds = ", ".join([f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept] + [f"`{out}` binary"])
     return df.select(*kept).mapInArrow(decode, kinds)
@@ -242,7 +272,7 @@ def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None =
     vocabulary = vocabulary or default_vocabulary()
     ranks = spark.sparkContext.broadcast(read_ranks(spark, vocabulary))
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_ids(encode_texts(docs, ranks), ranks).select(
+    return encode_texts(docs, ranks, decoded="decoded").select(
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -54,6 +54,19 @@ def test_long_words_null_and_empty_texts_round_trip(spark):
     assert T.encode_texts(df.limit(0), ranks).count() == 0
 
 
+def test_blocks_and_decoding_in_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(T, "_BLOCK", 1000)
+    texts = ["été " * 2000 + "x" * 3000 + " end", None, "", "a  b", "ü"]
+    got = encode(texts)
+    assert got == [REFERENCE.encode_ordinary(t or "") for t in texts]
+    df = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, bytes string")
+    rows = T.encode_texts(df, spark.sparkContext.broadcast(RANKS), decoded="bytes").orderBy("doc_id").collect()
+    assert [list(r["token_ids"]) for r in rows] == got
+    assert [bytes(r["bytes"]).decode() for r in rows] == [t or "" for t in texts]
+    missing = spark.createDataFrame([(None,), ([],), ([got[4][0]],)], "token_ids array<int>")
+    assert [r["decoded"] for r in T.decode_ids(missing, spark.sparkContext.broadcast(RANKS)).collect()][:2] == [None, b""]
+
+
 def test_stored_documents_match(spark, sf0001):
     got = T.document_tokens(spark, sf0001, VOCABULARY).collect()
     texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", F.col("text")).collect()}
