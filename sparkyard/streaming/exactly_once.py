@@ -5,35 +5,40 @@ its own; exactly-once totals come from a commit ledger kept in a state
 folder on shared storage:
 
 * ``commits/batch=<n>/counts``  - the n-th commit's per-minute additions,
-* ``commits/batch=<n>/offsets`` - the next offset per (topic, partition)
-  after it (the stored-offset table).
+* ``commits/batch=<n>/ranges`` - the offsets consumed up to it, as disjoint
+  ranges per (topic, partition); the end of a partition's first range is its
+  next offset, where a restarted consumer goes on.
 
 A batch writes both outputs into a private staging folder, then checks that
-the latest committed batch is still the one it read its starting offsets
-from (compare-and-set), and publishes both outputs together with a single
+the latest committed batch is still the one it read its ranges from
+(compare-and-set), and publishes both outputs together with a single
 folder rename.  A failed check deletes the staging folder, so neither the
-counts nor the offsets of that batch become visible.  Commits are numbered
+counts nor the ranges of that batch become visible.  Commits are numbered
 by the ledger, not by the stream, whose numbers start anew with a new
-checkpoint.  Records below their partition's stored next offset were counted
-before and are dropped, so a replayed batch adds nothing; a record delivered
-twice inside a batch counts once.  The totals are the sum of the
-committed additions per minute; every few batches the current totals are
-published as a snapshot so that reading them does not grow with the number
-of batches.
+checkpoint.  Records inside a consumed range were counted before and are
+dropped, so a replayed batch adds nothing, and records may arrive in any
+order of their offsets; a record delivered twice inside a batch counts once.
+The totals are the sum of the committed additions per minute; every few
+batches the current totals are published as a snapshot so that reading them
+does not grow with the number of batches.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkyard.operators import logs as ops
 
-OFFSETS_SCHEMA = "topic string, partition int, next_offset bigint"
+RANGES_SCHEMA = "topic string, partition int, from_offset bigint, until_offset bigint"
 COUNTS_SCHEMA = "log_time timestamp, log_count bigint"
 
+# Offsets are compared with the consumed ranges in stretches of this many, so
+# that a busy partition is the work of many tasks.
+STRETCH = 100_000
+
 
 class CommitConflict(RuntimeError):
     """Another writer committed first; this batch was rolled back."""
@@ -67,15 +72,16 @@ class Ledger:
         ids = self.committed_ids()
         return ids[-1] if ids else None
 
-    def offsets(self, batch_id: int | None) -> DataFrame:
+    def ranges(self, batch_id: int | None) -> DataFrame:
+        """The offsets consumed up to a commit."""
         if batch_id is None:
-            return self.spark.createDataFrame([], OFFSETS_SCHEMA)
-        return self.spark.read.schema(OFFSETS_SCHEMA).parquet(f"{self._batch_dir(batch_id)}/offsets")
+            return self.spark.createDataFrame([], RANGES_SCHEMA)
+        return self.spark.read.schema(RANGES_SCHEMA).parquet(f"{self._batch_dir(batch_id)}/ranges")
 
-    def stage(self, counts: DataFrame, offsets: DataFrame) -> str:
+    def stage(self, counts: DataFrame, ranges: DataFrame) -> str:
         staging = f"{self.state_dir}/staging/{uuid.uuid4().hex}"
-        counts.write.mode("overwrite").parquet(f"{staging}/counts")
-        offsets.write.mode("overwrite").parquet(f"{staging}/offsets")
+        counts.write.parquet(f"{staging}/counts")
+        ranges.write.parquet(f"{staging}/ranges")
         return staging
 
     def commit(self, staging: str, expected_latest: int | None) -> int:
@@ -118,70 +124,105 @@ class Ledger:
         if latest is None or latest in self.snapshot_ids():
             return
         staging = f"{self.state_dir}/staging/{uuid.uuid4().hex}"
-        self.totals().write.mode("overwrite").parquet(staging)
+        self.totals().write.parquet(staging)
         self.fs.mkdirs(self._path(f"{self.state_dir}/snapshots"))
         if not self.fs.rename(self._path(staging), self._path(f"{self.state_dir}/snapshots/upto={latest}")):
             self.fs.delete(self._path(staging), True)
 
 
-def new_records(records: DataFrame, stored: DataFrame, topic: str) -> DataFrame:
-    """The topic's records at or after their partition's stored offset, each (partition, offset) once."""
-    starts = F.broadcast(stored.where(F.col("topic") == topic).select("partition", "next_offset"))
-    return (records.where(F.col("topic") == topic)
-            .join(starts, "partition", "left")
-            .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
-            .select("topic", "partition", "offset", "value")
-            .dropDuplicates(["partition", "offset"]))
-
-
-def batch_additions(fresh: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-minute ERROR additions of a batch's new records and the offsets after it.
-
-    Partitions absent from the batch keep their stored offset.
+def new_records(records: DataFrame, consumed: DataFrame, topic: str) -> DataFrame:
+    """The topic's records outside the ``consumed`` ranges, each (partition, offset) once."""
+    records = (records.where(F.col("topic") == topic).select("topic", "partition", "offset", "value")
+               .withColumn("stretch", F.floor(F.col("offset") / STRETCH)))
+    # What is consumed of the few stretches that the batch touches.
+    touched = records.select("partition", "stretch").distinct()
+    overlaps = ((F.col("from_offset") < (F.col("stretch") + 1) * STRETCH)
+                & (F.col("until_offset") > F.col("stretch") * STRETCH))
+    known = (touched.join(consumed.where(F.col("topic") == topic).drop("topic"), "partition").where(overlaps)
+             .select(F.col("partition").alias("_partition"), F.col("stretch").alias("_stretch"), "from_offset", "until_offset"))
+    inside = ((F.col("partition") == F.col("_partition")) & (F.col("stretch") == F.col("_stretch"))
+              & (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset")))
+    return records.join(known, inside, "left_anti").drop("stretch").dropDuplicates(["partition", "offset"])
+
+
+def _joined_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges that touch or overlap as one."""
+    in_order = Window.partitionBy("topic", "partition").orderBy("from_offset", "until_offset")
+    before = F.max("until_offset").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    number = F.sum(F.when(F.col("from_offset") <= F.col("_before"), 0).otherwise(1)).over(in_order)
+    return (ranges.withColumn("_before", before).withColumn("_number", number)
+            .groupBy("topic", "partition", "_number")
+            .agg(F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"))
+            .drop("_number"))
+
+
+def consumed_ranges(fresh: DataFrame, consumed: DataFrame, in_order: bool = False) -> DataFrame:
+    """The ``consumed`` ranges together with the offsets of ``fresh`` records.
+
+    With ``in_order`` a partition's records are known to arrive by offset, as a
+    broker sends them.  Offsets between those seen then don't exist (a broker uses
+    some for its own marks), and each partition has one range.
     """
+    if in_order:
+        seen = fresh.groupBy("topic", "partition").agg(F.min("offset").alias("from_offset"),
+                                                       (F.max("offset") + 1).alias("until_offset"))
+        return (seen.unionByName(consumed).groupBy("topic", "partition")
+                .agg(F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset")))
+    # Neighbouring offsets have the same distance to their rank within a stretch.
+    stretch = F.floor(F.col("offset") / STRETCH)
+    rank = F.row_number().over(Window.partitionBy("topic", "partition", "_stretch").orderBy("offset"))
+    runs = (fresh.select("topic", "partition", "offset", stretch.alias("_stretch")).withColumn("_run", F.col("offset") - rank)
+            .groupBy("topic", "partition", "_stretch", "_run")
+            .agg(F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"))
+            .drop("_stretch", "_run"))
+    return _joined_ranges(runs.unionByName(consumed))
+
+
+def error_additions(fresh: DataFrame) -> DataFrame:
+    """ERROR records per minute of their own time among a batch's new records."""
     errors = ops.parse_app_log(fresh).where(F.col("level") == "ERROR")
-    counts = (errors.groupBy(F.date_trunc("minute", "event_time").alias("log_time"))
-              .agg(F.count(F.lit(1)).alias("log_count")))
-    advanced = fresh.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-    offsets = (stored.join(advanced.withColumnRenamed("next_offset", "_new"), ["topic", "partition"], "full")
-               .select("topic", "partition",
-                       F.greatest(F.coalesce("next_offset", "_new"), F.coalesce("_new", "next_offset"))
-                       .alias("next_offset")))
-    return counts, offsets
+    return (errors.groupBy(F.date_trunc("minute", "event_time").alias("log_time"))
+            .agg(F.count(F.lit(1)).alias("log_count")))
 
 
-def process_batch(ledger: Ledger, records: DataFrame, topic: str, compact_every: int = 50) -> None:
+def process_batch(ledger: Ledger, records: DataFrame, topic: str, compact_every: int = 50,
+                  in_order: bool = False) -> None:
     """Add one micro-batch to the stored totals exactly once."""
     expected = ledger.latest()
-    stored = ledger.offsets(expected).persist()
-    fresh = new_records(records, stored, topic).persist()
+    consumed = ledger.ranges(expected).persist()
+    fresh = new_records(records, consumed, topic).persist()
     try:
-        number = ledger.commit(ledger.stage(*batch_additions(fresh, stored)), expected)
+        number = ledger.commit(ledger.stage(error_additions(fresh), consumed_ranges(fresh, consumed, in_order)), expected)
     finally:
         fresh.unpersist()
-        stored.unpersist()
+        consumed.unpersist()
     if compact_every and (number + 1) % compact_every == 0:
         ledger.compact()
 
 
 def stored_offsets(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The next offset per (topic, partition) after the last committed batch."""
+    """The next offset per (topic, partition) after the last committed batch.
+
+    It is the lowest one from which on something may not have been consumed.
+    """
     ledger = Ledger(spark, state_dir)
-    return ledger.offsets(ledger.latest())
+    return (ledger.ranges(ledger.latest()).groupBy("topic", "partition")
+            .agg(F.min("until_offset").alias("next_offset")))
 
 
 def error_counts_job(spark: SparkSession, records: DataFrame, state_dir: str, checkpoint: str,
-                     topic: str = "applog", compact_every: int = 50) -> DataFrame:
+                     topic: str = "applog", compact_every: int = 50, in_order: bool = False) -> DataFrame:
     """Run the error-count stream over all available records; return the stored totals.
 
     ``records`` is a streaming frame of topic records, for example
     :func:`sparkyard.sources.topics.kafka_stream` assigned from
-    :func:`stored_offsets`, or topic records arriving as files.
+    :func:`stored_offsets` (then with ``in_order``), or topic records arriving as
+    files, which may come in any order.
     """
     ledger = Ledger(spark, state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(ledger, batch, topic, compact_every)
+        process_batch(ledger, batch, topic, compact_every, in_order)
 
     query = (records.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -65,7 +65,7 @@ def test_exactly_once_over_batches_replays_and_restarts(spark, sf001, tmp_path):
 
     # a batch whose compare-and-set fails is rolled back
     staging = ledger.stage(spark.createDataFrame([], X.COUNTS_SCHEMA),
-                           spark.createDataFrame([], X.OFFSETS_SCHEMA))
+                           spark.createDataFrame([], X.RANGES_SCHEMA))
     with pytest.raises(X.CommitConflict):
         ledger.commit(staging, expected_latest=0)
     assert_same(ledger.totals(), duck(sf001), sql)
@@ -89,6 +89,43 @@ def test_a_new_checkpoint_loses_and_repeats_nothing(spark, sf001, tmp_path):
     assert_same(totals, duck(sf001), sql)
 
 
+def test_offsets_in_any_order_with_a_restart(spark, sf001, tmp_path):
+    feed, later, state = tmp_path / "feed", tmp_path / "later", str(tmp_path / "state")
+    later.mkdir()
+    feed.mkdir()
+    _split_topic(spark, sf001, str(later), parts=4)
+    stream = (spark.readStream.schema(APP_LOG_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(str(feed)))
+    sql = L.ERRORS_PER_MINUTE_SQL.replace("AS minute", "AS log_time").replace("AS errors", "AS log_count")
+    # The last offsets arrive first, and the stream starts anew for every file.
+    for i, name in enumerate(("chunk3.dir", "chunk1.dir", "chunk2.dir", "chunk0.dir")):
+        os.rename(later / name, feed / name)
+        totals = X.error_counts_job(spark, stream, state, str(tmp_path / f"checkpoint{i // 2}"))
+    assert_same(totals, duck(sf001), sql)
+    ends = {(r.topic, r.partition): r.next_offset for r in X.stored_offsets(spark, state).collect()}
+    records = spark.read.parquet(f"{sf001}/app_log.parquet").where("topic = 'applog'")
+    assert ends == {("applog", r.partition): r.end for r in records.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()}
+
+
+def test_consumed_ranges(spark, monkeypatch):
+    monkeypatch.setattr(X, "STRETCH", 4)
+    none = spark.createDataFrame([], X.RANGES_SCHEMA)
+
+    def records(*offsets):
+        return spark.createDataFrame([("t", 0, o, "x") for o in offsets], "topic string, partition int, offset long, value string")
+
+    def ranges(df):
+        return sorted((r.from_offset, r.until_offset) for r in df.collect())
+
+    seen = X.consumed_ranges(records(2, 3, 4, 5, 9, 11, 12), none)
+    assert ranges(seen) == [(2, 6), (9, 10), (11, 13)]
+    fresh = X.new_records(records(*range(14), 13), seen, "t")
+    assert sorted(r.offset for r in fresh.collect()) == [0, 1, 6, 7, 8, 10, 13]
+    assert ranges(X.consumed_ranges(fresh, seen)) == [(0, 14)]
+    # A broker delivers in order, so what it leaves out does not exist.
+    assert ranges(X.consumed_ranges(records(20, 23), seen, in_order=True)) == [(2, 24)]
+
+
 def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
     for name in ("web_log", "app_log"):
         spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
