@@ -20,9 +20,6 @@ from sparkyard.session import checkpoint_root
 # Rounds between reliable checkpoints.  Each round's plan refers to the previous
 # state more than once, so the logical plan grows geometrically between cuts.
 CHECKPOINT_EVERY = 2
-# A PageRank round refers to the previous ranks once (twice when measuring the
-# change), so its plan grows slowly and it can checkpoint less often.
-PAGERANK_CHECKPOINT_EVERY = 5
 
 
 def advance_state(new: DataFrame, old: DataFrame | None, round_no: int,
@@ -68,6 +65,32 @@ def undirected_simple(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
+def busy_vertices(edges: DataFrame, end: str) -> DataFrame:
+    """Column ``id``: the vertices that are the ``end`` of so many edges that these would fill a quarter of a task.
+
+    There are at most four for every shuffle partition.
+    """
+    most = 4 * int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    degrees = edges.groupBy(F.col(end).alias("id")).agg(F.count(F.lit(1)).alias("_n"))
+    return degrees.where(F.col("_n") > edges.count() / most).select("id")
+
+
+def with_value(edges: DataFrame, end: str, values: DataFrame, busy: DataFrame | None) -> DataFrame:
+    """Join ``values (id, ...)`` to the ``end`` of the edges that have one.
+
+    Edges of most vertices meet the vertex's value in the task of their key.  The
+    edges of ``busy`` vertices stay where they are, in many tasks, and the values of
+    these vertices, a bounded number, are sent to all.  ``edges`` has a boolean
+    column ``busy`` if ``busy`` is given.
+    """
+    named = values.withColumnRenamed("id", end)
+    if busy is None:
+        return edges.join(named, end)
+    sent = named.join(F.broadcast(busy.withColumnRenamed("id", end)), end)
+    return (edges.where(~F.col("busy")).join(named, end)
+            .unionByName(edges.where("busy").join(F.broadcast(sent), end)))
+
+
 # ------------------------------------------------------------------ PageRank
 
 def weighted_links(edges: DataFrame, distinct: bool = False) -> DataFrame:
@@ -91,38 +114,48 @@ def pagerank(edges: DataFrame, rounds: int | None = 10, reset: float = 0.15,
     vertex (ranks then sum to 1).  ``snapshots`` maps round numbers to None
     and is filled with the (equally rescaled) ranks after those rounds.
     """
-    spark = edges.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = weighted_links(edges, distinct_edges).repartition(n, "src").persist()
-    verts = vertices_of(edges).repartition(n, "id").persist()
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = weighted_links(edges, distinct_edges).persist()
+    busy = busy_vertices(links, "src").persist()
+    if busy.count():
+        # The links of a busy source are spread by their other end.
+        links, source_links = (links.join(F.broadcast(busy.select(F.col("id").alias("src"), F.lit(True).alias("busy"))), "src", "left")
+                               .withColumn("busy", F.coalesce("busy", F.lit(False)))
+                               .repartition(n, F.when(F.col("busy"), F.col("dst")).otherwise(F.col("src"))).persist()), links
+    else:
+        busy.unpersist()
+        busy, source_links = None, links
+        links = links.repartition(n, "src").persist()
     if source is None:
-        ranks = verts.withColumn("rank", F.lit(1.0))
-        base = F.lit(reset)
+        start, base = F.lit(1.0), F.lit(reset)
     else:
-        ranks = verts.withColumn("rank", F.when(F.col("id") == source, 1.0).otherwise(0.0))
-        base = F.when(F.col("id") == source, F.lit(reset)).otherwise(F.lit(0.0))
-    state = ranks = advance_state(ranks, None, 1)
+        start = F.when(F.col("id") == source, 1.0).otherwise(0.0)
+        base = reset * start
+    ranks = advance_state(vertices_of(edges).repartition(n, "id").select("id", start.alias("rank"), F.lit(0.0).alias("moved")),
+                          None, 1)
+    source_links.unpersist()
     for r in range(1, rounds + 1) if tol is None else count(1):
-        contrib = (links.join(ranks.withColumnRenamed("id", "src"), "src")
-                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("_s")))
-        new = (verts.join(contrib, "id", "left")
-               .select("id", (base + (1 - reset) * F.coalesce("_s", F.lit(0.0))).alias("rank")))
+        # The ranks are used several times a round, so the plan is cut every round.
+        # Every vertex also sends its own rank to itself, so that one grouping finds the new rank and how far it moved.
+        flows = (with_value(links, "src", ranks.select("id", "rank"), busy)
+                 .select(F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("flow"), F.lit(0.0).alias("old")))
+        new = (flows.union(ranks.select("id", F.lit(0.0), "rank")).groupBy("id")
+               .agg(F.sum("flow").alias("flow"), F.sum("old").alias("old"))
+               .withColumn("rank", base + (1 - reset) * F.col("flow"))
+               .select("id", "rank", F.abs(F.col("rank") - F.col("old")).alias("moved")))
         if tol is not None:
-            # One job per round: materialise the new ranks and measure the
-            # largest move against the previous ranks together.
-            new = new.join(ranks.withColumnRenamed("rank", "_old"), "id")
-            new, delta = advance_measured(new, F.max(F.abs(F.col("rank") - F.col("_old"))), r + 1,
-                                          PAGERANK_CHECKPOINT_EVERY)
-            state.unpersist()
-            state, ranks = new, new.drop("_old")
+            new, moved = advance_measured(new, F.max("moved"), r + 1, every=1)
+            ranks.unpersist()
+            ranks = new
         else:
-            state = ranks = advance_state(new, state, r + 1, PAGERANK_CHECKPOINT_EVERY)
+            ranks = advance_state(new, ranks, r + 1, every=1)
         if snapshots is not None and r in snapshots:
             checkpoint_root(edges.sparkSession)
-            snapshots[r] = ranks.checkpoint(eager=True)
-        if tol is not None and (delta is None or delta <= tol):
+            snapshots[r] = ranks.select("id", "rank").checkpoint(eager=True)
+        if tol is not None and (moved is None or moved <= tol):
             break
     links.unpersist()
+    ranks = ranks.select("id", "rank")
     if rescale:
         ranks = _rescaled(ranks)
         if snapshots:
@@ -144,31 +177,42 @@ def _rescaled(ranks: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Lowest vertex id of each weakly connected component.
 
-    Labels start at the vertex id; each round every vertex takes the
-    smallest label among itself and its neighbours and then jumps to its
-    label's label (pointer jumping), which shortens long chains quickly.
+    Edges are rewritten until every vertex points to the lowest of its component.
+    In turns, every vertex ties its higher neighbours to the lowest vertex that it
+    knows (which brings distant vertices together), and its lower neighbours and
+    itself to the lowest of them (which leaves one edge for each).  The rounds grow
+    with the logarithm of the number of vertices, not with the longest path.  A
+    vertex that very many point to is the work of many tasks.
     """
-    und = undirected_simple(edges)
-    nbr = (und.select(F.col("a").alias("v"), F.col("b").alias("u"))
-           .union(und.select(F.col("b").alias("v"), F.col("a").alias("u")))).persist()
-    labels = advance_state(vertices_of(edges).withColumn("label", F.col("id")), None, 1)
+    links = advance_state(undirected_simple(edges).select(F.col("b").alias("high"), F.col("a").alias("low")), None, 1)
+    before = None
     for r in count(1):
-        m = (nbr.join(labels.withColumnRenamed("id", "u").withColumnRenamed("label", "_l"), "u")
-             .groupBy(F.col("v").alias("id")).agg(F.min("_l").alias("_m")))
-        step = (labels.join(m, "id", "left")
-                .select("id", F.col("label").alias("_old"),
-                        F.least("label", F.coalesce("_m", "label")).alias("label")))
-        # Pointer jumping against the previous labels: a vertex's label's own
-        # label is also in its component and no larger.
-        jump = (step.join(labels.select(F.col("id").alias("label"), F.col("label").alias("_jl")),
-                          "label", "left")
-                .select("id", "_old", F.least("label", F.coalesce("_jl", "label")).alias("label")))
-        new, changed = advance_measured(jump, F.count_if(F.col("label") != F.col("_old")), r + 1)
-        labels.unpersist()
-        labels = new.drop("_old")
-        if changed == 0:
-            nbr.unpersist()
-            return labels.select("id", F.col("label").alias("component"))
+        both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+        lowest = both.groupBy(F.col("high").alias("id")).agg(F.least(F.min("low"), F.min("high")).alias("lowest"))
+        # Links by their lower end, where one vertex can have most of them.
+        large = _tied(links, "low", lowest).select("high", F.col("lowest").alias("low")).distinct()
+        large = advance_state(large, links, 2 * r)
+        lowest = large.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("lowest"))
+        small = (large.join(lowest.withColumnRenamed("id", "high"), "high")
+                 .select(F.explode(F.array(F.struct("high", F.col("lowest").alias("low")),
+                                           F.struct(F.col("low").alias("high"), F.col("lowest").alias("low")))).alias("link"))
+                 .select("link.*").where("high <> low").distinct())
+        # The links are final when a round leaves the same ones.
+        new, after = advance_measured(small, F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))), 2 * r + 1)
+        large.unpersist()
+        links = new
+        if after == before:
+            break
+        before = after
+    return (vertices_of(edges).join(links.select(F.col("high").alias("id"), "low"), "id", "left")
+            .select("id", F.coalesce("low", "id").alias("component")))
+
+
+def _tied(links: DataFrame, end: str, values: DataFrame) -> DataFrame:
+    """``links`` with the values of their ``end``; the links of a busy vertex stay spread over tasks."""
+    busy = busy_vertices(links, end)
+    marked = links.join(F.broadcast(busy.select(F.col("id").alias(end), F.lit(True).alias("busy"))), end, "left")
+    return with_value(marked.withColumn("busy", F.coalesce("busy", F.lit(False))), end, values, busy)
 
 
 def _propagate_min(colour: DataFrame, edges: DataFrame) -> DataFrame:
@@ -301,19 +345,21 @@ def label_propagation(edges: DataFrame, steps: int = 20) -> DataFrame:
     again); ties go to the lowest label; a vertex that receives nothing keeps
     its label.
     """
-    e = edges.select("src", "dst").persist()
-    labels = advance_state(vertices_of(edges).withColumn("label", F.col("id")), None, 1)
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Both directions, stored by the end that sends its label.  Labels are kept in the same partitions, so a
+    # step shuffles only what it has counted.
+    sends = (edges.select(F.col("src").alias("id"), F.col("dst").alias("to"))
+             .union(edges.select("dst", "src")).groupBy("id", "to").agg(F.count(F.lit(1)).alias("times"))
+             .repartition(n, "id").persist())
+    labels = advance_state(vertices_of(edges).repartition(n, "id").withColumn("label", F.col("id")), None, 1)
     for s in range(1, steps + 1):
-        to_src = e.join(labels.select(F.col("id").alias("dst"), "label"), "dst").select(
-            F.col("src").alias("id"), "label")
-        to_dst = e.join(labels.select(F.col("id").alias("src"), "label"), "src").select(
-            F.col("dst").alias("id"), "label")
-        counts = to_src.union(to_dst).groupBy("id", "label").agg(F.count(F.lit(1)).alias("_n"))
-        best = counts.groupBy("id").agg(F.max(F.struct("_n", (-F.col("label")).alias("_neg"))).alias("_b"))
-        new = (labels.join(best, "id", "left")
-               .select("id", F.coalesce(-F.col("_b._neg"), F.col("label")).alias("label")))
+        counts = (sends.join(labels, "id").groupBy(F.col("to").alias("id"), "label").agg(F.sum("times").alias("n")))
+        # A vertex's own label has count 0, so it stays only where none arrives.
+        new = (counts.unionByName(labels.withColumn("n", F.lit(0).cast("long"))).groupBy("id")
+               .agg(F.max(F.struct("n", (-F.col("label")).alias("lowest"))).alias("best"))
+               .select("id", (-F.col("best.lowest")).alias("label")))
         labels = advance_state(new, labels, s + 1)
-    e.unpersist()
+    sends.unpersist()
     return labels
 
 

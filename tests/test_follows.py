@@ -61,3 +61,33 @@ def test_strong_components_on_a_chain_with_cycles(spark):
                                   "src long, dst long")
     got = {r.id: r.component for r in strong_components(edges).collect()}
     assert got == {1: 1, 2: 2, 3: 3, 4: 3, 5: 3, 6: 6, 7: 7, 8: 7}
+
+
+def _edges(spark, pairs):
+    return spark.createDataFrame(pairs, "src long, dst long").repartition(8)
+
+
+def test_components_of_long_paths_and_a_hub(spark):
+    # A made-up path of 3,000 vertices in random order, a hub with 2,000 followers, and a pair.
+    import random
+    path = random.Random(5).sample(range(10_000, 13_000), 3000)
+    pairs = list(zip(path, path[1:])) + [(20_000 + i, 5) for i in range(2000)] + [(2, 3), (4, 4)]
+    from sparkyard.operators.graph import connected_components
+    got = {r.id: r.component for r in connected_components(_edges(spark, pairs)).collect()}
+    expected = {v: 10_000 for v in path} | {20_000 + i: 5 for i in range(2000)} | {5: 5, 2: 2, 3: 2, 4: 4}
+    assert got == expected
+
+
+def test_pagerank_spreads_the_links_of_a_busy_source(spark):
+    # A made-up graph in which one account holds most of the links.
+    from sparkyard.operators.graph import pagerank
+    pairs = [(1, i) for i in range(2, 3000)] + [(i, i - 1) for i in range(2, 3000)]
+    ranks = {i: 1.0 for i in range(1, 3000)}
+    for _ in range(4):
+        new = dict.fromkeys(ranks, 0.15)
+        out = {1: 2998}
+        for a, b in pairs:
+            new[b] += 0.85 * ranks[a] / out.get(a, 1)
+        ranks = new
+    got = {r.id: r["rank"] for r in pagerank(_edges(spark, pairs), rounds=4, rescale=False).collect()}
+    assert got.keys() == ranks.keys() and all(abs(got[i] - ranks[i]) < 1e-9 for i in ranks)
