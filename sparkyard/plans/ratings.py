@@ -372,14 +372,23 @@ up AS (SELECT i, j, greatest(0, 2 * (
 SELECT i AS movie_i, j AS movie_j, similarity FROM up UNION ALL SELECT j, i, similarity FROM up"""
 
 
-def distance_euclidean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Euclidean distance of movies over users' z-scored ratings (pairs i < j)."""
-    z = R.zscore_per_group(positive_entries(spark, data_dir), "user_id", "rating")
+def _distances(entries: DataFrame) -> DataFrame:
+    """Euclidean distance over users' z-scored ratings for pairs i < j."""
+    z = R.zscore_per_group(entries, "user_id", "rating")
     z = z.where(F.col("z") != 0).select("user_id", "movie_id", F.col("z").alias("rating"))
-    p = _pairs(z)
     dist = F.sqrt(F.greatest(F.lit(0.0), F.col("sq_i") + F.col("sq_j") - 2 * F.col("dot")))
-    return p.select(F.col("item_i").alias("movie_i"), F.col("item_j").alias("movie_j"),
-                    dist.alias("distance"))
+    return _pairs(z).select("item_i", "item_j", dist.alias("distance"))
+
+
+def euclidean_upper(entries: DataFrame) -> DataFrame:
+    """Similarity 1 / (1 + distance) over z-scored ratings for pairs i < j."""
+    return _distances(entries).select("item_i", "item_j", (1.0 / (1.0 + F.col("distance"))).alias("similarity"))
+
+
+def distance_euclidean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Euclidean distance of movies over users' z-scored ratings (pairs i < j)."""
+    return _distances(positive_entries(spark, data_dir)).select(
+        F.col("item_i").alias("movie_i"), F.col("item_j").alias("movie_j"), "distance")
 
 
 DISTANCE_EUCLIDEAN_SQL = f"""WITH {_EFFECTIVE_SQL}, pos AS (SELECT * FROM eff WHERE rating <> 0),
@@ -459,7 +468,7 @@ def similarity_cosine_sampled(spark: SparkSession, data_dir: str, threshold: flo
 
 # Similarities that a recommendation run can choose from, each over (user_id, movie_id, rating) entries.
 ITEM_SIMILARITIES = {"cosine": cosine_upper, "skewed_cosine": skewed_cosine_upper, "jaccard": jaccard_upper,
-                     "log_likelihood": llr_upper}
+                     "log_likelihood": llr_upper, "euclidean": euclidean_upper}
 
 
 def neighbours(similarity: DataFrame, k: int = 50) -> DataFrame:
@@ -490,36 +499,40 @@ def _history(eff: DataFrame) -> DataFrame:
     return eff.select("user_id", "movie_id")
 
 
-def recommend_by_score(spark: SparkSession, data_dir: str, n: int = 30, k: int = 50) -> DataFrame:
-    """Unseen neighbours of each user's positively rated movies, ranked by best scaled similarity."""
-    eff = effective_ratings(spark, data_dir)
-    nb = movie_neighbours(spark, data_dir, k).select("movie_id", "neighbour", "scaled")
-    liked = eff.where(F.col("rating") > 0).select("user_id", "movie_id")
-    cand = (liked.join(nb, "movie_id")
-            .groupBy("user_id", F.col("neighbour").alias("movie_id"))
-            .agg(F.max("scaled").alias("score")))
-    unseen = R.exclude_seen(cand, _history(eff), ["user_id", "movie_id"])
+def _best_unseen(scored: DataFrame, eff: DataFrame, n: int) -> DataFrame:
+    unseen = R.exclude_seen(scored, _history(eff), ["user_id", "movie_id"])
     top = R.top_k_per_group(unseen, "user_id", [F.desc(F.round("score", 12)), F.asc("movie_id")], n)
     return top.select("user_id", "movie_id", "rank", "score")
 
 
-def recommend_by_weighted_sum(spark: SparkSession, data_dir: str, n: int = 30,
-                              k: int = 50) -> DataFrame:
-    """Unseen neighbours scored by similarity-weighted means of min-max scaled ratings."""
-    eff = effective_ratings(spark, data_dir)
-    nb = movie_neighbours(spark, data_dir, k).select("movie_id", "neighbour", "scaled")
+def best_match_lists(eff: DataFrame, nb: DataFrame, n: int = 30) -> DataFrame:
+    """Per user the n unseen neighbours of positively rated movies with the best scaled similarity to any of them."""
+    liked = eff.where(F.col("rating") > 0).select("user_id", "movie_id")
+    scored = (liked.join(nb.select("movie_id", "neighbour", "scaled"), "movie_id")
+              .groupBy("user_id", F.col("neighbour").alias("movie_id")).agg(F.max("scaled").alias("score")))
+    return _best_unseen(scored, eff, n)
+
+
+def weighted_sum_lists(eff: DataFrame, nb: DataFrame, n: int = 30) -> DataFrame:
+    """Per user the n unseen neighbours with the best similarity-weighted mean of the user's min-max scaled ratings."""
     liked = R.minmax_per_group(eff.where(F.col("rating") > 0).select("user_id", "movie_id", "rating"),
                                "user_id", "rating", out="r_scaled")
-    cand = (liked.join(nb, "movie_id")
+    sums = (liked.join(nb.select("movie_id", "neighbour", "scaled"), "movie_id")
             .groupBy("user_id", F.col("neighbour").alias("movie_id"))
-            .agg(F.sum(F.col("scaled") * F.col("r_scaled")).alias("_num"),
-                 F.sum("scaled").alias("_den")))
-    scored = cand.select("user_id", "movie_id",
-                         F.when(F.col("_den") == 0, F.lit(0.0))
-                         .otherwise(F.col("_num") / F.col("_den")).alias("score"))
-    unseen = R.exclude_seen(scored, _history(eff), ["user_id", "movie_id"])
-    top = R.top_k_per_group(unseen, "user_id", [F.desc(F.round("score", 12)), F.asc("movie_id")], n)
-    return top.select("user_id", "movie_id", "rank", "score")
+            .agg(F.sum(F.col("scaled") * F.col("r_scaled")).alias("_num"), F.sum("scaled").alias("_den")))
+    score = F.when(F.col("_den") == 0, F.lit(0.0)).otherwise(F.col("_num") / F.col("_den"))
+    return _best_unseen(sums.select("user_id", "movie_id", score.alias("score")), eff, n)
+
+
+def recommend_by_score(spark: SparkSession, data_dir: str, n: int = 30, k: int = 50) -> DataFrame:
+    """Unseen neighbours of each user's positively rated movies, ranked by best scaled similarity."""
+    return best_match_lists(effective_ratings(spark, data_dir), movie_neighbours(spark, data_dir, k), n)
+
+
+def recommend_by_weighted_sum(spark: SparkSession, data_dir: str, n: int = 30,
+                              k: int = 50) -> DataFrame:
+    """Unseen neighbours scored by similarity-weighted means of min-max scaled ratings."""
+    return weighted_sum_lists(effective_ratings(spark, data_dir), movie_neighbours(spark, data_dir, k), n)
 
 
 # ------------------------------------------------------------------ popularity baseline
@@ -566,9 +579,8 @@ def _baseline(spark, data_dir, n=30):
     return train, test, popularity_recommendations(train, n)
 
 
-def popularity_baseline_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Micro precision, recall and F1 of popularity picks before the cut against later ratings."""
-    _, test, recs = _baseline(spark, data_dir)
+def list_precision(recs: DataFrame, test: DataFrame) -> DataFrame:
+    """Micro precision, recall and F1 of recommendation lists over users who have a list and test ratings."""
     rec_n = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
     test_n = test.groupBy("user_id").agg(F.count(F.lit(1)).alias("_t"))
     hits = (recs.join(test.select("user_id", "movie_id"), ["user_id", "movie_id"])
@@ -582,6 +594,27 @@ def popularity_baseline_precision(spark: SparkSession, data_dir: str) -> DataFra
                     F.try_divide(2 * p * r, p + r).alias("f1"))
 
 
+def list_coverage(recs: DataFrame, train: DataFrame) -> DataFrame:
+    """Distinct recommended movies over distinct training movies."""
+    a = recs.agg(F.count_distinct("movie_id").alias("recommended"))
+    b = train.agg(F.count_distinct("movie_id").alias("trained"))
+    return join_one_row(a, b).select("recommended", "trained",
+                                     F.try_divide(F.col("recommended").cast("double"), F.col("trained")).alias("coverage"))
+
+
+def list_popularity(recs: DataFrame, train: DataFrame) -> DataFrame:
+    """Mean ln(1 + training count) over all recommendation rows."""
+    pop = train.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_c"))
+    return (recs.join(pop, "movie_id", "left")
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg(F.log1p(F.coalesce("_c", F.lit(0)))).alias("popularity")))
+
+
+def popularity_baseline_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Micro precision, recall and F1 of popularity picks before the cut against later ratings."""
+    _, test, recs = _baseline(spark, data_dir)
+    return list_precision(recs, test)
+
+
 _BASELINE_SQL = f"""{_EFFECTIVE_SQL},
 train AS (SELECT * FROM eff WHERE rated_at < {CUT_TIME}), test AS (SELECT * FROM eff WHERE rated_at >= {CUT_TIME}),
 pop AS (SELECT movie_id, count(*) AS pop FROM train GROUP BY movie_id),
@@ -602,11 +635,7 @@ SELECT users, hits, hits / r AS precision, hits / t AS recall,
 def popularity_baseline_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct recommended movies over distinct training movies."""
     train, _, recs = _baseline(spark, data_dir)
-    a = recs.agg(F.count_distinct("movie_id").alias("recommended"))
-    b = train.agg(F.count_distinct("movie_id").alias("trained"))
-    return join_one_row(a, b).select("recommended", "trained",
-                                     F.try_divide(F.col("recommended").cast("double"),
-                                                  F.col("trained")).alias("coverage"))
+    return list_coverage(recs, train)
 
 
 POPULARITY_BASELINE_COVERAGE_SQL = f"""WITH {_BASELINE_SQL}
@@ -618,10 +647,7 @@ SELECT (SELECT count(DISTINCT movie_id) FROM recs) AS recommended,
 def popularity_baseline_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ln(1 + training count) over all recommendation rows."""
     train, _, recs = _baseline(spark, data_dir)
-    pop = train.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_c"))
-    return (recs.join(pop, "movie_id", "left")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.avg(F.log1p(F.coalesce("_c", F.lit(0)))).alias("popularity")))
+    return list_popularity(recs, train)
 
 
 POPULARITY_BASELINE_POPULARITY_SQL = f"""WITH {_BASELINE_SQL}
