@@ -110,8 +110,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             ).otherwise(F.array("line_no"))).alias("line_no")))
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with repeated runs of lines taken out of ``text``, and ``lines_removed`` (int) added.
+def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, out: str = "lines_removed") -> DataFrame:
+    """``docs`` with repeated runs of lines taken out of ``text``, and their number (int) in the column ``out``.
 
     See :func:`repeated_lines` for what is a repeat.  A later copy of a whole
     text with at least ``min_words`` words becomes empty.  Rows with equal id and
@@ -122,7 +122,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     copies = (docs.where("text is not null").groupBy(text_key().alias("text_key"))
               .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id")).alias("first"), F.count(F.lit(1)).alias("_n"))
               .where("_n > 1").select("text_key", F.col("first.doc_id").alias("first_doc"), F.lit(True).alias("copied")))
-    rest = [c for c in docs.columns if c != "lines_removed"]
+    rest = [c for c in docs.columns if c != out]
     packed = docs.select(F.struct(*rest).alias("doc"), text_key().alias("text_key"))
     lines = F.split("doc.text", "\n")
     a_copy = F.coalesce(F.col("copied"), F.lit(False)) & ~F.col("doc.doc_id").eqNullSafe(F.col("first_doc")) \
@@ -132,9 +132,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         F.transform(kept, lambda i: F.get(lines, i)), "\n")).otherwise(F.col("doc.text"))
     removed = F.when(a_copy, F.size(lines)).otherwise(F.coalesce(F.size("gone"), F.lit(0)))
     # One join, so that the texts are shuffled once.
-    out = packed.join(copies.join(found, "text_key", "full"), "text_key", "left")
-    return out.select(*[text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in rest],
-                      F.when(F.col("doc.text").isNull(), 0).otherwise(removed).cast("int").alias("lines_removed"))
+    joined = packed.join(copies.join(found, "text_key", "full"), "text_key", "left")
+    return joined.select(*[text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in rest],
+                      F.when(F.col("doc.text").isNull(), 0).otherwise(removed).cast("int").alias(out))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkyard.llm.tables import table, text_key, word_count
+from sparkyard.llm.tables import table, text_key, unused_name, word_count
 from sparkyard.llm.words import mix, split_words
 from sparkyard.operators.ranges import with_running_sums
 
@@ -31,7 +31,6 @@ BLOCK_WORDS = 1024
 SHARDS = 64
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
-_SPANS = "_chosen_spans"
 
 
 def share_out(sizes: list[int], weights: tuple[float, ...] = WEIGHTS, most: float = MAX_REPEATS) -> list[float]:
@@ -163,10 +162,10 @@ def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each text by its chosen spans of words, with the white space between neighbouring words."""
+    """Replace each text by its spans of words, the last column, with the white space between neighbouring words."""
     for batch in batches:
         names = batch.schema.names
-        texts, spans = batch.column(names.index("text")), batch.column(names.index(_SPANS)).to_pylist()
+        texts, spans = batch.column(names.index("text")), batch.column(len(names) - 1).to_pylist()
         words = split_words(texts)
         out = []
         for t, chosen in enumerate(spans):
@@ -179,7 +178,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out.append("\n".join(words.data[words.starts[first + a]:words.ends[first + b - 1]].tobytes().decode()
                                  for a, b in merged))
         batch = batch.set_column(names.index("text"), "text", pa.array(out, pa.string()))
-        yield batch.select([n for n in names if n != _SPANS])
+        yield batch.select(names[:-1])
 
 
 def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARDS,
@@ -196,7 +195,7 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int =
     # Packed, so that no column of the documents clashes with those used here.
     named = docs.select(F.struct("*").alias("doc"), "doc_id", text_key().alias("text_key"), "source").dropDuplicates(key)
     same = [F.col(c).eqNullSafe(F.col(f"used_{c}")) for c in key]
-    cut = uses.join(named, same).select("doc", "spans").select("doc.*", F.col("spans").alias(_SPANS))
+    cut = uses.join(named, same).select("doc", "spans").select("doc.*", F.col("spans").alias(unused_name(docs, "spans")))
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     mixed = cut.mapInArrow(_cut, kinds)
     return mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) \

@@ -21,3 +21,11 @@ def text_key(text: str = "text") -> Column:
 def word_count(text: str = "text") -> Column:
     """Number of words in the text (null: 0)."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("bigint")
+
+
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores after it while ``docs`` has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

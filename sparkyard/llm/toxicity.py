@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkyard.llm.tables import table
+from sparkyard.llm.tables import table, unused_name
 from sparkyard.llm.words import hash_words, split_words
 
 LANDMARKS = 48
@@ -251,7 +251,8 @@ def fitted_model(spark: SparkSession, data_dir: str) -> Model | None:
 
 def drop_toxic(docs: DataFrame, model: Model | None, limit: float = 0.5) -> DataFrame:
     """``docs`` without those that score ``limit`` or more."""
-    return score_texts(docs, model, "_toxicity").where(F.col("_toxicity") < limit).drop("_toxicity")
+    score = unused_name(docs, "toxicity")
+    return score_texts(docs, model, score).where(F.col(score) < limit).drop(score)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

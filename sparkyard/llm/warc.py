@@ -76,7 +76,8 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, chunk_ch
         F.col("row") != F.col("first_row"), F.lit(False)))
 
     name = lambda row: F.concat(F.lit("<urn:row:"), F.col(row), F.lit(">"))
-    chunks = F.when(F.col("revisit"), 0).otherwise(F.ceil(F.char_length("html") / chunk_chars)).cast("int")
+    record = record.withColumn("chunks", F.when(F.col("revisit"), 0).otherwise(F.ceil(F.char_length("html") / chunk_chars)).cast("int"))
+    chunks = F.col("chunks")
     http = F.when(F.col("revisit"), F.concat(F.lit(_HTTP), _header("Content-Length", F.col("bytes")), F.lit("\r\n"))
                   ).otherwise(F.lit(_CHUNKED))
     # Chunk sizes are written with eight digits, so the block's length is known in advance.
@@ -91,7 +92,9 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, chunk_ch
         _header("Page-ID", F.col("page_id")), _header("Refers-To-Page-ID", F.when(F.col("revisit"), F.col("first_page"))),
         F.lit("Content-Type: application/http;msgtype=response\r\n"), _header("Content-Length", length),
         F.lit("\r\n"), http)
-    chunk = F.substr("html", F.col("chunk_no") * chunk_chars - chunk_chars + 1, F.lit(chunk_chars))
+    # All chunks of a page are cut in one pass over its text.
+    cut = F.when(chunks > 0, F.regexp_extract_all("html", F.lit(f"(?s).{{1,{chunk_chars}}}"), F.lit(0))).otherwise(F.array(F.lit("")))
+    chunk = F.col("chunk")
     size = F.lpad(F.hex(F.octet_length(chunk).cast("bigint")), 8, "0")
     # The head joins the first row after it, and the end of the body the last, as each row ends a line.
     text = F.concat(
@@ -99,7 +102,8 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, chunk_ch
         F.when(F.col("chunk_no") > 0, F.concat(size, F.lit("\r\n"), chunk)).otherwise(""),
         F.when(F.col("revisit"), "\r\n").when(chunks == 0, "0\r\n\r\n\r\n")
         .when(F.col("chunk_no") == chunks, "\r\n0\r\n\r\n\r\n").otherwise(""))
-    (record.withColumn("chunk_no", F.explode(F.when(chunks > 0, F.sequence(F.lit(1), chunks)).otherwise(F.array(F.lit(0)))))
+    (record.select("*", F.posexplode(cut).alias("place", "chunk"))
+     .withColumn("chunk_no", F.when(chunks > 0, F.col("place") + 1).otherwise(0))
      .select(text.alias("value")).write.option("lineSep", "\r\n").option("compression", "gzip").text(path))
     folder = spark._jvm.org.apache.hadoop.fs.Path(staged)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

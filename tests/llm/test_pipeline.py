@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from sparkyard.llm import lines, similarity
 
@@ -22,3 +24,16 @@ def test_stages_keep_the_columns_and_take_effect(spark, sf001, odd):
 
 def test_run(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).where("n_tokens > 0").count() > 0
+
+
+def test_empty_documents_and_columns_of_any_name(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumns(
+        {c: F.col("doc_id") for c in ("lines_removed", "toxicity", "_toxicity", "spans", "n_links", "text_key", "row", "label")})
+    for part in (docs.limit(0), docs):
+        left = part
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            left = stage(spark, left, sf0001).persist()
+            assert left.columns == docs.columns
+            assert left.where("not doc_id <=> lines_removed or not doc_id <=> _toxicity or not doc_id <=> spans").count() == 0
+        encoded = corpus_pipeline.encode(spark, left, sf0001)
+        assert (encoded.count() > 0) == (part is docs)

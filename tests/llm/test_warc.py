@@ -51,3 +51,14 @@ def test_short_payloads_stay_responses_and_no_pages(spark, tmp_path):
     assert {r["record_type"] for r in read_warc(spark, str(tmp_path / "a")).collect()} == {"response"}
     write_warc(df.limit(0), str(tmp_path / "b"))
     assert read_warc(spark, str(tmp_path / "b")).count() == 0
+
+
+def test_pages_of_several_megabytes(spark, tmp_path):
+    pages = {n: "".join(f"<p>é\r\n𝄞 {i}</p>" for i in range(n)) for n in (500_000, 1_000_000)}
+    path = str(tmp_path / "archive")
+    write_warc(spark.createDataFrame([(n, "u", html) for n, html in pages.items()], "page_id long, url string, html string"), path)
+    whole = {r["page_id"]: r for r in read_warc(spark, path, with_data=False).where("last").collect()}
+    for n, html in pages.items():
+        data = html.encode()
+        assert whole[n]["payload_bytes"] == len(data) > 8_000_000
+        assert whole[n]["payload_digest"] == base64.b32encode(hashlib.sha1(data).digest()).decode()
