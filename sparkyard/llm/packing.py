@@ -12,11 +12,13 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +36,11 @@ SENTENCE_CUT, ANY_CUT, ANOTHER_SEQUENCE = 4, 32, 8
 _LONG_SENTENCE, _STEP = 256, 8
 # Tokens over which cuts are planned together.
 _PLANNED = 1 << 19
-# Encoded words that a task remembers, about.
-_REMEMBERED = 500_000
+# Encoded words that a worker remembers, about.
+_REMEMBERED = 2_000_000
 
-_SENTENCE_ENDS = tuple(".!?…。！？")
-_CLOSING = "\"')]}”’»"
+# The end of a sentence, which quotes and brackets may follow.
+_CLOSES = "[.!?…。！？][\"')\\]}”’»]*$"
 _ALPHANUMERIC = np.array([b < 0x80 and chr(b).isalnum() for b in range(256)])
 
 
@@ -98,44 +100,53 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        # Word 0 is the end of a document.
-        self.number: dict[str, int] = {}
-        self.lengths, self.ids, self.closes = [np.ones(1, dtype=np.int64)], [np.array([END_OF_DOCUMENT], dtype=np.int32)], [np.zeros(1, dtype=bool)]
-
-    def _learn(self, words: list[str]) -> None:
-        for start in range(0, len(words), 20_000):
-            part = words[start:start + 20_000]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            self.lengths.append(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
-            self.ids.append(np.fromiter(chain.from_iterable(ids), dtype=np.int32))
-            self.closes.append(np.array([w.rstrip(_CLOSING).endswith(_SENTENCE_ENDS) for w in part], dtype=bool))
-            self.number.update(zip(part, range(len(self.number) + 1, len(self.number) + 1 + len(part))))
+        self.words = pa.array([], pa.large_string())
+        # Number 0 is the end of a document, word i has number i + 1.
+        self.ids, self.closes = Lists.of(np.array([END_OF_DOCUMENT], dtype=np.int32), np.ones(1, dtype=np.int64)), np.zeros(1, dtype=bool)
+
+    def _numbers(self, distinct: pa.Array) -> np.ndarray:
+        """The numbers of distinct words; those not seen before are encoded."""
+        if len(self.words) > _REMEMBERED:
+            self._forget()
+        at = pc.index_in(distinct, value_set=self.words)
+        new = distinct.filter(at.is_null())
+        ids, words = [], new.to_pylist()
+        for start in range(0, len(words), 10_000):
+            ids += [e.ids for e in self.tokenizer.encode_batch_fast(words[start:start + 10_000], add_special_tokens=False)]
+        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+        self.ids = Lists.of(np.concatenate([self.ids.values, np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=lengths.sum())]),
+                            np.concatenate([self.ids.lengths, lengths]))
+        self.closes = np.concatenate([self.closes, pc.match_substring_regex(new, _CLOSES).to_numpy(zero_copy_only=False)])
+        numbers = pc.fill_null(at, 0).to_numpy().astype(np.int64) + 1
+        numbers[at.is_null().to_numpy(zero_copy_only=False)] = len(self.words) + 1 + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        return numbers
 
     def encode(self, texts: pa.Array) -> Tokens:
         """Ids of every text and the end of the document after each; null texts are empty."""
-        if len(self.number) > _REMEMBERED:
-            self._forget()
         data, edges = text_bytes(texts)
         begins, follows, inside = _pieces(data, edges)
         starts = np.flatnonzero(begins)
         offsets = np.append(np.cumsum(inside)[starts] - 1, np.count_nonzero(inside))
         found = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(
             _lower_case(data)[inside])]).dictionary_encode()
-        distinct = found.dictionary.to_pylist()
-        self._learn([w for w in distinct if w not in self.number])
-        known = [np.concatenate(c) for c in (self.ids, self.lengths, self.closes)]
-        self.ids, self.lengths, self.closes = ([k] for k in known)
-        numbers = np.fromiter(map(self.number.__getitem__, distinct), dtype=np.int64, count=len(distinct))
+        numbers = self._numbers(found.dictionary)
 
         # A sentence ends with a word that closes it, or with its line.
         pieces, lines = numbers[found.indices.to_numpy()], np.cumsum(data == 0x0A)[starts]
-        closes = known[2][pieces] & np.append(~follows[starts[1:]], True)[:len(starts)] | np.append(lines[1:] > lines[:-1], False)[:len(starts)]
+        closes = self.closes[pieces] & np.append(~follows[starts[1:]], True)[:len(starts)] | np.append(lines[1:] > lines[:-1], False)[:len(starts)]
         first = np.searchsorted(starts, edges)
         used, closes = np.insert(pieces, first[1:], 0), np.insert(closes, first[1:], False)
-        ids, ends = Lists.of(known[0], known[1]).joined(used)
+        ids, ends = self.ids.joined(used)
         return Tokens(ids, ends[first + np.arange(len(first))], ends[1:][closes])
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(settings: str) -> WordTokenizer:
+    """One for all tasks of a worker, as they share most words."""
+    return WordTokenizer(settings)
+
+
 def plan_cuts(places: np.ndarray, penalties: np.ndarray, length: int = SEQUENCE_LENGTH, last: bool = True) -> list[int]:
     """The cheapest places to cut a row of tokens into windows of at most ``length``.
 
@@ -187,16 +198,16 @@ def plan_cuts(places: np.ndarray, penalties: np.ndarray, length: int = SEQUENCE_
 
 def _places(total: int, documents: np.ndarray, sentences: np.ndarray, length: int, last: bool) -> tuple[np.ndarray, np.ndarray]:
     """Where a row of ``total`` tokens may be cut, and the penalty of each place."""
-    known = np.unique(np.concatenate([[0], documents, sentences, [total]]))
-    gaps = np.flatnonzero(np.diff(known) > min(_LONG_SENTENCE, length))
-    within = [np.arange(known[g] + _STEP, known[g + 1], min(_STEP, length)) for g in gaps.tolist()]
+    penalty = np.full(total + 1, -1, dtype=np.int16)
     # The last tokens may be cut anywhere, as lengths that are powers of two need no padding.
-    end = np.arange(max(0, total - length) if last else total, total)
-    places = np.unique(np.concatenate([known, *within, end]))
-    penalties = np.full(len(places), ANY_CUT)
-    penalties[np.searchsorted(places, sentences)] = SENTENCE_CUT
-    penalties[np.searchsorted(places, documents)] = 0
-    return places, penalties
+    penalty[max(0, total - length) if last else total:] = ANY_CUT
+    penalty[sentences] = SENTENCE_CUT
+    penalty[documents] = penalty[0] = 0
+    known, step = np.flatnonzero(penalty >= 0), min(_STEP, length)
+    for gap in np.flatnonzero(np.diff(known) > min(_LONG_SENTENCE, length)).tolist():
+        penalty[known[gap] + step:known[gap + 1]:step] = ANY_CUT
+    places = np.flatnonzero(penalty >= 0)
+    return places, penalty[places].astype(np.int64)
 
 
 class _Row(NamedTuple):
@@ -250,7 +261,7 @@ def pack_documents(docs: DataFrame, tokenizer: Broadcast, length: int = SEQUENCE
     that fits a task's memory.  Other columns have no effect.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, number = WordTokenizer(tokenizer.value), TaskContext.get().partitionId() << 33
+        words, number = _tokenizer(tokenizer.value), TaskContext.get().partitionId() << 33
         held, size = [], 0
 
         def joined(parts: Iterable[_Row]) -> _Row:
@@ -260,7 +271,7 @@ def pack_documents(docs: DataFrame, tokenizer: Broadcast, length: int = SEQUENCE
                         pa.concat_arrays([p.names for p in parts]), np.concatenate([p.begins + s for p, s in zip(parts, shifts)]),
                         np.concatenate([p.packed for p in parts]), np.concatenate([p.totals for p in parts]))
 
-        for batch in slices(batches, 1, 2_000_000):
+        for batch in slices(batches, 1, 6_000_000):
             ids, first, sentences = words.encode(batch.column(1))
             held.append(_Row(ids, sentences, batch.column(0), first[:-1], np.zeros(len(batch), dtype=np.int64), np.diff(first)))
             size += len(ids)
