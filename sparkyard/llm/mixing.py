@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkyard.llm.tables import table, text_key, unused_name, word_count
-from sparkyard.llm.words import mix, split_words
+from sparkyard.llm.words import mix, slices, split_words
 from sparkyard.operators.ranges import with_running_sums
 
 BLOCK_WORDS = 1024
@@ -163,7 +163,7 @@ def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each text by its spans of words, the last column, with the white space between neighbouring words."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices([whole], whole.schema.names.index("text"))):
         names = batch.schema.names
         texts, spans = batch.column(names.index("text")), batch.column(len(names) - 1).to_pylist()
         words = split_words(texts)
