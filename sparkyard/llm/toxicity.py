@@ -21,12 +21,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkyard.llm.tables import table, unused_name
-from sparkyard.llm.words import hash_words, split_words
+from sparkyard.llm.words import hash_words, slices, split_words
 
 LANDMARKS = 48
 LABELLED_DOCUMENTS = 12_000
@@ -168,14 +167,20 @@ class Model(NamedTuple):
 
 def choose_landmarks(words: list[str], count: int = LANDMARKS) -> list[str]:
     """The first ``count`` words that are not nearly the same as one before them."""
-    if not words:
-        return []
-    alike = Landmarks(words).kernel([w.encode() for w in words], 0) > 0.85
-    chosen: list[int] = []
-    for i in range(len(words)):
-        if len(chosen) < count and not alike[i, chosen].any():
-            chosen.append(i)
-    return [words[i] for i in chosen]
+    chosen: list[str] = []
+    # In parts, as most often the first words are enough.
+    for at in range(0, len(words), 2 * count):
+        part = words[at:at + 2 * count]
+        known = chosen + part
+        alike = Landmarks(known).kernel([w.encode() for w in part], 0) > 0.85
+        places = list(range(len(chosen)))
+        for i in range(len(part)):
+            if len(chosen) < count and not alike[i, places].any():
+                places.append(len(known) - len(part) + i)
+                chosen.append(part[i])
+        if len(chosen) == count:
+            break
+    return chosen
 
 
 def learn(texts: DataFrame, landmarks: int = LANDMARKS) -> Model | None:
@@ -199,8 +204,9 @@ def learn(texts: DataFrame, landmarks: int = LANDMARKS) -> Model | None:
             x = describe(batch.column(1), marks)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(x), pa.list_(pa.float64()))], ["toxic", "x"])
 
-    found = texts.select("toxic", "text").mapInArrow(rows, "toxic int, x array<double>").orderBy("x").collect()
-    x, y = np.array([r["x"] for r in found]), np.array([1 if r["toxic"] else -1 for r in found])
+    found = texts.select("toxic", "text").mapInArrow(rows, "toxic int, x array<double>").orderBy("x").toArrow()
+    x = found.column("x").combine_chunks().flatten().to_numpy().reshape(len(found), -1)
+    y = np.where(found.column("toxic").to_numpy() == 1, 1, -1)
     mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-3
     weights = fit_svm((x - mean) / spread, y)
     margin = (x - mean) / spread @ weights[:-1] + weights[-1]
@@ -229,13 +235,9 @@ def score_texts(docs: DataFrame, model: Model | None, out: str = "toxicity") ->
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
         marks = Landmarks(fitted.words) if fitted else None
-        for batch in batches:
-            texts = batch.column(kept.index("text"))
-            parts = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) // 8_000_000
-            cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
-            values = [fitted.score(describe(texts.slice(a, b - a), marks)) if fitted else np.zeros(b - a)
-                      for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(values))], [*kept, out])
+        for batch in slices(batches, kept.index("text"), 3_000_000):
+            values = fitted.score(describe(batch.column(kept.index("text")), marks)) if fitted else np.zeros(len(batch))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], [*kept, out])
 
     kinds = ", ".join([f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept] + [f"`{out}` double"])
     return docs.select(*kept).mapInArrow(score, kinds)
