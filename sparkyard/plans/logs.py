@@ -411,7 +411,7 @@ def click_log_ids(spark: SparkSession, data_dir: str, path: str | None = None) -
     visitor = F.when(F.instr(line, " ") > 0, F.substring_index(line, " ", 1))
     clicks = (load(spark, data_dir, "web_log")
               .select(visitor.alias("visitor"), F.get(F.split(F.get(F.split(line, '"'), 1), " "), 1).alias("page"))
-              .where(r"visitor RLIKE '^[^\\x09-\\x0D]+$' AND page RLIKE '^[^\\x09-\\x0D]+$'")
+              .where(r"visitor RLIKE '^[^\\x09-\\x0D]+\\z' AND page RLIKE '^[^\\x09-\\x0D]+\\z'")
               .groupBy("visitor", "page").agg(F.count(F.lit(1)).alias("clicks")))
     pages = with_position(clicks.select("page").distinct(), ["page"], "page_id").persist()
     text_sink(clicks.join(pages, "page"), path, ["visitor", "page_id", "clicks"])

@@ -371,6 +371,10 @@ def latest_cards(cards: DataFrame) -> DataFrame:
             .select("card_id", *[f"latest.{c}" for c in fields]))
 
 
+# A cast alone would also read 40d and NaN.
+_PLAIN_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*\z"
+
+
 def client_hours_by_week(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Hours booked and approved per client account and week.
 
@@ -378,7 +382,7 @@ def client_hours_by_week(spark: SparkSession, data_dir: str, quarantine: str | N
     ``quarantine`` (a new one by default) and not counted.
     """
     cards = latest_cards(load(spark, data_dir, "timecards")).withColumns(
-        {"day": day_of(F.col("end_date")), "booked": F.col("hours").try_cast("double")})
+        {"day": day_of(F.col("end_date")), "booked": F.when(F.col("hours").rlike(_PLAIN_NUMBER), F.col("hours").try_cast("double"))})
     readable = F.col("day").isNotNull() & F.col("booked").isNotNull()
     cards.where(~readable).drop("day", "booked").write.parquet(quarantine or scratch_path(spark, "unreadable-timecards"))
     account = F.nullif(F.upper(F.trim("account")), F.lit(""))

@@ -54,3 +54,29 @@ def test_vector_forest_scores_add_up(spark, sf001):
     first = rows[0]
     assert sum(r["count"] for r in rows) == first.test_rows and first.train_accuracy >= 0.9
     assert abs(sum(r["count"] * r.recall for r in rows) / first.test_rows - first.accuracy) < 1e-9
+
+
+def _with_rows(spark, source, folder, name, rows):
+    """A copy of one table with made-up rows added."""
+    table = spark.read.parquet(f"{source}/{name}.parquet")
+    more = spark.createDataFrame([tuple(r.get(c) for c in table.columns) for r in rows], table.schema)
+    table.unionByName(more).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_pages_that_end_in_a_line_break_are_no_clicks(spark, sf0001, tmp_path):
+    from sparkyard.plans.logs import click_log_ids
+    lines = [f'1.2.3.4 - - [2025-01-01 00:00:00] "GET /only-here{end}" 200 1 "-" "-" "-"' for end in ("\r", "\n", "")]
+    _with_rows(spark, sf0001, tmp_path, "web_log", [{"source_file": "made-up", "line_no": i, "line": x} for i, x in enumerate(lines)])
+    found = click_log_ids(spark, str(tmp_path)).where("page like '/only-here%'").collect()
+    assert [(r.page, r.clicks) for r in found] == [("/only-here", 1)]
+
+
+def test_hours_that_only_look_like_numbers_are_set_aside(spark, sf0001, tmp_path):
+    from sparkyard.plans.timecards import client_hours_by_week
+    cards = [{"card_id": f"made-up-{h}", "hours": h, "end_date": "2025-01-05", "status": "Approved"} for h in ("40d", "NaN", "Infinity", "1f")]
+    _with_rows(spark, sf0001, tmp_path, "timecards", cards)
+    _with_rows(spark, sf0001, tmp_path, "projects", [])
+    aside = str(tmp_path / "aside")
+    got = client_hours_by_week(spark, str(tmp_path), aside)
+    assert sorted(map(str, got.collect())) == sorted(map(str, client_hours_by_week(spark, sf0001).collect()))
+    assert spark.read.parquet(aside).where("card_id like 'made-up%'").count() == 4
