@@ -93,7 +93,8 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, chunk_ch
         F.lit("Content-Type: application/http;msgtype=response\r\n"), _header("Content-Length", length),
         F.lit("\r\n"), http)
     # All chunks of a page are cut in one pass over its text.
-    cut = F.when(chunks > 0, F.regexp_extract_all("html", F.lit(f"(?s).{{1,{chunk_chars}}}"), F.lit(0))).otherwise(F.array(F.lit("")))
+    cut = (F.when(chunks > 1, F.regexp_extract_all("html", F.lit(f"(?s).{{1,{chunk_chars}}}"), F.lit(0)))
+           .otherwise(F.array(F.when(chunks == 1, F.col("html")).otherwise(""))))
     chunk = F.col("chunk")
     size = F.lpad(F.hex(F.octet_length(chunk).cast("bigint")), 8, "0")
     # The head joins the first row after it, and the end of the body the last, as each row ends a line.
