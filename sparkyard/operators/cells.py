@@ -3,17 +3,49 @@
 A wide-column store's puts and gets restated as table operations: the store
 is a table of cells, an upsert keeps the latest non-empty version of each
 cell (one grouped aggregation, combined map-side), and a lookup is a left
-join of requested cells against it.
+join of requested cells against it.  ``merge_latest`` applies updates to a
+stored table and rewrites only the parts that they touch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value", "version")
 
 
+def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], version: str,
+                 value: str, buckets: int = 64) -> None:
+    """Apply ``updates`` to the table stored at ``path``, which keeps the latest value of each key.
+
+    The table lies in one folder for each hash bucket of its keys. A bucket without
+    an update is neither read nor written. Null values never replace a stored one;
+    at equal versions the larger value wins, so loads may come in any order, or
+    twice. The first load creates the table, and later ones must give the same
+    ``buckets``. Two loads must not run at the same time.
+    """
+    fields = [*keys, value, version]
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    changes = updates.where(F.col(value).isNotNull()).select(*fields, bucket.alias("bucket"))
+    # At most one number for each bucket.
+    touched = [r.bucket for r in changes.select("bucket").distinct().collect()]
+    if is_stored(spark, path):
+        stored = spark.read.parquet(path).where(F.col("bucket").isin(touched))
+        changes = stored.select(*fields, "bucket").unionByName(changes)
+    latest = (changes.repartition("bucket").groupBy("bucket", *keys)
+              .agg(F.max(F.struct(version, value)).alias("latest"))
+              .select(*keys, f"latest.{value}", f"latest.{version}", "bucket"))
+    (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, on whichever file system it names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def wide_to_cells(df: DataFrame, row_key: str, family: str, version: str) -> DataFrame:
     """Unpivot a wide frame into cells, one per non-key column."""
     cols = [c for c in df.columns if c not in (row_key, version)]

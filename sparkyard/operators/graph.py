@@ -15,6 +15,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkyard.operators.relational import top_k_per_group
 from sparkyard.session import checkpoint_root
 
 # Rounds between reliable checkpoints.  Each round's plan refers to the previous
@@ -230,81 +231,170 @@ def _propagate_min(colour: DataFrame, edges: DataFrame) -> DataFrame:
             return colour
 
 
-def _trim(remaining: DataFrame, e: DataFrame):
-    """Repeatedly split off vertices with no remaining in-edges or no out-edges.
+def _bypass(e: DataFrame, r: int):
+    """Take vertices that can't join two cycles out of the edges ``e``; (edges, bypasses), or None if there are none.
 
-    Such a vertex lies on no cycle, so it is a strong component of its own.
-    Returns the rest of the graph and the split-off (id, component) parts.
+    A vertex without edges in or without edges out lies on no cycle, and its edges go.
+    One with a single edge out (or in) is on a cycle only with the vertex at its other
+    end, its anchor. Its other edges are led past it, to the anchor. Of neighbours, only
+    some can go at once; a coin decides. So a chain loses over a third of its vertices.
+
+    ``bypasses`` has the vertex, its anchor and each vertex (``other``) at the far end of its
+    other edges. It is in the anchor's component if one of these is.
     """
-    parts = []
+    out = e.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n_out"), F.min("dst").alias("next"))
+    into = e.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("n_in"), F.min("src").alias("prev"))
+    coin = F.pmod(F.xxhash64("id", F.lit(r)), F.lit(5)) < 3
+    ends = (out.join(into, "id", "full").withColumn("dead", F.col("n_out").isNull() | F.col("n_in").isNull())
+            .where("dead or n_out = 1 or n_in = 1").withColumn("coin", coin & ~F.col("dead")))
+    ends, found = advance_measured(ends, F.count(F.lit(1)), 1)
+    if not found:
+        ends.unpersist()
+        return None
+    going = ends.where("coin").select("id")
+    moves = (ends.where("dead or coin")
+             .join(going.select(F.col("id").alias("next"), F.lit(True).alias("next_goes")), "next", "left")
+             .join(going.select(F.col("id").alias("prev"), F.lit(True).alias("prev_goes")), "prev", "left")
+             .select("id", "dead", F.when(F.expr("not dead and n_out = 1 and next_goes is null"), F.col("next")).alias("to_next"),
+                     F.when(F.expr("not dead and n_in = 1 and prev_goes is null"), F.col("prev")).alias("to_prev"))
+             .withColumn("to_prev", F.when(F.col("to_next").isNull(), F.col("to_prev")))
+             .where("dead or to_next is not null or to_prev is not null"))
+    source, target = (moves.select(*[F.col(c).alias(f"{end}_{c}") for c in moves.columns]) for end in ("s", "t"))
+    led = (e.join(source, F.col("src") == F.col("s_id"), "left").join(target, F.col("dst") == F.col("t_id"), "left")
+           .where("not coalesce(s_dead, false) and not coalesce(t_dead, false) and s_to_next is null and t_to_prev is null")
+           .select("src", "dst", "s_to_prev", "t_to_next",
+                   F.coalesce("s_to_prev", "src").alias("a"), F.coalesce("t_to_next", "dst").alias("b")))
+    # Stored, so that the bypassed vertices can be read again at the end.
+    led = advance_state(led, None, CHECKPOINT_EVERY)
+    bypasses = (led.where("t_to_next is not null").select(F.col("dst").alias("id"), F.col("b").alias("anchor"), F.col("a").alias("other"))
+                .union(led.where("s_to_prev is not null").select("src", "a", "b")))
+    shorter = led.where("a <> b").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct()
+    shorter = advance_state(shorter, e, 1)
+    ends.unpersist()
+    return shorter, bypasses
+
+
+def _shorten(e: DataFrame, bypasses: list):
+    """Bypass vertices until each has two edges in and two out; adds to ``bypasses``."""
     for r in count(1):
-        has_in = e.select(F.col("dst").alias("id")).distinct()
-        has_out = e.select(F.col("src").alias("id")).distinct()
-        alone = (remaining.join(has_in, "id", "left_anti")
-                 .union(remaining.join(has_out, "id", "left_anti")).distinct())
-        alone = advance_state(alone, None, r)
-        if alone.limit(1).count() == 0:
-            alone.unpersist()
-            return remaining, e, parts
-        parts.append(alone.select("id", F.col("id").alias("component")))
-        remaining = advance_state(remaining.join(alone, "id", "left_anti"), remaining, r)
-        e = advance_state(e.join(alone.select(F.col("id").alias("src")), "src", "left_anti")
-                          .join(alone.select(F.col("id").alias("dst")), "dst", "left_anti"), e, r)
+        shorter = _bypass(e, r)
+        if shorter is None:
+            return e
+        e, passed = shorter
+        if not passed.isEmpty():
+            bypasses.append(passed)
+
+
+def _component_of(vertex: str, components: DataFrame, df: DataFrame) -> DataFrame:
+    """``df`` with the component of ``vertex``; one that ``components`` lacks is alone so far."""
+    named = components.select(F.col("id").alias(vertex), F.col("component").alias("_c"))
+    return df.join(named, vertex, "left").withColumn(f"{vertex}_component", F.coalesce("_c", vertex)).drop("_c")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """Lowest id of each strongly connected component (edges as stored, src -> dst).
 
-    Vertices with no remaining in- or out-edges are split off first (they are
-    alone), which clears acyclic chains cheaply.  Then forward-backward
-    colouring: every vertex takes the lowest id that reaches it; a colour's
-    root (the vertex whose id is the colour) collects, by backward search
-    inside the colour, exactly its strong component.  Those vertices are
-    removed and the rest is trimmed and coloured again.
+    Vertices with a single edge in or out are bypassed first, so that chains and rings
+    of any length take a number of rounds that grows with the logarithm of their length.
+    The rest is found by forward-backward colouring: every vertex takes the lowest id
+    that reaches it; a colour's root (the vertex whose id is the colour) collects, by
+    backward search inside the colour, exactly its strong component.  Those vertices are
+    removed and the rest is shortened and coloured again.  At last the bypassed
+    vertices return, latest first, each to its neighbour's component or alone.
     """
-    e_all = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    remaining = vertices_of(edges).persist()
-    e = e_all.persist()
-    done_parts = []
+    bypasses: list[DataFrame] = []
+    parts = []
+    e = advance_state(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), None, 1)
     for outer in count(1):
-        remaining, e, singles = _trim(remaining, e)
-        done_parts.extend(singles)
-        if remaining.limit(1).count() == 0:
+        e = _shorten(e, bypasses)
+        if e.isEmpty():
             break
-        colour = advance_state(remaining.withColumn("colour", F.col("id")), None, 1)
+        colour = advance_state(vertices_of(e).withColumn("colour", F.col("id")), None, 1)
         colour = _propagate_min(colour, e)
         same = (e.join(colour.select(F.col("id").alias("src"), F.col("colour").alias("_cs")), "src")
                 .join(colour.select(F.col("id").alias("dst"), F.col("colour").alias("_cd")), "dst")
                 .where(F.col("_cs") == F.col("_cd")).select("src", "dst", F.col("_cs").alias("colour")))
         same = same.persist()
-        reached = colour.where(F.col("id") == F.col("colour")).select("id", "colour")
-        reached = advance_state(reached, None, 1)
-        frontier = None
+        reached = advance_state(colour.where(F.col("id") == F.col("colour")).select("id", "colour"), None, 1)
         current = reached
         for r in count(1):
             step = (same.join(current.select(F.col("id").alias("dst"), "colour"), ["dst", "colour"])
                     .select(F.col("src").alias("id"), "colour").distinct()
                     .join(reached.select("id"), "id", "left_anti"))
-            step = advance_state(step, None, r)
-            if frontier is not None:
-                frontier.unpersist()
-            if step.limit(1).count() == 0:
+            step, found = advance_measured(step, F.count(F.lit(1)), r)
+            if r > 1:
+                current.unpersist()
+            if not found:
                 step.unpersist()
                 break
             reached = advance_state(reached.union(step), reached, r)
-            frontier = current = step
-        part = reached.select("id", F.col("colour").alias("component"))
-        part = advance_state(part, None, CHECKPOINT_EVERY)
-        done_parts.append(part)
-        remaining = advance_state(remaining.join(part.select("id"), "id", "left_anti"), remaining, outer)
+            current = step
+        part = advance_state(reached.select("id", F.col("colour").alias("component")), reached, CHECKPOINT_EVERY)
+        parts.append(part)
         e = advance_state(e.join(part.select(F.col("id").alias("src")), "src", "left_anti")
-                     .join(part.select(F.col("id").alias("dst")), "dst", "left_anti"), e, outer)
+                          .join(part.select(F.col("id").alias("dst")), "dst", "left_anti"), e, CHECKPOINT_EVERY)
         same.unpersist()
         colour.unpersist()
-    out = done_parts[0]
-    for p in done_parts[1:]:
-        out = out.union(p)
-    return out
+    vertices = vertices_of(edges)
+    found = vertices.select("id", F.col("id").alias("component")).limit(0)
+    for part in parts:
+        found = found.union(part)
+    for r, passed in enumerate(reversed(bypasses), 1):
+        back = _component_of("other", found, _component_of("anchor", found, passed))
+        back = back.where("anchor_component = other_component").select("id", F.col("anchor_component").alias("component"))
+        found = advance_state(found.union(back.distinct()), found if r > 1 else None, r)
+    # A component bears the id of one of its vertices; name it by the lowest.
+    named = vertices.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("_c"))
+    lowest = named.groupBy("_c").agg(F.min("id").alias("component"))
+    return named.join(lowest, "_c").select("id", "component")
+
+
+# ------------------------------------------------------------------ cores and suggestions
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """Column ``core``: the greatest k for which a vertex is in a group whose members have k neighbours in it.
+
+    Direction, repeats and self-loops don't matter; a vertex without another link has 0.
+    Every vertex starts with its number of neighbours and takes, round after round, the
+    greatest k such that k neighbours have at least k, until nothing changes. The
+    neighbours' values are counted before they meet, so that a busy vertex brings together
+    only the different ones. Rounds grow with the longest chain that has to wear away.
+    """
+    pairs = undirected_simple(edges)
+    links = pairs.union(pairs.select("b", "a")).toDF("id", "other").persist()
+    core = advance_state(links.groupBy("id").agg(F.count(F.lit(1)).alias("core")), None, 1)
+    for r in count(1):
+        seen = (links.join(core.select(F.col("id").alias("other"), "core"), "other")
+                .groupBy("id", "core").agg(F.count(F.lit(1)).alias("n")))
+        values = F.sort_array(F.collect_list(F.struct("core", "n")), asc=False)
+        start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("best"))
+        best = F.aggregate("values", start, lambda s, v: F.struct(
+            (s.n + v.n).alias("n"), F.greatest(s.best, F.least(v.core, s.n + v.n)).alias("best")), lambda s: s.best)
+        new = (seen.groupBy("id").agg(values.alias("values")).select("id", best.alias("new"))
+               .join(core, "id").select("id", F.col("new").alias("core"), F.col("core").alias("old")))
+        new, changed = advance_measured(new, F.count_if(F.col("core") != F.col("old")), r)
+        core.unpersist()
+        core = new.drop("old")
+        if not changed:
+            break
+    links.unpersist()
+    return (vertices_of(edges).join(core, "id", "left")
+            .select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core")))
+
+
+def suggested_links(edges: DataFrame, k: int = 10) -> DataFrame:
+    """For each ``src``, the ``k`` vertices to which most of its targets link and it doesn't itself.
+
+    ``common`` counts these targets; ties go to the lower id. Repeated edges and
+    self-loops change nothing.
+    """
+    e = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    known = e.toDF("id", "suggested")
+    return top_k_per_group(
+        e.toDF("id", "via").join(e.toDF("via", "suggested"), "via").where("id <> suggested")
+        .groupBy("id", "suggested").agg(F.count(F.lit(1)).alias("common"))
+        .join(known, ["id", "suggested"], "left_anti"),
+        "id", [F.desc("common"), F.asc("suggested")], k).select("id", "suggested", "rank", "common")
 
 
 # ------------------------------------------------------------------ triangles, labels, hops

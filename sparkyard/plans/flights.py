@@ -512,3 +512,48 @@ SELECT UniqueCarrier AS carrier, count(*) AS flights, avg(d) AS mean_arr_delay,
        avg(CAST(d > 15 AS DOUBLE)) AS late_share, avg(CAST(d <= 0 AS DOUBLE)) AS on_time_share
 FROM (SELECT UniqueCarrier, TRY_CAST(ArrDelay AS INTEGER) AS d FROM flights) WHERE d IS NOT NULL
 GROUP BY UniqueCarrier"""
+
+
+# ------------------------------------------------------------------ connections
+
+def missed_connections(spark: SparkSession, data_dir: str, shortest: int = 45, longest: int = 180) -> DataFrame:
+    """Per airport, the planned connections between two flights, and how many of them delays broke.
+
+    A connection takes ``shortest`` to ``longest`` minutes from the planned arrival to the
+    planned departure. Flights that are alike in airport, minute and delay are counted first,
+    and meet by airport and hour, so that no task holds all flights of a busy airport.
+    """
+    day = F.unix_date(F.expr("cast(try_make_timestamp_ntz(try_cast(Year as int), try_cast(Month as int), "
+                             "try_cast(DayofMonth as int), 0, 0, 0) as date)"))
+    leave, arrive = (F.when(t.between(0, 2359) & (t % 100 < 60), F.floor(t / 100) * 60 + t % 100)
+                     for t in (as_int("CRSDepTime"), as_int("CRSArrTime")))
+    planned = (flights(spark, data_dir).distinct()
+               .select("Origin", "Dest", as_int("ArrDelay").alias("arr_delay"), as_int("DepDelay").alias("dep_delay"),
+                       (day * 1440 + leave).alias("leaves"),
+                       (day * 1440 + arrive + F.when(arrive < leave, 1440).otherwise(0)).alias("arrives"))
+               .where("leaves is not null and arrives is not null"))
+    incoming = (planned.groupBy(F.col("Dest").alias("airport"), "arrives", "arr_delay").agg(F.count(F.lit(1)).alias("n_in"))
+                .withColumn("hour", F.explode(F.sequence(F.floor((F.col("arrives") + shortest) / 60),
+                                                         F.floor((F.col("arrives") + longest) / 60)))))
+    outgoing = (planned.groupBy(F.col("Origin").alias("airport"), "leaves", "dep_delay").agg(F.count(F.lit(1)).alias("n_out"))
+                .withColumn("hour", F.floor(F.col("leaves") / 60)))
+    gap, pairs = F.col("leaves") - F.col("arrives"), F.col("n_in") * F.col("n_out")
+    kept = F.coalesce(gap + F.col("dep_delay") - F.col("arr_delay") >= shortest, F.lit(False))
+    return (incoming.join(outgoing, ["airport", "hour"]).where(gap.between(shortest, longest))
+            .groupBy("airport").agg(F.sum(pairs).alias("connections"), F.sum(F.when(kept, 0).otherwise(pairs)).alias("missed"))
+            .withColumn("missed_share", F.col("missed") / F.col("connections")))
+
+
+MISSED_CONNECTIONS_SQL = """
+WITH f AS (SELECT DISTINCT * FROM flights),
+t AS (SELECT Origin, Dest, TRY_CAST(ArrDelay AS INTEGER) AS a, TRY_CAST(DepDelay AS INTEGER) AS d,
+             try_strptime(Year || '-' || Month || '-' || DayofMonth, '%Y-%m-%d') AS day,
+             TRY_CAST(CRSDepTime AS INTEGER) AS dep, TRY_CAST(CRSArrTime AS INTEGER) AS arr FROM f),
+m AS (SELECT *, epoch(day) / 60 + dep // 100 * 60 + dep % 100 AS leaves,
+             epoch(day) / 60 + arr // 100 * 60 + arr % 100 + CASE WHEN arr < dep THEN 1440 ELSE 0 END AS arrives
+      FROM t WHERE day IS NOT NULL AND dep BETWEEN 0 AND 2359 AND dep % 100 < 60 AND arr BETWEEN 0 AND 2359 AND arr % 100 < 60),
+c AS (SELECT i.Dest AS airport, coalesce(o.leaves - i.arrives + o.d - i.a < 45, true) AS missed
+      FROM m i JOIN m o ON i.Dest = o.Origin AND o.leaves BETWEEN i.arrives + 45 AND i.arrives + 180)
+SELECT airport, count(*) AS connections, count(*) FILTER (WHERE missed) AS missed,
+       count(*) FILTER (WHERE missed) / count(*) AS missed_share
+FROM c GROUP BY airport"""

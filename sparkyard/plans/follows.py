@@ -13,7 +13,7 @@ from sparkyard.operators import graph as G
 from sparkyard.operators import relational as R
 from sparkyard.session import scratch_path
 from sparkyard.sinks.tables import text_sink
-from sparkyard.sources.files import weighted_edge_scan
+from sparkyard.sources.files import edge_list_scan, weighted_edge_scan
 from sparkyard.sources.tables import load
 
 
@@ -333,3 +333,15 @@ SELECT count(*) AS links, count(*) FILTER (WHERE EXISTS (SELECT 1 FROM e b WHERE
        AS reciprocated,
        count(*) FILTER (WHERE EXISTS (SELECT 1 FROM e b WHERE b.src = e.dst AND b.dst = e.src)) / count(*) AS share
 FROM e"""
+
+
+# ------------------------------------------------------------------ jobs over plain edge files
+
+def follow_suggestions(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
+    """Whom to follow next: for each account in an edge file, the ``k`` most followed by those it follows."""
+    return G.suggested_links(edge_list_scan(spark, path), k)
+
+
+def follow_core_numbers(spark: SparkSession, path: str) -> DataFrame:
+    """How deep each account of an edge file sits in the network's dense core."""
+    return G.core_numbers(edge_list_scan(spark, path, canonical=True))

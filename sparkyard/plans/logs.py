@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sparkyard.functions import logs as L
 from sparkyard.operators import logs as ops
 from sparkyard.operators.ranges import with_position
 from sparkyard.session import scratch_path
@@ -428,3 +429,26 @@ c AS (SELECT visitor, page, count(*) AS clicks FROM t
       WHERE visitor <> '' AND page <> '' AND NOT regexp_matches(visitor || page, '[\x09-\x0D]') GROUP BY ALL)
 SELECT visitor, page, dense_rank() OVER (ORDER BY visitor) - 1 AS visitor_id,
        dense_rank() OVER (ORDER BY page) - 1 AS page_id, clicks FROM c"""
+
+
+# ------------------------------------------------------------------ kinds of errors
+
+def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ERROR messages that differ only in their numbers, with their records, services and time span."""
+    records = ops.distinct_records(load(spark, data_dir, "app_log"))
+    message = F.regexp_replace("value", r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [A-Z]+[: ]*", "")
+    signature = F.regexp_replace(message, "[0-9]+", "#")
+    value = F.col("value")
+    return (records.select("key", signature.alias("signature"), L.app_log_time(value).alias("time"),
+                           L.app_log_level(value).alias("level"))
+            .where("time is not null and level = 'ERROR'")
+            .groupBy("signature", "key").agg(F.count(F.lit(1)).alias("n"), F.min("time").alias("first"), F.max("time").alias("last"))
+            .groupBy("signature").agg(F.sum("n").alias("records"), F.count("key").alias("services"),
+                                      F.min("first").alias("first_seen"), F.max("last").alias("last_seen")))
+
+
+ERROR_SIGNATURES_SQL = rf"""
+WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") key, value, {_APP_PARSE_SQL} FROM app_log)
+SELECT regexp_replace(ltrim(substr(value, 21 + length(level)), ': '), '[0-9]+', '#', 'g') AS signature,
+       count(*) AS records, count(DISTINCT key) AS services, min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM r WHERE event_time IS NOT NULL AND level = 'ERROR' GROUP BY 1"""

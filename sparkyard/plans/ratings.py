@@ -17,7 +17,9 @@ from pyspark.sql.window import Window
 
 from sparkyard.operators import cooccurrence as C
 from sparkyard.operators import relational as R
+from sparkyard.operators.cells import merge_latest
 from sparkyard.operators.metrics import join_one_row
+from sparkyard.session import scratch_path
 from sparkyard.sources.tables import load
 
 
@@ -44,8 +46,21 @@ eff AS (SELECT user_id, movie_id, arg_max(rating, (rated_at, rating)) AS rating,
 
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings as versioned cells: the latest non-empty value per user and movie."""
-    return effective_ratings(spark, data_dir)
+    """The rating store after one load: the latest non-empty rating per user and movie."""
+    path = scratch_path(spark, "rating_store")
+    merge_ratings(spark, path, ratings(spark, data_dir))
+    return stored_ratings(spark, path)
+
+
+def merge_ratings(spark: SparkSession, path: str, new: DataFrame) -> None:
+    """Add a load of ratings to the store at ``path``; buckets without a new rating stay as they are."""
+    merge_latest(spark, path, new, ["user_id", "movie_id"], "rated_at", "rating")
+
+
+def stored_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """The ratings in the store at ``path``; none if all loads so far were empty."""
+    return (spark.read.schema("user_id long, movie_id long, rating double, rated_at long, bucket int")
+            .parquet(path).drop("bucket"))
 
 
 LATEST_RATINGS_SQL = f"WITH {_EFFECTIVE_SQL} SELECT * FROM eff"

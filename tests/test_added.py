@@ -2,10 +2,13 @@ import heapq
 
 import pytest
 
-from sparkyard.plans import flights, follows, logs, models, ratings, timecards
+from sparkyard.plans import flights, follows, logs, models, ratings, taxi, timecards
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (logs.error_signatures, logs.ERROR_SIGNATURES_SQL),
+    (taxi.taxi_zone_flows, taxi.TAXI_ZONE_FLOWS_SQL),
+    (flights.missed_connections, flights.MISSED_CONNECTIONS_SQL),
     (flights.carrier_delay_summary, flights.CARRIER_DELAY_SUMMARY_SQL),
     (follows.follow_reciprocity, follows.FOLLOW_RECIPROCITY_SQL),
     (ratings.weekly_active_raters, ratings.WEEKLY_ACTIVE_RATERS_SQL),

@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkyard.plans import flights as P
 from tests.oracle import assert_same, duck
@@ -55,6 +56,18 @@ def test_thin_keeps_flagged_and_about_80_percent(spark, sf001):
 def test_bucketed_round_trip(spark, sf001):
     stored = P.flights_bucketed(spark, sf001, table="flights_bucketed_test")
     assert_same(stored, duck(sf001), "SELECT * FROM flights")
+    # One file for each month and bucket.
+    files = spark.table("flights_bucketed_test").select("Month", F.input_file_name().alias("f")).distinct()
+    buckets = files.select("Month", F.regexp_extract("f", r"_(\d+)\.c\d+", 1).alias("bucket"))
+    assert buckets.count() == buckets.distinct().count() > 8
+
+
+def test_buckets_are_written_by_more_tasks_than_buckets(spark, sf001):
+    from sparkyard.sinks.tables import clustered_by_bucket
+    rows = clustered_by_bucket(P.flights(spark, sf001), ["Month"], "Origin", 2)
+    tasks = rows.select("Month", F.pmod(F.hash("Origin"), F.lit(2)).alias("bucket"), F.spark_partition_id().alias("task")).distinct()
+    assert tasks.select("Month", "bucket").distinct().count() == tasks.count()
+    assert "hashpartitioning(Month" in rows._jdf.queryExecution().toString()
 
 
 def test_report_job_round_trip(spark, sf001, tmp_path):

@@ -91,3 +91,53 @@ def test_pagerank_spreads_the_links_of_a_busy_source(spark):
         ranks = new
     got = {r.id: r["rank"] for r in pagerank(_edges(spark, pairs), rounds=4, rescale=False).collect()}
     assert got.keys() == ranks.keys() and all(abs(got[i] - ranks[i]) < 1e-9 for i in ranks)
+
+
+def test_strong_components_of_long_chains_and_rings(spark):
+    # Made-up links: a chain of 4,000 accounts into a ring of 1,000, which leads to another chain.
+    from sparkyard.operators.graph import strong_components
+    ring = [(10_000 + i, 10_000 + (i + 1) % 1000) for i in range(1000)]
+    pairs = [(i, i + 1) for i in range(1, 4000)] + [(4000, 10_007)] + ring + [(10_500, 20_000)]
+    pairs += [(20_000 + i, 20_001 + i) for i in range(500)]
+    got = {r.id: r.component for r in strong_components(_edges(spark, pairs)).collect()}
+    assert got == {v: 10_000 if 10_000 <= v < 11_000 else v for pair in pairs for v in pair}
+
+
+@pytest.mark.parametrize("seed,links", [(1, 60), (2, 90), (3, 150)])
+def test_strong_components_match_reachability(spark, seed, links):
+    # Made-up random links between 50 accounts.
+    import random
+    from sparkyard.operators.graph import strong_components
+    rng = random.Random(seed)
+    pairs = [(rng.randrange(50), rng.randrange(50)) for _ in range(links)]
+    reach = {v: {v} for pair in pairs for v in pair}
+    for _ in reach:
+        for a, b in pairs:
+            reach[a] |= reach[b]
+    got = {r.id: r.component for r in strong_components(_edges(spark, pairs)).collect()}
+    assert got == {v: min(w for w in reach[v] if v in reach[w]) for v in reach}
+
+
+def test_jobs_over_an_edge_file(spark, tmp_path):
+    # Made-up links in a file with a comment, repeats, a self-loop and weights.
+    import random
+    rng = random.Random(7)
+    pairs = [(rng.randrange(40), rng.randrange(40) // 2) for _ in range(260)] + [(99, 99)]
+    (tmp_path / "edges.txt").write_text("# src dst\n" + "".join(f"{a} {b} {a % 3}\n" for a, b in pairs + pairs[:50]))
+    near, out = {v: set() for pair in pairs for v in pair}, {v: set() for pair in pairs for v in pair}
+    for a, b in pairs:
+        if a != b:
+            near[a].add(b), near[b].add(a), out[a].add(b)
+    core, left = {}, {v: set(n) for v, n in near.items()}
+    while left:
+        v = min(left, key=lambda x: len(left[x]))
+        core[v] = max([len(left[v]), *core.values()])
+        for w in left.pop(v):
+            left[w].discard(v)
+    assert {r.id: r.core for r in P.follow_core_numbers(spark, str(tmp_path)).collect()} == core
+    expected = set()
+    for v, followed in out.items():
+        common = {c: sum(c in out[m] for m in followed) for c in near if c != v and c not in followed}
+        best = sorted((-n, c) for c, n in common.items() if n)[:4]
+        expected |= {(v, c, rank, -n) for rank, (n, c) in enumerate(best, 1)}
+    assert {tuple(r) for r in P.follow_suggestions(spark, str(tmp_path), k=4).collect()} == expected

@@ -87,3 +87,32 @@ def test_heavy_user_is_spread(spark):
     entries = spark.range(5000).selectExpr("1L AS u", "id AS i", "1.0D AS v")
     parts = C.item_blocks(entries).groupBy("own", "other").count().collect()
     assert len(parts) == 25 and max(r["count"] for r in parts) < 1300
+
+
+def test_loads_into_the_store_rewrite_only_their_buckets(spark, sf001, tmp_path):
+    import os
+    from sparkyard.plans import ratings as P
+    store = str(tmp_path / "store")
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(store) for f in names if f.endswith(".parquet")}
+    everything = P.ratings(spark, sf001)
+    P.merge_ratings(spark, store, everything.where("rated_at % 3 > 0"))
+    P.merge_ratings(spark, store, everything.where("rated_at % 3 = 0"))
+    assert_same(P.stored_ratings(spark, store), duck(sf001), P.LATEST_RATINGS_SQL)
+    before = files()
+    # One made-up later rating, an older one and an empty one of the same movie.
+    one = everything.where("rating is not null").select("user_id", "movie_id").first()
+    late = spark.createDataFrame([(*one, 1.5, 1 << 40), (*one, 5.0, 1), (*one, None, 1 << 41)],
+                                 "user_id long, movie_id long, rating double, rated_at long")
+    P.merge_ratings(spark, store, late)
+    assert len(before - files()) == 1 and len(before) > 32
+    got = P.stored_ratings(spark, store).where(f"user_id = {one[0]} and movie_id = {one[1]}").collect()
+    assert [(r.rating, r.rated_at) for r in got] == [(1.5, 1 << 40)]
+    P.merge_ratings(spark, store, late.where("rating is null"))
+    assert P.stored_ratings(spark, store).count() == spark.read.parquet(store).count() > 0
+
+
+def test_a_store_may_start_empty(spark, tmp_path):
+    from sparkyard.plans import ratings as P
+    none = spark.createDataFrame([], "user_id long, movie_id long, rating double, rated_at long")
+    P.merge_ratings(spark, str(tmp_path / "store"), none)
+    assert P.stored_ratings(spark, str(tmp_path / "store")).count() == 0
