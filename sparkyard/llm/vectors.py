@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import product
 from statistics import NormalDist
 
 import numpy as np
@@ -29,6 +30,8 @@ from sparkyard.session import checkpoint_root
 CODES = 2
 FILTERS = 16
 _BLOCK = 512
+# Products of vectors and code words that a task holds at a time.
+_PRODUCTS = 4_000_000
 
 
 def code_books(dimension: int, words: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,10 +105,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, filters: float = FILT
                 chosen = np.flatnonzero(lengths == n)
                 values = lists.take(pa.array(chosen)).flatten().to_numpy().astype(np.float64).reshape(-1, n)
                 values /= np.linalg.norm(values, axis=1, keepdims=True)
-                for code, book in enumerate(books[n]):
-                    row, found = list_filters(values, book, filters)
+                some = max(1, _PRODUCTS // words)
+                for start, (code, book) in product(range(0, len(values), some), enumerate(books[n])):
+                    row, found = list_filters(values[start:start + some], book, filters)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(members[chosen][row]), pa.array(np.full(len(row), n, dtype=np.int32)),
+                        [pa.array(members[chosen][start + row]), pa.array(np.full(len(row), n, dtype=np.int32)),
                          pa.array(found * CODES + code)], ["member", "length", "filter"])
 
     caps = distinct.select("member", "embedding").mapInArrow(

@@ -55,3 +55,10 @@ def test_pairs_at_the_threshold_share_a_filter():
             pairs = [set(zip(*(a.tolist() for a in list_filters(v, books, FILTERS)))) for v in (x, y)]
             met |= {row for row, _ in pairs[0] & pairs[1]}
         assert len(met) >= 0.9995 * len(x)
+
+
+def test_vectors_taken_a_few_at_a_time_give_the_same_links(spark, sf0001, monkeypatch):
+    from sparkyard.llm import vectors
+    whole = sorted(map(tuple, vectors.near_duplicate_vectors(spark, sf0001).collect()))
+    monkeypatch.setattr(vectors, "_PRODUCTS", 1000)
+    assert sorted(map(tuple, vectors.near_duplicate_vectors(spark, sf0001).collect())) == whole
