@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkyard.sinks.tables import is_stored
+
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value", "version")
 
 
@@ -40,12 +42,6 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: list[
      .partitionBy("bucket").parquet(path))
 
 
-def is_stored(spark: SparkSession, path: str) -> bool:
-    """Whether there is anything at ``path``, on whichever file system it names."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
-
-
 def wide_to_cells(df: DataFrame, row_key: str, family: str, version: str) -> DataFrame:
     """Unpivot a wide frame into cells, one per non-key column."""
     cols = [c for c in df.columns if c not in (row_key, version)]

@@ -16,7 +16,7 @@ from sparkyard.functions import logs as L
 from sparkyard.operators import logs as ops
 from sparkyard.operators.ranges import with_position
 from sparkyard.session import scratch_path
-from sparkyard.sinks.tables import overwrite_table, text_sink
+from sparkyard.sinks.tables import append_new, overwrite_table, text_sink
 from sparkyard.sources.files import click_log_scan
 from sparkyard.sources.tables import load
 
@@ -452,3 +452,41 @@ WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") key, value, {_APP_PAR
 SELECT regexp_replace(ltrim(substr(value, 21 + length(level)), ': '), '[0-9]+', '#', 'g') AS signature,
        count(*) AS records, count(DISTINCT key) AS services, min(event_time) AS first_seen, max(event_time) AS last_seen
 FROM r WHERE event_time IS NOT NULL AND level = 'ERROR' GROUP BY 1"""
+
+
+# ------------------------------------------------------------------ the archive
+
+ARCHIVE_SCHEMA = ("day date, source_file string, line_no int, ip string, time timestamp, method string, path string, "
+                  "status int, bytes bigint, referrer string, agent string")
+
+
+def archive_lines(lines: DataFrame, archive: str, quarantine: str) -> None:
+    """Add access-log lines to the archive by day; those without a client or a time go to ``quarantine`` as they are.
+
+    A line is stored once, however often its file is loaded, and late lines join their own day.
+    """
+    line = F.col("line")
+    readable = F.coalesce((L.client_ip(line) != "") & L.log_time(line).isNotNull(), F.lit(False))
+    columns = [name.split()[0] for name in ARCHIVE_SCHEMA.split(", ")]
+    parsed = ops.parse_access_log(lines.where(readable)).withColumn("day", F.to_date("time"))
+    append_new(parsed.select(*columns), archive, ["source_file", "line_no"], "day")
+    append_new(lines.where(~readable).select("line_no", "line", "source_file"), quarantine, ["source_file", "line_no"])
+
+
+def access_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive after two loads, each of about half of the log files."""
+    base = scratch_path(spark, "archive")
+    lines = load(spark, data_dir, "web_log")
+    for part in (0, 1):
+        archive_lines(lines.where(F.pmod(F.xxhash64("source_file"), F.lit(2)) == part), f"{base}/lines", f"{base}/unreadable")
+    return stored_lines(spark, f"{base}/lines")
+
+
+def stored_lines(spark: SparkSession, archive: str) -> DataFrame:
+    columns = [name.split()[0] for name in ARCHIVE_SCHEMA.split(", ")]
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive).select(*columns)
+
+
+ACCESS_LOG_ARCHIVE_SQL = f"""
+SELECT DISTINCT CAST(time AS DATE) AS day, source_file, line_no, ip, time, method, path, status, bytes, referrer, agent
+FROM ({PARSE_ACCESS_LOG_SQL}) WHERE ip IS NOT NULL AND time IS NOT NULL"""

@@ -2,10 +2,12 @@ import heapq
 
 import pytest
 
-from sparkyard.plans import flights, follows, logs, models, ratings, taxi, timecards
+from sparkyard.plans import audit, flights, follows, logs, models, ratings, taxi, timecards
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (audit.reference_audit, audit.REFERENCE_AUDIT_SQL),
+    (logs.access_log_archive, logs.ACCESS_LOG_ARCHIVE_SQL),
     (logs.error_signatures, logs.ERROR_SIGNATURES_SQL),
     (taxi.taxi_zone_flows, taxi.TAXI_ZONE_FLOWS_SQL),
     (flights.missed_connections, flights.MISSED_CONNECTIONS_SQL),
@@ -83,3 +85,17 @@ def test_hours_that_only_look_like_numbers_are_set_aside(spark, sf0001, tmp_path
     got = client_hours_by_week(spark, str(tmp_path), aside)
     assert sorted(map(str, got.collect())) == sorted(map(str, client_hours_by_week(spark, sf0001).collect()))
     assert spark.read.parquet(aside).where("card_id like 'made-up%'").count() == 4
+
+
+def test_archive_takes_each_line_once_and_sets_unreadable_ones_aside(spark, odd, tmp_path):
+    lines = spark.read.parquet(f"{odd}/web_log.parquet")
+    # A line made up for the test that no reader can parse.
+    lines = lines.union(spark.createDataFrame([("not a log line", 7, "made-up.log")], "line string, line_no int, source_file string")
+                        .select(*lines.columns))
+    archive, aside = str(tmp_path / "lines"), str(tmp_path / "aside")
+    everything = lines.select("source_file", "line_no").distinct().count()
+    for part in (lines.where("line_no % 2 = 1"), lines, lines):
+        logs.archive_lines(part, archive, aside)
+    stored, unreadable = logs.stored_lines(spark, archive), spark.read.parquet(aside)
+    assert stored.count() + unreadable.count() == everything
+    assert unreadable.where("source_file = 'made-up.log'").first()["line"] == "not a log line"
