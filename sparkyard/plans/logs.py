@@ -382,18 +382,23 @@ def visitor_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) -> Dat
     can end, so that a crawler's millions of lines reach the window as few rows.
     """
     lines = ops.parse_access_log(load(spark, data_dir, "web_log")).where("ip IS NOT NULL AND time IS NOT NULL")
+    return _visits(lines.withColumn("entry", F.col("time")), gap).drop("entry")
+
+
+def _visits(lines: DataFrame, gap: int) -> DataFrame:
+    """Visits of ``lines (ip, time, path, entry)``; ``entry`` becomes the least one of the visit."""
     hits = (lines.groupBy("ip", F.floor(F.unix_seconds("time") / gap).alias("stretch"), "path")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("time").alias("first"), F.max("time").alias("last")))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("time").alias("first"), F.max("time").alias("last"), F.min("entry").alias("entry")))
     in_order = Window.partitionBy("ip").orderBy("stretch")
     pause = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(in_order))
     visits = (hits.groupBy("ip", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
               .withColumn("begins", F.when(pause <= gap, 0).otherwise(1))
               .select("ip", "stretch", F.sum("begins").over(in_order).alias("visit")))
     pages = hits.join(visits, ["ip", "stretch"]).groupBy("ip", "visit", "path").agg(
-        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"), F.min("entry").alias("entry"))
     return (pages.groupBy("ip", "visit")
             .agg(F.min("first").alias("started"), F.max("last").alias("ended"), F.sum("n").alias("views"),
-                 F.count("path").alias("pages")).drop("visit"))
+                 F.count("path").alias("pages"), F.min("entry").alias("entry")).drop("visit"))
 
 
 VISITOR_SESSIONS_SQL = f"""
@@ -490,3 +495,35 @@ def stored_lines(spark: SparkSession, archive: str) -> DataFrame:
 ACCESS_LOG_ARCHIVE_SQL = f"""
 SELECT DISTINCT CAST(time AS DATE) AS day, source_file, line_no, ip, time, method, path, status, bytes, referrer, agent
 FROM ({PARSE_ACCESS_LOG_SQL}) WHERE ip IS NOT NULL AND time IS NOT NULL"""
+
+
+# ------------------------------------------------------------------ visits from searches
+
+def keyword_visits(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
+    """Per search engine and keyword, the visits that began with it, their pages, and the share that saw one page only."""
+    line = F.col("line")
+    referrer = L.referrer(line)
+    search = [L.search_engine(referrer, None).alias("engine"), L.search_keyword(referrer, None).alias("keyword")]
+    lines = (load(spark, data_dir, "web_log")
+             .select(L.client_ip(line).alias("ip"), L.log_time(line).alias("time"), F.get(L.tokens(F.get(L.quote_fields(line), 1)), 1).alias("path"),
+                     "source_file", "line_no", *search)
+             .where("ip <> '' AND time IS NOT NULL"))
+    entry = F.struct("time", "source_file", "line_no", "engine", "keyword")
+    return (_visits(lines.withColumn("entry", entry), gap).where("entry.engine IS NOT NULL AND entry.keyword <> ''")
+            .groupBy("entry.engine", "entry.keyword")
+            .agg(F.count(F.lit(1)).alias("visits"), F.avg("pages").alias("mean_pages"),
+                 F.avg((F.col("pages") <= 1).cast("int")).alias("single_page_share")))
+
+
+KEYWORD_VISITS_SQL = f"""
+WITH l AS (SELECT p.*, r.engine, r.keyword FROM ({PARSE_ACCESS_LOG_SQL}) p
+           LEFT JOIN (SELECT DISTINCT * FROM ({SEARCH_REFERRALS_SQL})) r USING (source_file, line_no)
+           WHERE ip IS NOT NULL AND time IS NOT NULL),
+g AS (SELECT *, lag(time) OVER (PARTITION BY ip ORDER BY time) AS before FROM l),
+v AS (SELECT *, sum(CASE WHEN time - before <= INTERVAL 1800 SECOND THEN 0 ELSE 1 END)
+                OVER (PARTITION BY ip ORDER BY time ROWS UNBOUNDED PRECEDING) AS visit FROM g),
+s AS (SELECT arg_min({{'engine': engine, 'keyword': keyword}}, (time, source_file, line_no)) AS f, count(DISTINCT path) AS pages
+      FROM v GROUP BY ip, visit)
+SELECT f.engine AS engine, f.keyword AS keyword, count(*) AS visits, avg(pages) AS mean_pages,
+       avg(CAST(pages <= 1 AS INTEGER)) AS single_page_share
+FROM s WHERE f.engine IS NOT NULL AND f.keyword <> '' GROUP BY 1, 2"""

@@ -6,6 +6,7 @@ from sparkyard.plans import audit, flights, follows, logs, models, ratings, taxi
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (logs.keyword_visits, logs.KEYWORD_VISITS_SQL),
     (audit.reference_audit, audit.REFERENCE_AUDIT_SQL),
     (logs.access_log_archive, logs.ACCESS_LOG_ARCHIVE_SQL),
     (logs.error_signatures, logs.ERROR_SIGNATURES_SQL),
