@@ -1,13 +1,17 @@
 """Language-model scores of documents from the counts of words and pairs of words.
 
 Words and pairs are counted over all training documents, and the model keeps every
-pair that was seen at least twice.  The most frequent ones, those that make up more
-than a fixed share of the text, are sent to the workers; of these there can only be
-so many.  The pairs among them are in a Bloom filter: once for every level of a
-logarithmic scale that their count reaches.  To look a count up, a worker asks for the
-first level, the second, and so on until the answer is no.  All others, whose number
-grows with the corpus, stay in a table that the words and pairs of the texts are joined to.
-A bit map of hashes spares most pairs that were not kept the way to the join.
+pair that was seen at least twice.  All of them are in a Bloom filter: once for every
+level of a logarithmic scale that their count reaches.  To look a count up, a worker
+asks for the first level, the second, and so on until the answer is no.  The filter
+grows with the corpus.  It is made of segments, each filled by a task from the pairs
+whose hashes belong there, and is sent to the workers in slices of bounded size, one
+after another.  With each slice the workers go through the texts and score the words
+whose pair with the word before belongs to it.
+
+Words are counted exactly.  The most frequent ones, those that make up more than a fixed
+share of the text, are sent to the workers; of these there can only be so many.  The
+others stay in a table that the words of the texts are joined to.
 
 The model gives a word after another the share that the pair has among all pairs
 with that first word, less a discount.  A pair that was not kept gets what its first
@@ -19,11 +23,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,48 +37,75 @@ from sparkyard.llm.tables import table, text_key
 from sparkyard.llm.words import hash_words, mix, split_words
 from sparkyard.session import checkpoint_root
 
-# The smallest shares of all words that a word and a pair need to be sent to the workers. They
-# bound what is sent: at most 1 / share entries of each kind. Rarer ones are found by a join.
-WORD_SHARE, PAIR_SHARE = 2.0 ** -22, 2.0 ** -22
-# Bits of the map of rare pairs. More pairs than bits only make it spare fewer.
-_MAP_BITS = 1 << 28
+# The smallest share of all words that a word needs to be sent to the workers, which bounds what is sent.
+WORD_SHARE = 2.0 ** -22
 # What a pair's count is lowered by, so that every word leaves something over for pairs not seen.
 DISCOUNT = 0.75
+# Bits of a segment of the filter, and segments in a slice: 128 MB.
+SEGMENT_BITS, SLICE = 1 << 23, 128
 _BASE, _HASHES, _BITS = 1.2, 6, 16
 # The token after the last word of a text; also what comes before the first.
 _END = np.uint64(0x5EED)
 
 
-class CountFilter:
-    """A Bloom filter of quantised counts."""
+def _scale() -> np.ndarray:
+    """The smallest count of each level: every count at first, then steps of a fifth."""
+    least = [2]
+    while least[-1] < 1 << 60:
+        least.append(max(least[-1] + 1, int(least[-1] * _BASE)))
+    return np.array(least)
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, least: float):
-        """``counts`` are ``least`` or more."""
-        self.least = least
-        levels = 1 + np.floor(np.log(counts / least) / math.log(_BASE) + 1e-9).astype(np.int64)
-        size = 1 << max(10, math.ceil(math.log2(max(1, int(levels.sum())) * _BITS)))
-        self.bits, self.mask = np.zeros(size >> 3, dtype=np.uint8), np.uint64(size - 1)
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            for at in self._places(keys[levels >= level], level):
-                np.bitwise_or.at(self.bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
 
-    def _places(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        first = mix(keys + np.uint64(level) * np.uint64(0x9E3779B97F4A7C15))
-        step = mix(first) | np.uint64(1)
-        for i in range(_HASHES):
-            yield (first + np.uint64(i) * step) & self.mask
+LEVELS = _scale()
+
+
+def _probe(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where a level of each key starts in its segment, and the step to its next bit."""
+    first = mix(keys + np.array([level], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return first, mix(first) | np.uint64(1)
+
+
+def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
+    return ((keys >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
+
+
+def fill_segment(keys: np.ndarray, counts: np.ndarray, size: int = SEGMENT_BITS) -> np.ndarray:
+    """The bytes of a segment of ``size`` bits (a power of two) that holds ``keys``, whose ``counts`` are 2 or more."""
+    levels, bits = np.searchsorted(LEVELS, counts, side="right"), np.zeros(size, dtype=bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        at, step = _probe(keys[levels >= level], level)
+        for _ in range(_HASHES):
+            bits[at & np.uint64(size - 1)] = True
+            at = at + step
+    return np.packbits(bits, bitorder="little")
+
+
+class CountFilter(NamedTuple):
+    """A slice of a Bloom filter of quantised counts: of its ``segments``, those from number ``first`` on, a row of ``bits`` each."""
+
+    segments: int
+    first: int
+    bits: np.ndarray
+
+    def owns(self, keys: np.ndarray) -> np.ndarray:
+        """Whether the slice is the one to ask for each key."""
+        segment = segment_of(keys, self.segments) - self.first
+        return (segment >= 0) & (segment < len(self.bits))
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """About how often each key was counted; 0 for a key that is not in the filter."""
-        levels, asked = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys))
+        """How often each key was counted, rounded down to its level; 0 for a key that is not in the filter."""
+        size, flat = np.uint64(self.bits.shape[1] * 8), self.bits.reshape(-1)
+        start = (segment_of(keys, self.segments) - self.first).astype(np.uint64) * size
+        levels, asked, level = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys)), 0
         while len(asked):
-            level = int(levels[asked[0]]) + 1
-            there = np.ones(len(asked), dtype=bool)
-            for at in self._places(keys[asked], level):
-                there &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            asked = asked[there]
+            level += 1
+            at, step = _probe(keys[asked], level)
+            for _ in range(_HASHES):
+                bit = start[asked] + (at & (size - np.uint64(1)))
+                there = (flat[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                asked, at, step = asked[there], (at + step)[there], step[there]
             levels[asked] = level
-        return np.where(levels > 0, self.least * _BASE ** (levels - 0.5), 0.0)
+        return np.append(0, LEVELS)[levels]
 
 
 class Tokens(NamedTuple):
@@ -113,16 +146,13 @@ def _summed(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 class Model(NamedTuple):
-    """What workers hold: the frequent words, sorted by hash, the filter of frequent pairs, and the bit map of rare ones."""
+    """The frequent words, sorted by hash, with their counts and what they leave over for pairs not kept."""
 
     total: int
     distinct: int
     word: np.ndarray
     count: np.ndarray
     left_over: np.ndarray
-    pairs: CountFilter
-    pair_least: int
-    rare: np.ndarray
 
 
 def _arrays(counts: DataFrame) -> tuple[np.ndarray, ...]:
@@ -150,57 +180,56 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["before", "after", "n"])
 
 
-def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        before, after = (batch.column(c).to_numpy().view(np.uint64) for c in ("before", "after"))
-        yield pa.RecordBatch.from_arrays([pa.array(pair_key(before, after).view(np.int64)), batch.column("gain")], ["key", "gain"])
+def _segments(pairs: DataFrame, size: int) -> tuple[int, DataFrame]:
+    """The filter of ``pairs (before, after, n)``: how many segments it has, and a row ``segment, bits`` for each with pairs."""
+    levels = pairs.agg(F.sum(1 + F.log(F.col("n") / 2) / math.log(_BASE))).first()[0] or 0
+    segments = max(1, math.ceil(levels * _BITS / size))
 
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = pair_key(*(batch.column(c).to_numpy().view(np.uint64) for c in ("before", "after")))
+            yield pa.RecordBatch.from_arrays([pa.array(segment_of(key, segments)), pa.array(key.view(np.int64)), batch.column("n")],
+                                             ["segment", "key", "n"])
 
-def _bit_map(keys: DataFrame) -> np.ndarray:
-    """A map of ``_MAP_BITS`` bits with the one at each ``key``, modulo their number, set."""
-    at = F.col("key").bitwiseAND(F.lit(_MAP_BITS - 1))
-    pieces = (keys.select(F.shiftright(at, 15).alias("piece"), F.bitmap_bit_position(at + 1).alias("bit"))
-              .groupBy("piece").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow())
-    out = np.zeros((_MAP_BITS >> 15, 1 << 12), dtype=np.uint8)
-    for piece, bits in zip(pieces.column("piece").to_numpy(), pieces.column("bits")):
-        out[piece] = np.frombuffer(bits.as_buffer(), dtype=np.uint8)
-    return out.reshape(-1)
+    def fill(held: pa.Table) -> pa.Table:
+        bits = fill_segment(held.column("key").to_numpy().view(np.uint64), held.column("n").to_numpy(), size)
+        return pa.table({"segment": held.column("segment")[:1], "bits": pa.array([bits.tobytes()], pa.binary())})
 
+    rows = pairs.select("before", "after", "n").mapInArrow(keyed, "segment long, key long, n long")
+    return segments, _stored(rows.groupBy("segment").applyInArrow(fill, "segment long, bits binary"))
 
-def train(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of the column ``text``: what workers hold, and a table ``key, n, gain`` of all other words and pairs.
 
-    ``n`` is a word's count, and 0 for a pair.  ``gain`` is what each occurrence adds to log10
-    of a text's probability, over that of a word seen once and of a pair not kept.
-    """
+def slices(segments: int, rows: DataFrame, size: int, together: int) -> Iterator[CountFilter]:
+    """The filter of segments of ``size`` bits in slices of ``together`` segments."""
+    for first in range(0, segments, together):
+        bits = np.zeros((min(together, segments - first), size // 8), dtype=np.uint8)
+        found = rows.where(F.col("segment").between(first, first + len(bits) - 1)).toArrow()
+        for segment, held in zip(found.column("segment").to_numpy(), found.column("bits")):
+            bits[segment - first] = np.frombuffer(held.as_buffer(), dtype=np.uint8)
+        yield CountFilter(segments, first, bits)
+
+
+def train(texts: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
+    """The model of the column ``text``: the frequent words, a table ``key, n, left_over`` of all others, and the pairs."""
     checkpoint_root(texts.sparkSession)
     only = texts.select(F.coalesce("text", F.lit("")).alias("text"))
     counted = only.mapInArrow(lambda b: _summed(tokenize(p.column(0)).token for p in _parts(b, 0)), "key long, n long")
     counts = _stored(counted.groupBy("key").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least, pair_least = (max(2, math.ceil(total * share)) for share in (WORD_SHARE, PAIR_SHARE))
+    least = max(2, math.ceil(total * WORD_SHARE))
 
     pairs = _stored(only.mapInArrow(_count_pairs, "before long, after long, n long").groupBy("before", "after")
-                    .agg(F.sum("n").alias("n")).where(F.col("n") >= 2)
-                    .join(counts.select(F.col("key").alias("after"), F.col("n").alias("after_n")), "after"))
-    followed = pairs.groupBy("before").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"), F.sum("after_n").alias("owned"))
+                    .agg(F.sum("n").alias("n")).where(F.col("n") >= 2))
+    followed = (pairs.join(counts.select(F.col("key").alias("after"), F.col("n").alias("after_n")), "after")
+                .groupBy("before").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"), F.sum("after_n").alias("owned")))
     left_over = (F.greatest(1 - F.col("taken") / F.col("n"), F.lit(1e-6))
                  / F.greatest(1 - F.col("owned") / (total + 1), F.lit(1e-6)))
     words = _stored(counts.join(followed.withColumnRenamed("before", "key"), "key", "left")
                     .select("key", "n", F.coalesce(left_over, F.lit(1.0)).alias("left_over")))
-
     word, count, left = _arrays(words.where(F.col("n") >= least))
     order = np.argsort(word.view(np.uint64))
-    before, after, together = _arrays(pairs.where(F.col("n") >= pair_least).select("before", "after", "n"))
-    frequent = CountFilter(pair_key(before.view(np.uint64), after.view(np.uint64)), together, pair_least)
-    gain = F.log10((F.col("n") - DISCOUNT) / F.col("before_n")) - F.log10(F.col("left_over") * F.col("after_n") / (total + 1))
-    rare_pairs = (pairs.where(F.col("n") < pair_least)
-                  .join(words.select(F.col("key").alias("before"), F.col("n").alias("before_n"), "left_over"), "before")
-                  .select("before", "after", gain.alias("gain")).mapInArrow(_keyed, "key long, gain double"))
-    rare_pairs = _stored(rare_pairs)
-    model = Model(total, distinct, word.view(np.uint64)[order], count[order], left[order], frequent, pair_least, _bit_map(rare_pairs))
-    rare_words = words.where(F.col("n") < least).select("key", "n", F.log10(F.col("n") * F.col("left_over")).alias("gain"))
-    return model, rare_words.unionByName(rare_pairs.withColumn("n", F.lit(0).cast("bigint")))
+    model = Model(total, distinct, word.view(np.uint64)[order], count[order], left[order])
+    return model, words.where(F.col("n") < least), pairs
 
 
 def _find(words: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -211,24 +240,53 @@ def _find(words: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(words[at] == wanted, at, -1)
 
 
-def log_probability(model: Model, tokens: Tokens, at: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """log10 of the probability of each text without the gains of rare words and pairs, and the keys of tokens'
-    pairs with the token before; 0 for a pair that the filter holds or that was not kept.  ``at`` has the tokens' places in the model."""
-    before = np.concatenate([_find(model.word, np.array([_END])), at[:-1]])
-    # Place -1 is that of a word that the model does not hold.
-    count, left_over = np.append(model.count, 1), np.append(model.left_over, 1.0)
-    pairs, together = pair_keys(tokens.token), np.zeros(len(at))
-    both = np.flatnonzero((count[at] >= model.pair_least) & (count[before] >= model.pair_least))
-    pair, same = np.unique(pairs[both], return_inverse=True)
-    together[both] = model.pairs.counts(pair)[same]
-    held = together > 0
-    bit = pairs & np.uint64(_MAP_BITS - 1)
-    kept = (model.rare[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-    chance = np.where(held, np.minimum((together - DISCOUNT) / count[before], 1), left_over[before] * count[at] / (model.total + 1))
-    return np.bincount(tokens.text, weights=np.log10(chance), minlength=texts), np.where(held | ~kept, np.uint64(0), pairs)
-
-
-def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
+def _score(batches: Iterator[pa.RecordBatch], model: Model, pairs: CountFilter) -> Iterator[pa.RecordBatch]:
+    """Sums over the tokens of each text whose pairs the slice ``pairs`` owns, and the rare words among them.
+
+    log10 of a token's probability is a sum of terms of its pair, of the token and of the one before.
+    Terms of frequent words are summed here.  A rare word has a row for each text, with the ``times``
+    it occurs, how often log10 of its count is to be added (``counted``), and how often that of what it leaves over (``opens``).
+    """
+    # Place -1 is that of a word that the model does not hold; its terms are 0 here.
+    weight = math.log10(model.total + model.distinct + 1)
+    count, known_base = np.append(np.log10(model.count), 0.0), np.append(np.log10(model.count + 1.0), 0.0)
+    left_over, most = np.append(np.log10(model.left_over), 0.0), np.append(model.count, np.iinfo(np.int64).max)
+    for part in _parts(batches, 3):
+        size, (token, text) = len(part), tokenize(part.column(3))
+        key, before = pair_keys(token), np.concatenate([[_END], token[:-1]])
+        at = _find(model.word, token)
+        at_before = np.concatenate([_find(model.word, np.array([_END])), at[:-1]])
+        mine = pairs.owns(key)
+        token, text, key, before, at, at_before = (x[mine] for x in (token, text, key, before, at, at_before))
+        unique, same = np.unique(key, return_inverse=True)
+        together = np.minimum(pairs.counts(unique)[same], most[at_before])
+        held = together > 0
+        chance = np.where(held, np.log10(np.maximum(together, 1) - DISCOUNT) - count[at_before],
+                          left_over[at_before] + count[at] - math.log10(model.total + 1))
+        summed = lambda values: np.bincount(text, weights=values, minlength=size)
+        length = np.bincount(text, minlength=size)
+        own = pa.StructArray.from_arrays(
+            [part.column(2), pa.array(np.full(size, int(pairs.first == 0))), pa.array(length),
+             pa.array(np.bincount(text[at >= 0], minlength=size)), pa.array(summed(known_base[at]) - weight * length),
+             pa.array(summed(chance))], ["held_out", "rows", "tokens", "known", "base", "score"])
+
+        rare, rare_before = at < 0, at_before < 0
+        word, which = np.unique(np.concatenate([token[rare], before[rare_before]]), return_inverse=True)
+        sought, row = np.unique(np.concatenate([text[rare], text[rare_before]]) << 32 | which, return_inverse=True)
+        tally = lambda tokens, befores: pa.array(np.concatenate([np.zeros(size, dtype=np.int64), np.bincount(
+            row, weights=np.concatenate([tokens, befores]), minlength=len(sought)).astype(np.int64)]))
+        leads = held[rare_before].astype(np.int64)
+        # A text's own sums have a row too, whose key is no word's and differs from text to text.
+        alone = mix(part.column(1).fill_null(0).to_numpy().view(np.uint64) + np.uint64(1))
+        yield pa.RecordBatch.from_arrays(
+            [*part.select(["doc_id", "text_key"]).take(pa.array(np.concatenate([np.arange(size), sought >> 32]))).columns,
+             pa.array(np.concatenate([alone, word[sought & 0xFFFFFFFF]]).view(np.int64)),
+             tally(np.ones(rare.sum()), np.zeros(len(leads))), tally(~held[rare], -leads), tally(np.zeros(rare.sum()), 1 - leads),
+             pa.concat_arrays([own, pa.nulls(len(sought), own.type)])],
+            ["doc_id", "text_key", "key", "times", "counted", "opens", "own"])
+
+
+def score_documents(docs: DataFrame, held_out: Column, segment_bits: int = SEGMENT_BITS, slice_segments: int = SLICE) -> DataFrame:
     """Score every text of ``docs (doc_id, text)`` by a model of those that are not held out.
 
     Words are runs of characters other than ASCII white space, A-Z in lower case;
@@ -236,49 +294,35 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
     ``n_known`` counts tokens that occur in training; ``base_score`` is log10 of
     the probability under exact word counts plus one; ``score`` is the model's.
+    The filter of pairs is sent to the workers in slices of ``slice_segments`` segments of ``segment_bits`` bits.
     """
-    spark = docs.sparkSession
+    sc = docs.sparkSession.sparkContext
     rows = docs.select("doc_id", text_key().alias("text_key"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    model, rare = train(rows.where(~F.col("held_out")))
-    shared = spark.sparkContext.broadcast(model)
-    weight = math.log10(model.total + model.distinct + 1)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = shared.value
-        for part in _parts(batches, 3):
-            size, tokens = len(part), tokenize(part.column(3))
-            at = _find(fitted.word, tokens.token)
-            known = at >= 0
-            length = np.bincount(tokens.text, minlength=size)
-            base = np.bincount(tokens.text[known], weights=np.log10(fitted.count[at[known]] + 1.0), minlength=size) - weight * length
-            chance, pairs = log_probability(fitted, tokens, at, size)
-            own = pa.StructArray.from_arrays(
-                [part.column(2), pa.array(length), pa.array(np.bincount(tokens.text[known], minlength=size)), pa.array(base), pa.array(chance, pa.float64())],
-                ["held_out", "tokens", "known", "base", "score"])
-            # Rare words and pairs are looked up by a join: a row for each in a text. A text's own
-            # sums have a row too, whose key is no word's and differs from text to text.
-            key, which = np.unique(np.concatenate([tokens.token[~known], pairs[pairs > 0]]), return_inverse=True)
-            sought, n = np.unique(np.concatenate([tokens.text[~known], tokens.text[pairs > 0]]) << 32 | which, return_counts=True)
-            text = np.concatenate([np.arange(size), sought >> 32])
-            alone = mix(part.column(1).fill_null(0).to_numpy().view(np.uint64) + np.uint64(1))
-            yield pa.RecordBatch.from_arrays(
-                [*part.select(["doc_id", "text_key"]).take(pa.array(text)).columns,
-                 pa.array(np.concatenate([alone, key[sought & 0xFFFFFFFF]]).view(np.int64)),
-                 pa.array(np.concatenate([np.zeros(size, dtype=np.int64), n])), pa.concat_arrays([own, pa.nulls(len(n), own.type)])],
-                ["doc_id", "text_key", "key", "times", "own"])
-
-    parts = rows.mapInArrow(score, "doc_id long, text_key long, key long, times long, "
-                                   "own struct<held_out: boolean, tokens: long, known: long, base: double, score: double>")
-    times, seen = F.col("times"), F.coalesce("n", F.lit(0))
+    model, rare, pairs = train(rows.where(~F.col("held_out")))
+    words = sc.broadcast(model)
     own = lambda field: F.coalesce(F.col("own")[field], F.lit(0))
-    sums = (parts.join(rare, "key", "left").where(F.col("own").isNotNull() | F.col("gain").isNotNull())
-            .groupBy("doc_id", "text_key").agg(
-        F.max(F.col("own")["held_out"]).alias("held_out"), F.count("own").alias("rows"), F.sum(own("tokens")).alias("tokens"),
-        F.sum(own("known") + F.when(seen > 0, times).otherwise(0)).alias("known"),
-        F.sum(own("base") + times * F.log10(seen + 1)).alias("base"),
-        F.sum(own("score") + times * F.coalesce("gain", F.lit(0.0))).alias("score")))
+    seen, left_over = F.coalesce("n", F.lit(0)), F.coalesce("left_over", F.lit(1.0))
+    sums = {"rows": own("rows"), "tokens": own("tokens"), "known": own("known") + F.when(seen > 0, F.col("times")).otherwise(0),
+            "base": own("base") + F.col("times") * F.log10(seen + 1),
+            "score": own("score") + F.col("counted") * F.log10(F.greatest(seen, F.lit(1))) + F.col("opens") * F.log10(left_over)}
+
+    def scored(part: Broadcast) -> DataFrame:
+        found = rows.mapInArrow(lambda batches: _score(batches, words.value, part.value),
+                                "doc_id long, text_key long, key long, times long, counted long, opens long, own struct<held_out: boolean, "
+                                "rows: long, tokens: long, known: long, base: double, score: double>")
+        return (found.join(rare, "key", "left").where(F.col("own").isNotNull() | F.col("n").isNotNull()).groupBy("doc_id", "text_key")
+                .agg(F.max(F.col("own")["held_out"]).alias("held_out"), *(F.sum(value).alias(name) for name, value in sums.items())))
+
+    passes = []
+    for part in slices(*_segments(pairs, segment_bits), segment_bits, slice_segments):
+        sent = sc.broadcast(part)
+        # Stored, so that the workers can forget one slice before the next comes.
+        passes.append(_stored(scored(sent)))
+        sent.destroy()
+    whole = reduce(DataFrame.unionByName, passes).groupBy("doc_id", "text_key").agg(
+        F.max("held_out").alias("held_out"), *(F.sum(name).alias(name) for name in sums))
     # Rows equal in id and text were summed together.
-    return (sums.withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
+    return (whole.withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
             .select("doc_id", "held_out", F.expr("tokens div rows").alias("n_tokens"), F.expr("known div rows").alias("n_known"),
                     F.lit(model.total).cast("bigint").alias("train_tokens"), (F.col("base") / F.col("rows")).alias("base_score"),
                     (F.col("score") / F.col("rows")).alias("score")))

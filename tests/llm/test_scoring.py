@@ -11,12 +11,19 @@ from sparkyard.llm import scoring
 from sparkyard.llm.scoring import CountFilter, document_scores
 
 
-def test_filter_returns_counts_to_within_a_level():
+def test_filter_returns_counts_rounded_down_to_a_level():
     rng = np.random.default_rng(0)
-    keys, counts = rng.integers(0, 1 << 63, 5000, dtype=np.uint64), rng.integers(3, 10 ** 6, 5000)
-    found = CountFilter(keys, counts, 3)
-    assert (np.abs(np.log(found.counts(keys) / counts)) < 0.2).mean() > 0.995
-    assert (found.counts(rng.integers(0, 1 << 63, 5000, dtype=np.uint64)) > 0).mean() < 0.01
+    keys, counts = rng.integers(0, 1 << 63, 5000, dtype=np.uint64) * np.uint64(2), rng.integers(2, 10 ** 6, 5000)
+    counts[:1000] = rng.integers(2, 11, 1000)
+    segments = [scoring.fill_segment(keys[at], counts[at]) for i in range(3) for at in [scoring.segment_of(keys, 3) == i]]
+    whole = CountFilter(3, 0, np.stack(segments))
+    found = whole.counts(keys)
+    assert (found[:1000] == counts[:1000]).mean() > 0.995
+    assert ((found <= counts) & (found * 1.2 + 1 > counts)).mean() > 0.995
+    assert (whole.counts(rng.integers(0, 1 << 63, 5000, dtype=np.uint64)) > 0).mean() < 0.01
+    last = CountFilter(3, 2, segments[2][None])
+    mine = last.owns(keys)
+    assert 0 < mine.sum() < 5000 and (last.counts(keys[mine]) == found[mine]).all()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -39,16 +46,16 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark, sf00
     assert sum(r["score"] for r in out) > sum(r["base_score"] for r in out)
 
 
-@pytest.mark.parametrize("share", [None, 1.0])
-def test_scores_follow_the_counts_of_all_words_and_pairs(spark, monkeypatch, share):
-    """A share of 1 leaves all words and pairs to the join; the usual ones leave it nothing in so small a corpus."""
+@pytest.mark.parametrize("share, segment_bits", [(None, None), (1.0, None), (None, 1 << 12), (1.0, 1 << 12)])
+def test_scores_follow_the_counts_of_all_words_and_pairs(spark, monkeypatch, share, segment_bits):
+    """A share of 1 leaves all words to the join; small segments make a filter of several slices."""
     if share:
         monkeypatch.setattr(scoring, "WORD_SHARE", share)
-        monkeypatch.setattr(scoring, "PAIR_SHARE", share)
+    small = {"segment_bits": segment_bits, "slice_segments": 2} if segment_bits else {}
     rng = np.random.default_rng(1)
     texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.5, 40) % 300) for _ in range(200)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = dict(scoring.score_documents(docs, F.col("doc_id") >= 150).select("doc_id", "score").collect())
+    got = dict(scoring.score_documents(docs, F.col("doc_id") >= 150, **small).select("doc_id", "score").collect())
     split = [[*t.split(), "\n"] for t in texts]
     words = Counter(w for t in split[:150] for w in t)
     pairs = Counter(p for t in split[:150] for p in zip(["\n", *t], t))
@@ -60,12 +67,14 @@ def test_scores_follow_the_counts_of_all_words_and_pairs(spark, monkeypatch, sha
 
     def chance(a, b):
         if (a, b) in pairs:
-            return (pairs[a, b] - scoring.DISCOUNT) / words[a]
+            # The filter rounds counts down to levels.
+            return (max(x for x in scoring.LEVELS if x <= pairs[a, b]) - scoring.DISCOUNT) / words[a]
         return (1 - taken[a]) / (1 - owned[a]) * max(words[b], 1) / (total + 1)
 
     want = [sum(math.log10(chance(a, b)) for a, b in zip(["\n", *t], t)) for t in split]
-    # The filter rounds counts to levels.
-    assert np.allclose([got[i] for i in range(200)], want, rtol=1e-9 if share else 0.05)
+    # The filter takes a pair in a thousand for one that it holds.
+    close = np.isclose([got[i] for i in range(200)], want, rtol=1e-9)
+    assert close.mean() > 0.95 and np.allclose([got[i] for i in range(200)], want, rtol=0.05)
 
 
 def test_pairs_and_words_seen_a_few_times_count_in_a_large_corpus(spark):
