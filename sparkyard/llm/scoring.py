@@ -43,7 +43,9 @@ WORD_SHARE = 2.0 ** -22
 DISCOUNT = 0.75
 # Bits of a segment of the filter, and segments in a slice: 128 MB.
 SEGMENT_BITS, SLICE = 1 << 23, 128
-_BASE, _HASHES, _BITS = 1.2, 6, 16
+_BASE, _BITS = 1.2, 16
+# A level of a key sets three bits in each of two 64-bit words, so that a question reads two places. Where a hash holds the three.
+_WORDS, _PLACES = 2, [np.uint64(at) for at in (44, 50, 56)]
 # The token after the last word of a text; also what comes before the first.
 _END = np.uint64(0x5EED)
 
@@ -59,10 +61,9 @@ def _scale() -> np.ndarray:
 LEVELS = _scale()
 
 
-def _probe(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where a level of each key starts in its segment, and the step to its next bit."""
-    first = mix(keys + np.array([level], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return first, mix(first) | np.uint64(1)
+def _first(keys: np.ndarray, level: int) -> np.ndarray:
+    """The hash that places a level of each key in its first word; its own hash does so for the next."""
+    return mix(keys + np.array([level], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
@@ -73,10 +74,11 @@ def fill_segment(keys: np.ndarray, counts: np.ndarray, size: int = SEGMENT_BITS)
     """The bytes of a segment of ``size`` bits (a power of two) that holds ``keys``, whose ``counts`` are 2 or more."""
     levels, bits = np.searchsorted(LEVELS, counts, side="right"), np.zeros(size, dtype=bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        at, step = _probe(keys[levels >= level], level)
-        for _ in range(_HASHES):
-            bits[at & np.uint64(size - 1)] = True
-            at = at + step
+        at = _first(keys[levels >= level], level)
+        for _ in range(_WORDS):
+            for place in _PLACES:
+                bits[(at & np.uint64(size // 64 - 1)) * np.uint64(64) + (at >> place & np.uint64(63))] = True
+            at = mix(at)
     return np.packbits(bits, bitorder="little")
 
 
@@ -94,16 +96,16 @@ class CountFilter(NamedTuple):
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """How often each key was counted, rounded down to its level; 0 for a key that is not in the filter."""
-        size, flat = np.uint64(self.bits.shape[1] * 8), self.bits.reshape(-1)
+        size, flat = np.uint64(self.bits.shape[1] // 8), self.bits.reshape(-1).view("<u8")
         start = (segment_of(keys, self.segments) - self.first).astype(np.uint64) * size
         levels, asked, level = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys)), 0
         while len(asked):
             level += 1
-            at, step = _probe(keys[asked], level)
-            for _ in range(_HASHES):
-                bit = start[asked] + (at & (size - np.uint64(1)))
-                there = (flat[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                asked, at, step = asked[there], (at + step)[there], step[there]
+            at = _first(keys[asked], level)
+            for _ in range(_WORDS):
+                wanted = np.bitwise_or.reduce([np.uint64(1) << (at >> place & np.uint64(63)) for place in _PLACES])
+                there = flat[start[asked] + (at & (size - np.uint64(1)))] & wanted == wanted
+                asked, at = asked[there], mix(at[there])
             levels[asked] = level
         return np.append(0, LEVELS)[levels]
 
@@ -254,7 +256,8 @@ def _score(batches: Iterator[pa.RecordBatch], model: Model, pairs: CountFilter)
     for part in _parts(batches, 3):
         size, (token, text) = len(part), tokenize(part.column(3))
         key, before = pair_keys(token), np.concatenate([[_END], token[:-1]])
-        at = _find(model.word, token)
+        different, same = np.unique(token, return_inverse=True)
+        at = _find(model.word, different)[same]
         at_before = np.concatenate([_find(model.word, np.array([_END])), at[:-1]])
         mine = pairs.owns(key)
         token, text, key, before, at, at_before = (x[mine] for x in (token, text, key, before, at, at_before))
