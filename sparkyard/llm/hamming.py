@@ -5,7 +5,9 @@ codes differ in at most m * (r + 1) - 1 bits, some segment differs in at most r
 bits.  So once every segment has been searched out to radius r, every code
 within that distance has been seen.  The radius grows from 0, for the queries
 still open, until the k-th verified distance is covered; ties at the k-th
-distance are then covered too, and are settled by the lower id.
+distance are then covered too, and are settled by the lower id.  A code that is
+seen before its distance is covered may not be seen again in time, so it is kept
+unless k nearer ones are known.
 
 Equal codes are one index entry that keeps its k lowest ids, so a very common
 code costs no more than a rare one.
@@ -47,7 +49,7 @@ def _segment(code: str, shift: int, width: int) -> Column:
 def _by_segment(codes: DataFrame, code: str, segments: list[tuple[int, int]]) -> DataFrame:
     parts = F.array(*[F.struct(F.lit(s).alias("segment"), _segment(code, *cut).alias("value"))
                       for s, cut in enumerate(segments)])
-    return codes.select(code, F.inline(parts))
+    return codes.select("*", F.inline(parts))
 
 
 def _within(codes: DataFrame, code: str, segments: list[tuple[int, int]], radius: int) -> DataFrame:
@@ -67,7 +69,7 @@ def _within(codes: DataFrame, code: str, segments: list[tuple[int, int]], radius
                 .withColumn("value", F.col("value").bitwiseXOR(F.expr("shiftleft(1L, bit)"))))
         if flip == 0:
             rows = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), code, "segment", "bit")
-    return rows.select(code, "segment", "value")
+    return rows.drop("bit")
 
 
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, bits: int = 64) -> DataFrame:
@@ -89,33 +91,36 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, bits: int =
     # Segments of about log2(size) bits keep about one code in a bucket at any size.
     m = max(1, min(bits, round(bits / max(1.0, math.log2(max(index.count(), 2))))))
     segments = _segments(bits, m)
-    entries = _by_segment(index, "code", segments)
+    entries = _by_segment(index.select("code"), "code", segments)
 
     asked = (queries.where("id is not null and code is not null")
              .select(F.col("id").alias("query_id"), F.col("code").alias("query_code")).distinct())
-    waiting = asked.select("query_code").distinct().checkpoint()
+    # No code beyond ``reach`` can be among the k + 1 nearest ids of its query.
+    waiting = asked.select("query_code", F.lit(bits).alias("reach")).distinct().checkpoint()
     distance = F.bit_count(F.col("code").bitwiseXOR(F.col("query_code"))).cast("int")
     found = best = None
     widest = max(width for _, width in segments)
     for radius in range(widest + 1):
         probes = _within(waiting, "query_code", segments, radius)
-        # Codes beyond the covered distance will be met again at a later radius.
         covered = bits if radius == widest else m * (radius + 1) - 1
-        near = (probes.join(entries, ["segment", "value"]).where(distance <= covered)
+        near = (probes.join(entries, ["segment", "value"]).where(distance <= F.col("reach"))
                 .select("query_code", "code", distance.alias("distance")))
         found = (near if found is None else near.union(found)).distinct().checkpoint()
         ids = (found.join(index, "code").select("query_code", "distance", F.explode("ids").alias("id"))
                .groupBy("query_code", "id").agg(F.min("distance").alias("distance")))
         nearest = Window.partitionBy("query_code").orderBy("distance", "id")
-        ids = ids.withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= k + 1)
-        answered = (ids.groupBy("query_code").agg(F.count(F.lit(1)).alias("_n"))
-                    .where(F.lit(radius == widest) | (F.col("_n") > k)).select("query_code")).checkpoint()
-        answers = ids.join(answered, "query_code", "left_semi").select("query_code", "id", "distance").checkpoint()
+        ids = ids.withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= k + 1).checkpoint()
+        known = (ids.groupBy("query_code").agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("reach"))
+                 .where(F.col("_n") > k).select("query_code", "reach"))
+        open_queries = (waiting.select("query_code").join(known, "query_code", "left")
+                        .select("query_code", F.coalesce("reach", F.lit(bits)).alias("reach")))
+        waiting = open_queries.where(F.lit(radius < widest) & (F.col("reach") > covered)).checkpoint()
+        answers = ids.join(waiting, "query_code", "left_anti").select("query_code", "id", "distance").checkpoint()
         best = answers if best is None else best.union(answers)
-        waiting = waiting.join(answered, "query_code", "left_anti").checkpoint()
         if waiting.isEmpty():
             break
-        found = found.join(answered, "query_code", "left_anti")
+        found = (found.join(waiting, "query_code").where(F.col("distance") <= F.col("reach"))
+                 .select("query_code", "code", "distance"))
     nearest = Window.partitionBy("query_id").orderBy("distance", "id")
     return (asked.join(best, "query_code").where("id <> query_id")
             .groupBy("query_id", "id").agg(F.min("distance").alias("distance"))

@@ -33,6 +33,16 @@ def test_matches_brute_force_with_ties_copies_and_clusters(spark):
     assert {tuple(r) for r in got.collect()} == brute(codes, queries, 5)
 
 
+def test_a_near_code_whose_bits_differ_in_one_segment_is_found(spark):
+    # Made-up codes: 256 give segments of 8 bits. Number 1 differs from the query in 8 bits of one segment,
+    # numbers 2 to 4 in 9 bits of all, and the rest in far more.
+    codes = [(0, 0), (1, 0xFF)] + [(i, 0x0101010101010103 << i - 2) for i in (2, 3, 4)]
+    codes += [(i, 0x7F7F7F7F7F7F0000 ^ i) for i in range(5, 256)]
+    df = spark.createDataFrame(codes, "id long, code long")
+    got = nearest_codes(df, df.where("id = 0"), 2)
+    assert {tuple(r) for r in got.collect()} == brute(codes, codes[:1], 2) == {(0, 1, 1, 8), (0, 2, 2, 9)}
+
+
 def test_few_codes_and_none(spark):
     df = spark.createDataFrame([(1, 0), (2, 7)], "id long, code long")
     assert [tuple(r) for r in nearest_codes(df, df.where("id = 1"), 5).collect()] == [(1, 1, 2, 3)]
