@@ -15,6 +15,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkyard.operators.ranges import with_position
 from sparkyard.operators.relational import top_k_per_group
 from sparkyard.session import checkpoint_root
 
@@ -382,19 +383,69 @@ def core_numbers(edges: DataFrame) -> DataFrame:
             .select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core")))
 
 
+# As many hubs at most: there are 2^n sets of them that a vertex can link to.
+MOST_HUBS = 6
+
+
+def _hubs(e: DataFrame) -> list:
+    """The vertices that join the most pairs of others, if each joins more of them than there are edges."""
+    into = e.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("_in"))
+    out = e.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_out"))
+    pairs = into.join(out, "id").select("id", (F.col("_in") * F.col("_out")).alias("_pairs"))
+    return [r.id for r in pairs.where(F.col("_pairs") > e.count()).orderBy(F.desc("_pairs"), "id").limit(MOST_HUBS).collect()]
+
+
+def _linked_by_hubs(e: DataFrame, hubs: list, k: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the ``hubs`` link to, once for every set of hubs that some vertex links to.
+
+    Returns the sets ``id, hubs`` (a bit for each hub), the targets ``hubs, suggested, common``,
+    and for each vertex the first targets of its set: enough for ``k`` that it doesn't link to.
+    """
+    bits = F.sum(F.coalesce(*[F.when(F.col("dst") == h, F.lit(1 << i)) for i, h in enumerate(hubs)]))
+    sets = e.where(F.col("dst").isin(hubs)).groupBy(F.col("src").alias("id")).agg(bits.alias("hubs"))
+    members = F.array_compact(F.array(*[F.when(F.col("hubs").bitwiseAND(F.lit(1 << i)) > 0, F.lit(h))
+                                        for i, h in enumerate(hubs)]))
+    targets = (sets.select("hubs").distinct().select("hubs", F.explode(members).alias("via"))
+               .join(e.toDF("via", "suggested"), "via").groupBy("hubs", "suggested")
+               .agg(F.count(F.lit(1)).alias("common"))).persist()
+    listed = with_position(targets, ["hubs", F.desc("common"), "suggested"], "place").persist()
+    bounds = listed.groupBy("hubs").agg(F.min("place").alias("_from"), F.max("place").alias("_to"))
+    # A vertex passes over itself and what it links to already.
+    enough = e.groupBy(F.col("src").alias("id")).agg((F.count(F.lit(1)) + k).alias("_n"))
+    first = (sets.join(enough, "id").join(bounds, "hubs")
+             .select("id", F.explode(F.sequence("_from", F.least(F.col("_from") + F.col("_n"), "_to"))).alias("place"))
+             .join(listed.select("place", "suggested", "common"), "place").select("id", "suggested", "common"))
+    return sets, targets, first
+
+
 def suggested_links(edges: DataFrame, k: int = 10) -> DataFrame:
     """For each ``src``, the ``k`` vertices to which most of its targets link and it doesn't itself.
 
     ``common`` counts these targets; ties go to the lower id. Repeated edges and
     self-loops change nothing.
+
+    A hub with many links in and out would join a large part of all pairs. What hubs link to
+    is therefore counted once for all vertices that link to the same hubs, and each takes
+    from that ranking only as much as it can need.
     """
-    e = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    e = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().persist()
     known = e.toDF("id", "suggested")
-    return top_k_per_group(
-        e.toDF("id", "via").join(e.toDF("via", "suggested"), "via").where("id <> suggested")
-        .groupBy("id", "suggested").agg(F.count(F.lit(1)).alias("common"))
-        .join(known, ["id", "suggested"], "left_anti"),
-        "id", [F.desc("common"), F.asc("suggested")], k).select("id", "suggested", "rank", "common")
+    hubs = _hubs(e)
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_k_per_group(found, "id", [F.desc("common"), F.asc("suggested")], k)
+
+    found = (e.where(~F.col("dst").isin(hubs)).toDF("id", "via").join(e.toDF("via", "suggested"), "via")
+             .where("id <> suggested").groupBy("id", "suggested").agg(F.count(F.lit(1)).alias("common"))
+             .join(known, ["id", "suggested"], "left_anti"))
+    if hubs:
+        sets, targets, first = _linked_by_hubs(e, hubs, k)
+        more = targets.withColumnRenamed("common", "_more")
+        found = (found.join(sets, "id", "left").join(more, ["hubs", "suggested"], "left")
+                 .select("id", "suggested", (F.col("common") + F.coalesce("_more", F.lit(0))).alias("common")))
+        first = first.where("id <> suggested").join(known, ["id", "suggested"], "left_anti")
+        found = (best(found).unionByName(best(first)).groupBy("id", "suggested").agg(F.max("common").alias("common")))
+    return best(found).select("id", "suggested", "rank", "common")
 
 
 # ------------------------------------------------------------------ triangles, labels, hops

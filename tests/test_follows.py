@@ -141,3 +141,25 @@ def test_jobs_over_an_edge_file(spark, tmp_path):
         best = sorted((-n, c) for c, n in common.items() if n)[:4]
         expected |= {(v, c, rank, -n) for rank, (n, c) in enumerate(best, 1)}
     assert {tuple(r) for r in P.follow_suggestions(spark, str(tmp_path), k=4).collect()} == expected
+
+
+def test_suggestions_through_hubs_are_whole_and_counted_once_for_all_followers(spark):
+    import random
+    from collections import Counter, defaultdict
+    from sparkyard.operators.graph import _hubs, suggested_links
+    rng = random.Random(5)
+    edges = {(a, rng.randrange(120)) for a in range(120) for _ in range(3)}
+    edges |= {(a, h) for h in (7, 50, 90) for a in range(120) if rng.random() < 0.6}
+    edges |= {(h, b) for h in (7, 50, 90) for b in range(120) if rng.random() < 0.4}
+    df = spark.createDataFrame(sorted(edges), "src long, dst long")
+    assert {7, 50, 90} <= set(_hubs(df))
+    follows = defaultdict(set)
+    for a, b in edges:
+        if a != b:
+            follows[a].add(b)
+    expected = set()
+    for a in list(follows):
+        common = Counter(c for b in follows[a] for c in follows.get(b, ()) if c != a and c not in follows[a])
+        best = sorted(common.items(), key=lambda x: (-x[1], x[0]))[:6]
+        expected |= {(a, c, i, n) for i, (c, n) in enumerate(best, 1)}
+    assert {tuple(r) for r in suggested_links(df, 6).collect()} == expected
