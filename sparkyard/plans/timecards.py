@@ -288,7 +288,10 @@ def encode(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def training_set(cards: DataFrame, projects: DataFrame, employees: DataFrame,
                  model_path: str) -> DataFrame:
-    """Fit the dictionaries on all joined rows, save them, and encode every row."""
+    """Fit the dictionaries on all joined rows, save them, and encode every row.
+
+    The joined rows are kept for later steps; the features, which are far wider, are made anew from them.
+    """
     rows = timecard_rows(cards, projects, employees).persist()
     model = feature_pipeline().fit(rows)
     model.write().overwrite().save(model_path)
@@ -308,7 +311,7 @@ def timecard_training_set(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Encoded training rows; the dictionaries and the feature/label exports go under ``out_dir``."""
     out_dir = out_dir or scratch_path(spark, "timecard-training")
     encoded = training_set(load(spark, data_dir, "timecards"), load(spark, data_dir, "projects"),
-                           load(spark, data_dir, "employees"), f"{out_dir}/dictionaries").persist()
+                           load(spark, data_dir, "employees"), f"{out_dir}/dictionaries")
     export_training_set(encoded, f"{out_dir}/features", f"{out_dir}/labels")
     return encoded
 

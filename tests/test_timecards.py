@@ -52,3 +52,8 @@ def test_ingest_returns_the_position_mapping(spark, sf001):
     assert table.columns == [f"field_{i}" for i in range(11)]
     again, _ = P.ingest_with_mapping(spark.read.parquet(f"{sf001}/employees.parquet"), "employees_mapping_test")
     assert again.count() == spark.read.parquet(f"{sf001}/employees.parquet").count()
+
+
+def test_wide_training_rows_are_not_kept_in_memory(spark, sf001):
+    from sparkyard.plans import timecards
+    assert not timecards.timecard_training_set(spark, sf001).is_cached
