@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StringIndexer, StringIndexerModel
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,12 @@ def vector_of(arrays: Sequence[Column], name: str = "features") -> Column:
     return array_to_vector(F.concat(*arrays)).alias(name)
 
 
+def compressed(df: DataFrame, col: str = "features") -> DataFrame:
+    """Store each vector of ``col`` sparse where that is smaller, as it is with many indicators."""
+    return (VectorAssembler(inputCols=[col], outputCol="_compressed").transform(df)
+            .drop(col).withColumnRenamed("_compressed", col))
+
+
 def scalars(*cols: Column) -> Column:
     """Numeric columns as one double array, for :func:`vector_of`."""
     return F.array(*[c.cast("double") for c in cols])
