@@ -117,3 +117,14 @@ def test_indicators_are_stored_sparse(spark):
     df = spark.createDataFrame([(float(i),) for i in range(50)], "c_idx double")
     rows = X.compressed(df.select("c_idx", X.vector_of([X.indicator_block(df["c_idx"], 50)]))).collect()
     assert all(r.features.indices.tolist() == [r.c_idx] and r.features.size == 50 for r in rows)
+
+
+def test_a_forest_fitted_in_parts_votes_as_a_whole(spark):
+    import random
+    from pyspark.ml.linalg import Vectors
+    from sparkyard.plans.models import _forest_votes
+    rng = random.Random(2)
+    rows = [(float(i % 3), Vectors.dense([rng.random() for _ in range(4)]), i % 4 > 0) for i in range(120)]
+    df = spark.createDataFrame(rows, ["label", "features", "train"])
+    voted = _forest_votes(df.where("train").drop("train"), df, 12, 1, tree_rows=400).collect()
+    assert len(voted) == 120 and sum(r.label == r.prediction for r in voted if r.train) >= 80
