@@ -24,31 +24,38 @@ BLOCK_ITEMS = 1000
 
 
 def item_blocks(entries: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """``entries (u, i, v)`` once for every block that they meet: ``own`` is theirs, ``other`` the one met."""
+    """``entries (u, i, ...)`` once for every block that they meet: ``own`` is theirs, ``other`` the one met."""
     heavy = (entries.groupBy("u").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block_items)
              .select("u", F.ceil(F.col("_n") / block_items).cast("int").alias("blocks")))
     blocks = F.coalesce("blocks", F.lit(1))
     return (entries.join(heavy, "u", "left")
-            .select("u", "i", "v", F.pmod(F.xxhash64("i"), blocks).cast("int").alias("own"),
+            .select(*entries.columns, F.pmod(F.xxhash64("i"), blocks).cast("int").alias("own"),
                     F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")))
 
 
 def pair_moments(entries: DataFrame, user: str, item: str, value: str,
-                 block_items: int = BLOCK_ITEMS) -> DataFrame:
+                 block_items: int = BLOCK_ITEMS, totals: DataFrame | None = None) -> DataFrame:
     """Pair statistics (item_i < item_j) of (user, item, value) entries.
 
-    Each (user, item) must occur at most once in ``entries``.
+    Each (user, item) must occur at most once in ``entries``.  With ``totals`` (see
+    :func:`item_totals`) each pair also has both items' ``n`` and ``s``.  They are joined to
+    the entries, so that the pairs, which are far more, are shuffled only once.
     """
-    dealt = item_blocks(entries.select(F.col(user).cast("long").alias("u"), F.col(item).cast("long").alias("i"),
-                                       F.col(value).cast("double").alias("v")), block_items)
-    left = dealt.select("u", F.col("own").alias("a"), F.col("other").alias("b"),
-                        F.col("i").alias("item_i"), F.col("v").alias("v_i"))
-    right = dealt.select("u", F.col("other").alias("a"), F.col("own").alias("b"),
-                         F.col("i").alias("item_j"), F.col("v").alias("v_j"))
+    rows = entries.select(F.col(user).cast("long").alias("u"), F.col(item).cast("long").alias("i"),
+                          F.col(value).cast("double").alias("v"))
+    kept = []
+    if totals is not None:
+        rows, kept = rows.join(totals.withColumnRenamed("item", "i"), "i"), ["n", "s"]
+    dealt = item_blocks(rows, block_items)
+    left = dealt.select("u", F.col("own").alias("a"), F.col("other").alias("b"), F.col("i").alias("item_i"),
+                        F.col("v").alias("v_i"), *[F.col(c).alias(f"{c}_i") for c in kept])
+    right = dealt.select("u", F.col("other").alias("a"), F.col("own").alias("b"), F.col("i").alias("item_j"),
+                         F.col("v").alias("v_j"), *[F.col(c).alias(f"{c}_j") for c in kept])
     return (left.join(right, ["u", "a", "b"]).where(F.col("item_i") < F.col("item_j"))
             .groupBy("item_i", "item_j")
             .agg(F.count(F.lit(1)).alias("shared"), F.sum(F.col("v_i") * F.col("v_j")).alias("dot"),
-                 F.sum(F.col("v_i") * F.col("v_i")).alias("sq_i"), F.sum(F.col("v_j") * F.col("v_j")).alias("sq_j")))
+                 F.sum(F.col("v_i") * F.col("v_i")).alias("sq_i"), F.sum(F.col("v_j") * F.col("v_j")).alias("sq_j"),
+                 *[F.max(f"{c}_{side}").alias(f"{c}_{side}") for c in kept for side in "ij"]))
 
 
 def item_totals(entries: DataFrame, item: str, value: str) -> DataFrame:
@@ -59,8 +66,6 @@ def item_totals(entries: DataFrame, item: str, value: str) -> DataFrame:
 
 def mirror(pairs: DataFrame, value_cols: list[str]) -> DataFrame:
     """Both directions of upper-triangle pair rows (item_i, item_j, values)."""
-    upper = pairs.select(F.col("item_i").alias("movie_i"), F.col("item_j").alias("movie_j"),
-                         *value_cols)
-    lower = pairs.select(F.col("item_j").alias("movie_i"), F.col("item_i").alias("movie_j"),
-                         *value_cols)
-    return upper.unionByName(lower)
+    def row(i: str, j: str):
+        return F.struct(F.col(i).alias("movie_i"), F.col(j).alias("movie_j"), *value_cols)
+    return pairs.select(F.inline(F.array(row("item_i", "item_j"), row("item_j", "item_i"))))

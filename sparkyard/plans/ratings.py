@@ -11,7 +11,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -247,10 +247,8 @@ def _pairs(entries: DataFrame) -> DataFrame:
     return C.pair_moments(entries, "user_id", "movie_id", "rating")
 
 
-def _with_totals(pairs: DataFrame, totals: DataFrame) -> DataFrame:
-    ti = totals.select(F.col("item").alias("item_i"), F.col("n").alias("n_i"), F.col("s").alias("s_i"))
-    tj = totals.select(F.col("item").alias("item_j"), F.col("n").alias("n_j"), F.col("s").alias("s_j"))
-    return pairs.join(ti, "item_i").join(tj, "item_j")
+def _pairs_with_totals(entries: DataFrame) -> DataFrame:
+    return C.pair_moments(entries, "user_id", "movie_id", "rating", totals=C.item_totals(entries, "movie_id", "rating"))
 
 
 def cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +267,7 @@ COOCCURRENCE_PAIRS_SQL = f"WITH {_POS_SQL} SELECT i AS movie_i, j AS movie_j, sh
 
 def cosine_upper(entries: DataFrame) -> DataFrame:
     """Cosine similarity for pairs i < j: dot / sqrt(s_i) / sqrt(s_j)."""
-    pairs = _with_totals(_pairs(entries), C.item_totals(entries, "movie_id", "rating"))
+    pairs = _pairs_with_totals(entries)
     return pairs.select("item_i", "item_j",
                         (F.col("dot") / F.sqrt("s_i") / F.sqrt("s_j")).alias("similarity"))
 
@@ -297,7 +295,7 @@ UNION ALL SELECT j, i, similarity FROM up"""
 
 def skewed_cosine_upper(entries: DataFrame) -> DataFrame:
     """Cosine with uneven weights for pairs i < j: dot / s_i^0.6 / s_j^0.4."""
-    pairs = _with_totals(_pairs(entries), C.item_totals(entries, "movie_id", "rating"))
+    pairs = _pairs_with_totals(entries)
     return pairs.select("item_i", "item_j",
                         (F.col("dot") / F.pow("s_i", 0.6) / F.pow("s_j", 0.4)).alias("similarity"))
 
@@ -315,7 +313,7 @@ SELECT i AS movie_i, j AS movie_j, similarity FROM up UNION ALL SELECT j, i, sim
 
 def jaccard_upper(entries: DataFrame) -> DataFrame:
     """Jaccard similarity of two movies' users, for pairs i < j."""
-    pairs = _with_totals(_pairs(entries), C.item_totals(entries, "movie_id", "rating"))
+    pairs = _pairs_with_totals(entries)
     return pairs.select("item_i", "item_j",
                         (F.col("shared") / (F.col("n_i") + F.col("n_j") - F.col("shared"))).alias("similarity"))
 
@@ -358,7 +356,7 @@ def llr_similarity(pairs: DataFrame, users: DataFrame) -> DataFrame:
 
 def llr_upper(entries: DataFrame) -> DataFrame:
     """Log-likelihood-ratio similarity for pairs i < j."""
-    pairs = _with_totals(_pairs(entries), C.item_totals(entries, "movie_id", "rating"))
+    pairs = _pairs_with_totals(entries)
     return llr_similarity(pairs, entries.agg(F.count_distinct("user_id").alias("_N")))
 
 
@@ -418,7 +416,7 @@ def similarity_inverse_distance(spark: SparkSession, data_dir: str, min_items: i
     eff = effective_ratings(spark, data_dir).select("user_id", "movie_id", "rating")
     active = eff.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_items)
     kept = eff.join(active.select("user_id"), "user_id", "left_semi")
-    pairs = _with_totals(_pairs(kept), C.item_totals(kept, "movie_id", "rating"))
+    pairs = _pairs_with_totals(kept)
     sim = 1.0 / (1.0 + F.sqrt(F.greatest(F.lit(0.0), F.col("s_i") + F.col("s_j") - 2 * F.col("dot"))))
     return pairs.select(F.col("item_j").alias("movie_a"), F.col("item_i").alias("movie_b"),
                         sim.alias("similarity"))
@@ -436,7 +434,7 @@ FROM pr JOIN tot ti ON pr.i = ti.movie_id JOIN tot tj ON pr.j = tj.movie_id"""
 def similarity_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute difference of cosine against Jaccard over cosine's pairs."""
     entries = positive_entries(spark, data_dir)
-    pairs = _with_totals(_pairs(entries), C.item_totals(entries, "movie_id", "rating"))
+    pairs = _pairs_with_totals(entries)
     both = pairs.select(
         (F.col("dot") / F.sqrt("s_i") / F.sqrt("s_j")).alias("a"),
         (F.col("shared") / (F.col("n_i") + F.col("n_j") - F.col("shared"))).alias("b"))
@@ -490,9 +488,12 @@ def neighbours(similarity: DataFrame, k: int = 50) -> DataFrame:
     """Top-k most similar movies per movie (ties by lower id), min-max scaled among the k."""
     ranked = R.top_k_per_group(similarity, "movie_i",
                                [F.desc(F.round("similarity", 12)), F.asc("movie_j")], k)
-    scaled = R.minmax_per_group(ranked, "movie_i", "similarity")
-    return scaled.select(F.col("movie_i").alias("movie_id"), F.col("movie_j").alias("neighbour"),
-                         "rank", "similarity", "scaled")
+    # At most k rows of a movie are left, so a window over them is small and needs no other pass.
+    kept = Window.partitionBy("movie_i")
+    low, high = F.min("similarity").over(kept), F.max("similarity").over(kept)
+    scaled = F.when(high == low, F.lit(0.5)).otherwise((F.col("similarity") - low) / (high - low))
+    return ranked.select(F.col("movie_i").alias("movie_id"), F.col("movie_j").alias("neighbour"),
+                         "rank", "similarity", scaled.alias("scaled"))
 
 
 def movie_neighbours(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
@@ -510,33 +511,42 @@ SELECT movie_i AS movie_id, movie_j AS neighbour, CAST(rank AS INTEGER) AS rank,
        CASE WHEN mx = mn THEN 0.5 ELSE (similarity - mn) / (mx - mn) END AS scaled FROM k""")
 
 
-def _history(eff: DataFrame) -> DataFrame:
-    return eff.select("user_id", "movie_id")
+def _best_unseen(rated: DataFrame, nb: DataFrame, score: Column, n: int) -> DataFrame:
+    """Per user the n best neighbours of rated movies, without the rated ones.
 
-
-def _best_unseen(scored: DataFrame, eff: DataFrame, n: int) -> DataFrame:
-    unseen = R.exclude_seen(scored, _history(eff), ["user_id", "movie_id"])
-    top = R.top_k_per_group(unseen, "user_id", [F.desc(F.round("score", 12)), F.asc("movie_id")], n)
+    ``rated`` has ``user_id, movie_id, weight``; a movie without a weight only counts as seen.
+    ``score`` is an aggregate over ``scaled`` and ``weight``. A movie's neighbours travel
+    as one row to the user, where they are scored, compared with the seen movies and ranked.
+    """
+    near = (nb.groupBy("movie_id").agg(F.collect_list(F.struct("neighbour", "scaled")).alias("_near"))
+            .select("movie_id", F.col("_near.neighbour").alias("_ids"), F.col("_near.scaled").alias("_scaled")))
+    has_weight = F.col("weight").isNotNull()
+    met = (rated.join(near, "movie_id", "left")
+           .select("user_id", "movie_id", "weight", *[F.when(has_weight, F.col(c)).alias(c) for c in ("_ids", "_scaled")])
+           .repartition("user_id"))
+    seen = F.array(F.struct(F.col("movie_id").alias("movie_id"), F.lit(None).cast("double").alias("scaled")))
+    found = F.zip_with("_ids", "_scaled", lambda i, s: F.struct(i.alias("movie_id"), s.alias("scaled")))
+    scored = (met.select("user_id", "weight", F.inline(F.concat(seen, F.coalesce(found, F.array()))))
+              .groupBy("user_id", "movie_id").agg(score.alias("score"), F.count_if(F.col("scaled").isNull()).alias("_seen"))
+              .where(F.col("_seen") == 0))
+    top = R.top_k_per_group(scored, "user_id", [F.desc(F.round("score", 12)), F.asc("movie_id")], n)
     return top.select("user_id", "movie_id", "rank", "score")
 
 
 def best_match_lists(eff: DataFrame, nb: DataFrame, n: int = 30) -> DataFrame:
     """Per user the n unseen neighbours of positively rated movies with the best scaled similarity to any of them."""
-    liked = eff.where(F.col("rating") > 0).select("user_id", "movie_id")
-    scored = (liked.join(nb.select("movie_id", "neighbour", "scaled"), "movie_id")
-              .groupBy("user_id", F.col("neighbour").alias("movie_id")).agg(F.max("scaled").alias("score")))
-    return _best_unseen(scored, eff, n)
+    rated = eff.select("user_id", "movie_id", F.when(F.col("rating") > 0, F.lit(1.0)).alias("weight"))
+    return _best_unseen(rated, nb, F.max("scaled"), n)
 
 
 def weighted_sum_lists(eff: DataFrame, nb: DataFrame, n: int = 30) -> DataFrame:
     """Per user the n unseen neighbours with the best similarity-weighted mean of the user's min-max scaled ratings."""
-    liked = R.minmax_per_group(eff.where(F.col("rating") > 0).select("user_id", "movie_id", "rating"),
-                               "user_id", "rating", out="r_scaled")
-    sums = (liked.join(nb.select("movie_id", "neighbour", "scaled"), "movie_id")
-            .groupBy("user_id", F.col("neighbour").alias("movie_id"))
-            .agg(F.sum(F.col("scaled") * F.col("r_scaled")).alias("_num"), F.sum("scaled").alias("_den")))
-    score = F.when(F.col("_den") == 0, F.lit(0.0)).otherwise(F.col("_num") / F.col("_den"))
-    return _best_unseen(sums.select("user_id", "movie_id", score.alias("score")), eff, n)
+    liked = eff.select("user_id", "movie_id", F.when(F.col("rating") > 0, F.col("rating")).alias("_liked"))
+    rated = R.minmax_per_group(liked, "user_id", "_liked", out="_weight").select(
+        "user_id", "movie_id", F.when(F.col("_liked").isNotNull(), F.col("_weight")).alias("weight"))
+    total = F.sum("scaled")
+    return _best_unseen(rated, nb, F.when(total == 0, F.lit(0.0)).otherwise(
+        F.sum(F.col("scaled") * F.col("weight")) / total), n)
 
 
 def recommend_by_score(spark: SparkSession, data_dir: str, n: int = 30, k: int = 50) -> DataFrame:
