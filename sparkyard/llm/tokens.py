@@ -35,6 +35,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Bytes of text that are encoded at a time.
 _BLOCK = 4_000_000
 
+# Pairs that are looked up at a time; the tables for it stay small beside the block.
+_LOOKUP = 1 << 17
+
 
 def default_vocabulary() -> str:
     return "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -56,35 +59,37 @@ class Merges:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.bytes_to_token = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        self.bytes_to_token = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         pairs = [(ranks[t[:i]] << 32 | ranks[t[i:]], token) for t, token in ranks.items()
                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         pairs.sort()
         self.pairs = np.array([p for p, _ in pairs], dtype=np.int64)
-        self.forms = np.array([t for _, t in pairs], dtype=np.int64)
+        self.forms = np.array([t for _, t in pairs], dtype=np.int32)
         # Merging into these tokens can open the way to a merge of lower rank.
         parts = np.maximum(self.pairs >> 32, self.pairs & 0xFFFFFFFF)
         self.hasty = set(parts[parts > self.forms].tolist())
 
     def formed(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair forms, or -1."""
-        wanted = left << 32 | right
+        if len(left) > _LOOKUP:
+            return np.concatenate([self.formed(left[i:i + _LOOKUP], right[i:i + _LOOKUP])
+                                   for i in range(0, len(left), _LOOKUP)])
+        wanted = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == wanted, self.forms[at], -1)
+        return np.where(self.pairs[at] == wanted, self.forms[at], np.int32(-1))
 
     def replay(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words, one after another, and the number of ids of each."""
-        lengths = np.array([len(w) for w in words], dtype=np.int64)
-        word = np.repeat(np.arange(len(words)), lengths)
+        lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
         symbol = self.bytes_to_token[np.frombuffer(b"".join(words), dtype=np.uint8)]
         size = len(symbol)
         # Neighbours within a word. Position ``size`` stands for none; its symbol forms no pair.
-        symbol = np.append(symbol, -1)
-        same = word[1:] == word[:-1]
-        after = np.full(size + 1, size)
-        after[:size - 1][same] = np.flatnonzero(same) + 1
-        before = np.full(size + 1, size)
-        before[1:size][same] = np.flatnonzero(same)
+        symbol = np.append(symbol, np.int32(-1))
+        same, places = word[1:] == word[:-1], np.arange(size + 1, dtype=np.int32)
+        after, before = np.full((2, size + 1), size, dtype=np.int32)
+        np.copyto(after[:size - 1], places[1:size], where=same)
+        np.copyto(before[1:size], places[:size - 1], where=same)
 
         index: dict[int, list[np.ndarray]] = {}
         queue: list[int] = []
@@ -105,7 +110,7 @@ class Merges:
                     heapq.heappush(queue, token)
                 index[token].append(places[start:end])
 
-        enter(np.arange(size))
+        enter(places[:size])
         while queue:
             token = heapq.heappop(queue)
             places = np.sort(np.concatenate(index.pop(token)))
@@ -196,13 +201,16 @@ class Encoder:
         number.default_factory = number.__len__
         # Most pieces are a word of letters, which needs no matching.
         split = [[p] if p.removeprefix(" ").isalpha() else self.split(p) for p in pieces.dictionary.to_pylist()]
-        words = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), dtype=np.int64)
-        of_word = Lists.of(*self.merges.replay([w.encode() for w in number]))
+        words = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), dtype=np.int32)
+        counts, used = np.fromiter(map(len, split), dtype=np.int64, count=len(split)), pieces.indices.to_numpy()
+        spelled = [w.encode() for w in number]
+        # The merges need the most memory, so the texts go before them.
+        del pieces, split, number
+        of_word = Lists.of(*self.merges.replay(spelled))
         ids, _ = of_word.joined(words)
-        in_piece = np.repeat(np.arange(len(split)), np.fromiter(map(len, split), dtype=np.int64, count=len(split)))
-        lengths = np.bincount(in_piece, weights=of_word.lengths[words], minlength=len(split)).astype(np.int64)
-        used = pieces.indices.to_numpy()
-        return Lists.of(ids.astype(np.int32), lengths).joined(used)[0], lengths[used]
+        in_piece = np.repeat(np.arange(len(counts)), counts)
+        lengths = np.bincount(in_piece, weights=of_word.lengths[words], minlength=len(counts)).astype(np.int64)
+        return Lists.of(ids, lengths).joined(used)[0], lengths[used]
 
 
 class Decoder:

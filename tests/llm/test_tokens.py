@@ -1,5 +1,6 @@
 import hashlib
 import os
+import tracemalloc
 
 import tiktoken
 import tiktoken.load
@@ -75,3 +76,15 @@ def test_stored_documents_match(spark, sf0001):
         assert r["n_tokens"] == len(ids)
         assert r["ids_sha256"] == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert r["decoded_sha256"] == hashlib.sha256(texts[r["doc_id"]].encode()).hexdigest()
+
+
+def test_merging_needs_little_memory_beside_the_words():
+    words = [f" {k:x}{k * 7919:x}".encode() for k in range(60_000)]
+    tracemalloc.start()
+    try:
+        ids, lengths = ENCODER.merges.replay(words)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(ids) == lengths.sum()
+    assert peak < 60 * sum(map(len, words))
