@@ -11,17 +11,24 @@ Euclidean measures need.
 
 A user with very many items is dealt into blocks of items, and every pair of
 blocks is joined by itself, so that one heavy user is the work of many tasks.
-Pairs are summed where they arise before they are shuffled.
+Pairs are summed where they arise before they are shuffled.  That suits few items,
+whose pairs recur.  Among many items most pairs are rare: :func:`pair_moments_by_cell`
+sends the entries to where their pairs are summed, and no pair is shuffled.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # About as many items of one user are joined with each other in one go.
 BLOCK_ITEMS = 1000
 
+# About as many pairs are summed in one cell; their sums fit a task's memory.
+CELL_PAIRS = 2_000_000
+
 
 def item_blocks(entries: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """``entries (u, i, ...)`` once for every block that they meet: ``own`` is theirs, ``other`` the one met."""
@@ -58,6 +65,47 @@ def pair_moments(entries: DataFrame, user: str, item: str, value: str,
                  *[F.max(f"{c}_{side}").alias(f"{c}_{side}") for c in kept for side in "ij"]))
 
 
+def pair_moments_by_cell(entries: DataFrame, user: str, item: str, value: str, totals: DataFrame | None = None,
+                         cell_pairs: int = CELL_PAIRS) -> DataFrame:
+    """The rows of :func:`pair_moments`, summed in cells of two groups of items each.
+
+    Items are dealt into groups by a hash.  A user's items of two groups go to the
+    cell of these groups as one row, so a pair is summed in one place, and an entry
+    travels once for each group that its user has items of.
+    """
+    spark = entries.sparkSession
+    user_items = entries.groupBy(user).agg(F.count(F.lit(1)).cast("double").alias("_n"))
+    pairs = user_items.agg(F.sum(F.col("_n") * F.col("_n") / 2)).first()[0] or 0.0
+    cells = max(math.ceil(pairs / cell_pairs), spark.sparkContext.defaultParallelism)
+    groups = math.ceil(math.sqrt(2 * cells))
+    rows = entries.select(F.col(user).cast("long").alias("u"), F.col(item).cast("long").alias("i"),
+                          F.col(value).cast("double").alias("v")).where("u is not null and i is not null")
+    kept = []
+    if totals is not None:
+        rows, kept = rows.join(totals.withColumnRenamed("item", "i"), "i"), ["n", "s"]
+    parts = (rows.repartition("u").groupBy("u", F.pmod(F.xxhash64("i"), F.lit(groups)).alias("group"))
+             .agg(F.collect_list(F.struct("i", "v", *kept)).alias("items"))
+             .groupBy("u").agg(F.array_sort(F.collect_list(F.struct("group", "items"))).alias("parts")))
+    a, b = F.col("parts")[F.col("a")], F.col("parts")[F.col("b")]
+    last = F.size("parts") - 1
+    met = (parts.select("parts", F.explode(F.sequence(F.lit(0), last)).alias("a"))
+           .select("parts", "a", F.explode(F.sequence(F.col("a"), last)).alias("b"))
+           .select((a["group"] * groups + b["group"]).alias("cell"), a["items"].alias("left"),
+                   F.when(F.col("a") < F.col("b"), b["items"]).alias("right"))
+           .repartition(2 * cells, "cell"))
+    x, y = F.col("x"), F.col("y")
+    first, second = F.when(x["i"] < y["i"], x).otherwise(y), F.when(x["i"] < y["i"], y).otherwise(x)
+    # Within one group every pair is met from both sides.
+    paired = (met.select("cell", "left", "right", F.explode("left").alias("x"))
+              .select("cell", "x", F.col("right").isNull().alias("same"), F.explode(F.coalesce("right", "left")).alias("y"))
+              .where(~F.col("same") | (x["i"] < y["i"])).select("cell", first.alias("x"), second.alias("y")))
+    return (paired.groupBy("cell", x["i"].alias("item_i"), y["i"].alias("item_j"))
+            .agg(F.count(F.lit(1)).alias("shared"), F.sum(x["v"] * y["v"]).alias("dot"),
+                 F.sum(x["v"] * x["v"]).alias("sq_i"), F.sum(y["v"] * y["v"]).alias("sq_j"),
+                 *[F.max(side[c]).alias(f"{c}_{name}") for c in kept for side, name in ((x, "i"), (y, "j"))])
+            .drop("cell"))
+
+
 def item_totals(entries: DataFrame, item: str, value: str) -> DataFrame:
     """Per item: number of users and sum of squared values."""
     return (entries.groupBy(F.col(item).cast("long").alias("item"))

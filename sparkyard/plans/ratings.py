@@ -11,6 +11,8 @@ task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -244,11 +246,12 @@ def positive_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs(entries: DataFrame) -> DataFrame:
-    return C.pair_moments(entries, "user_id", "movie_id", "rating")
+    return C.pair_moments_by_cell(entries, "user_id", "movie_id", "rating")
 
 
 def _pairs_with_totals(entries: DataFrame) -> DataFrame:
-    return C.pair_moments(entries, "user_id", "movie_id", "rating", totals=C.item_totals(entries, "movie_id", "rating"))
+    return C.pair_moments_by_cell(entries, "user_id", "movie_id", "rating",
+                                  totals=C.item_totals(entries, "movie_id", "rating"))
 
 
 def cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,23 +459,22 @@ def similarity_cosine_sampled(spark: SparkSession, data_dir: str, threshold: flo
 
     Following Zadeh and Carlsson, heavy columns are sampled with probability
     p_i = min(1, sqrt(gamma) / |c_i|).  Here whole entries are sampled, before
-    they are paired in :func:`pair_moments`: each kept entry is divided by |c_i| p_i, which makes the pair sum an unbiased
+    they are paired in :func:`pair_moments_by_cell`: each kept entry is divided by |c_i| p_i, which makes the pair sum an unbiased
     estimate of the cosine.  gamma = 1000 ln(items) / threshold keeps light
     columns exact and leaves enough shared users in sampled pairs for the
     estimate to stay within 20% above the threshold.
     """
-    from math import log
     entries = positive_entries(spark, data_dir)
     totals = C.item_totals(entries, "movie_id", "rating")
     items = max(2, totals.count())
-    gamma = 1000.0 * log(items) / threshold
+    gamma = 1000.0 * math.log(items) / threshold
     p = F.least(F.lit(1.0), F.lit(gamma ** 0.5) / F.sqrt("s"))
     probs = totals.select(F.col("item").alias("movie_id"), p.alias("_p"), F.sqrt("s").alias("_norm"))
     u = R.hash_unit(["user_id", "movie_id"], seed)
     sampled = (entries.join(probs, "movie_id").where(u < F.col("_p"))
                .select("user_id", "movie_id",
                        (F.col("rating") / F.col("_norm") / F.col("_p")).alias("rating")))
-    pairs = C.pair_moments(sampled, "user_id", "movie_id", "rating")
+    pairs = C.pair_moments_by_cell(sampled, "user_id", "movie_id", "rating")
     return pairs.select(F.col("item_i").alias("movie_i"), F.col("item_j").alias("movie_j"),
                         F.col("dot").alias("estimate"))
 

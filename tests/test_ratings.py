@@ -82,6 +82,20 @@ def test_users_in_many_blocks_match_sql(spark, sf001):
     assert_same(pairs.select("item_i", "item_j", "shared", "dot"), duck(sf001), P.COOCCURRENCE_PAIRS_SQL)
 
 
+def test_pairs_summed_in_many_cells_match_sql(spark, sf001):
+    from sparkyard.operators import cooccurrence as C
+    pairs = C.pair_moments_by_cell(P.positive_entries(spark, sf001), "user_id", "movie_id", "rating", cell_pairs=300)
+    assert_same(pairs.select("item_i", "item_j", "shared", "dot"), duck(sf001), P.COOCCURRENCE_PAIRS_SQL)
+    without_keys = spark.createDataFrame([(None, 1, 1.0), (None, 2, 1.0), (7, None, 1.0), (7, 3, 1.0)], "u long, i long, v double")
+    assert C.pair_moments_by_cell(without_keys, "u", "i", "v").count() == 0
+
+
+@pytest.mark.parametrize("query", [P.similarity_cosine])
+def test_movie_pairs_are_not_shuffled(spark, sf001, query):
+    plan = query(spark, sf001)._jdf.queryExecution().toString()
+    assert "hashpartitioning(cell" in plan and "hashpartitioning(item_i" not in plan
+
+
 def test_heavy_user_is_spread(spark):
     from sparkyard.operators import cooccurrence as C
     entries = spark.range(5000).selectExpr("1L AS u", "id AS i", "1.0D AS v")
