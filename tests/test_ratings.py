@@ -90,7 +90,7 @@ def test_pairs_summed_in_many_cells_match_sql(spark, sf001):
     assert C.pair_moments_by_cell(without_keys, "u", "i", "v").count() == 0
 
 
-@pytest.mark.parametrize("query", [P.similarity_cosine, P.similarity_cosine_skewed])
+@pytest.mark.parametrize("query", [P.similarity_cosine, P.similarity_cosine_skewed, P.movie_neighbours])
 def test_movie_pairs_are_not_shuffled(spark, sf001, query):
     plan = query(spark, sf001)._jdf.queryExecution().toString()
     assert "hashpartitioning(cell" in plan and "hashpartitioning(item_i" not in plan
