@@ -513,6 +513,10 @@ SELECT movie_i AS movie_id, movie_j AS neighbour, CAST(rank AS INTEGER) AS rank,
        CASE WHEN mx = mn THEN 0.5 ELSE (similarity - mn) / (mx - mn) END AS scaled FROM k""")
 
 
+# About as many rated movies, with the neighbours of each, are scored in one task: their candidates fit its memory.
+RATED_PER_TASK = 20_000
+
+
 def _best_unseen(rated: DataFrame, nb: DataFrame, score: Column, n: int) -> DataFrame:
     """Per user the n best neighbours of rated movies, without the rated ones.
 
@@ -522,10 +526,11 @@ def _best_unseen(rated: DataFrame, nb: DataFrame, score: Column, n: int) -> Data
     """
     near = (nb.groupBy("movie_id").agg(F.collect_list(F.struct("neighbour", "scaled")).alias("_near"))
             .select("movie_id", F.col("_near.neighbour").alias("_ids"), F.col("_near.scaled").alias("_scaled")))
+    tasks = max(math.ceil(rated.count() / RATED_PER_TASK), rated.sparkSession.sparkContext.defaultParallelism)
     has_weight = F.col("weight").isNotNull()
     met = (rated.join(near, "movie_id", "left")
            .select("user_id", "movie_id", "weight", *[F.when(has_weight, F.col(c)).alias(c) for c in ("_ids", "_scaled")])
-           .repartition("user_id"))
+           .repartition(tasks, "user_id"))
     seen = F.array(F.struct(F.col("movie_id").alias("movie_id"), F.lit(None).cast("double").alias("scaled")))
     found = F.zip_with("_ids", "_scaled", lambda i, s: F.struct(i.alias("movie_id"), s.alias("scaled")))
     scored = (met.select("user_id", "weight", F.inline(F.concat(seen, F.coalesce(found, F.array()))))

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,12 +92,21 @@ def test_pairs_summed_in_many_cells_match_sql(spark, sf001):
     assert C.pair_moments_by_cell(without_keys, "u", "i", "v").count() == 0
 
 
-@pytest.mark.parametrize("query", [P.similarity_cosine, P.similarity_cosine_skewed, P.movie_neighbours])
+@pytest.mark.parametrize("query", [P.similarity_cosine, P.similarity_cosine_skewed, P.movie_neighbours,
+                                   P.recommend_by_weighted_sum])
 def test_movie_pairs_are_not_shuffled(spark, sf001, query):
     plan = query(spark, sf001)._jdf.queryExecution().toString()
     assert "hashpartitioning(cell" in plan and "hashpartitioning(item_i" not in plan
 
 
+def test_candidates_are_scored_in_bounded_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(P, "RATED_PER_TASK", 50)
+    lists = P.recommend_by_weighted_sum(spark, sf001)
+    rated = P.effective_ratings(spark, sf001).count()
+    assert f"hashpartitioning(user_id, {-(-rated // 50)})" in re.sub(r"#\d+L?", "", lists._jdf.queryExecution().toString())
+    assert_same(lists, duck(sf001), P.RECOMMEND_BY_WEIGHTED_SUM_SQL)
+
+
 def test_heavy_user_is_spread(spark):
     from sparkyard.operators import cooccurrence as C
     entries = spark.range(5000).selectExpr("1L AS u", "id AS i", "1.0D AS v")
