@@ -99,6 +99,12 @@ def test_movie_pairs_are_not_shuffled(spark, sf001, query):
     assert "hashpartitioning(cell" in plan and "hashpartitioning(item_i" not in plan
 
 
+@pytest.mark.parametrize("similarity", P.ITEM_SIMILARITIES)
+def test_no_choice_of_similarity_shuffles_pairs(spark, sf001, similarity):
+    plan = P.ITEM_SIMILARITIES[similarity](P.positive_entries(spark, sf001))._jdf.queryExecution().toString()
+    assert "hashpartitioning(cell" in plan and "hashpartitioning(item_i" not in plan
+
+
 def test_candidates_are_scored_in_bounded_tasks(spark, sf001, monkeypatch):
     monkeypatch.setattr(P, "RATED_PER_TASK", 50)
     lists = P.recommend_by_weighted_sum(spark, sf001)
