@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sparkyard.llm.tables import WORD, table, text_key, word_count
-from sparkyard.operators.ranges import with_position
+from sparkyard.operators.ranges import release, with_position
 from sparkyard.session import checkpoint_root
 
 MIN_WORDS = 50
 
 
-def _ranked(rows: DataFrame, keys: list[str], rank: str) -> DataFrame:
+def _ranked(rows: DataFrame, keys: list[str], rank: str, held: list[DataFrame]) -> DataFrame:
     """Add the rank of the sort key among all distinct keys."""
-    return rows.join(with_position(rows.select(*keys).distinct(), keys, rank), keys)
+    return rows.join(with_position(rows.select(*keys).distinct(), keys, rank, held), keys)
 
 
 def _shortest_run(words: Column, min_words: int) -> Column:
@@ -62,12 +62,13 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
              .withColumn("at", F.row_number().over(Window.partitionBy("text_key").orderBy("line_no")))
              .persist())
     repeated = lines.groupBy("line").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("line")
-    found = with_position(repeated, ["line"], "rank0")
+    held = [lines]
+    found = with_position(repeated, ["line"], "rank0", held)
     stretch = Window.partitionBy("text_key").orderBy("at")
     # Lines in a row that all occur twice: a stretch. Runs do not reach beyond it.
     rows = (lines.join(found, "line").drop("line")
             .withColumn("stretch", F.col("at") - F.row_number().over(stretch)).checkpoint())
-    lines.unpersist()
+    release(held)
 
     within = Window.partitionBy("text_key", "stretch").orderBy("at")
     ahead = F.collect_list("words").over(within.rowsBetween(0, min_words - 1))
@@ -77,8 +78,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     levels = 1
     while depth * 2 <= min_words:
         half = F.coalesce(F.lead(f"rank{levels - 1}", depth).over(within), F.lit(-1))
-        rows = _ranked(rows.withColumn("half", half), [f"rank{levels - 1}", "half"], f"rank{levels}").drop("half")
+        rows = _ranked(rows.withColumn("half", half), [f"rank{levels - 1}", "half"], f"rank{levels}", held).drop("half")
         rows = rows.checkpoint()
+        release(held)
         depth, levels = depth * 2, levels + 1
 
     # Runs by their first line and length, with the ranks of their first and last 2^level lines.

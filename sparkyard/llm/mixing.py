@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from sparkyard.llm.tables import table, text_key, unused_name, word_count
 from sparkyard.llm.words import mix, slices, split_words
-from sparkyard.operators.ranges import with_running_sums
+from sparkyard.operators.ranges import release, with_running_sums
+from sparkyard.session import checkpoint_root
 
 BLOCK_WORDS = 1024
 SHARDS = 64
@@ -116,11 +117,14 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = S
         "name string, source_no int, source_size long, target double, owed long, blocks long, "
         "short long, longer long, before long")
     # One row per source, of which there are few; their number does not follow that of the documents.
+    checkpoint_root(spark)
+    held = []
     rows = with_running_sums(
         sized.join(F.broadcast(about), F.col("source").eqNullSafe(F.col("name"))).drop("name", "owed"),
-        ["source_no", "doc_id", "text_key"], {"end": "size"})
+        ["source_no", "doc_id", "text_key"], {"end": "size"}, held)
     rows = rows.withColumn("begin", F.expr("end - size - before")).withColumn(
-        "row", F.when(F.col("size") > 0, F.col("end")))
+        "row", F.when(F.col("size") > 0, F.col("end"))).checkpoint()
+    release(held)
 
     # A source of S words has blocks of S // blocks words; the first S % blocks are a word longer.
     holding = "if({0} < longer * (short + 1), {0} div (short + 1), longer + ({0} - longer * (short + 1)) div short)"

@@ -206,8 +206,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if after == before:
             break
         before = after
-    return (vertices_of(edges).join(links.select(F.col("high").alias("id"), "low"), "id", "left")
-            .select("id", F.coalesce("low", "id").alias("component")))
+    found = (vertices_of(edges).join(links.select(F.col("high").alias("id"), "low"), "id", "left")
+             .select("id", F.coalesce("low", "id").alias("component"))).checkpoint()
+    links.unpersist()
+    return found
 
 
 def _tied(links: DataFrame, end: str, values: DataFrame) -> DataFrame:

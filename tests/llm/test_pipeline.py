@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sparkyard.llm import lines, similarity
+from sparkyard.llm import lines, mixing, similarity
+from sparkyard.operators.graph import connected_components
 
 
 def test_stages_keep_the_columns_and_take_effect(spark, sf001, odd):
@@ -37,3 +38,14 @@ def test_empty_documents_and_columns_of_any_name(spark, sf0001):
             assert left.where("not doc_id <=> lines_removed or not doc_id <=> _toxicity or not doc_id <=> spans").count() == 0
         encoded = corpus_pipeline.encode(spark, left, sf0001)
         assert (encoded.count() > 0) == (part is docs)
+
+
+def test_steps_release_the_rows_that_they_persist(spark):
+    # Made-up texts: each line has 30 words, and every fifth document has the same lines.
+    rows = [(i, "\n".join(" ".join(f"w{i % 5 * j}_{k}" for k in range(30)) for j in range(4)), f"s{i % 3}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert lines.drop_repeated_lines(docs).where("lines_removed > 0").count() > 0
+    assert mixing.mix_documents(docs).count() > 0
+    assert connected_components(spark.range(9).selectExpr("id as src", "id + 1 as dst")).distinct().count() == 10
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
