@@ -128,3 +128,10 @@ def test_a_forest_fitted_in_parts_votes_as_a_whole(spark):
     df = spark.createDataFrame(rows, ["label", "features", "train"])
     voted = _forest_votes(df.where("train").drop("train"), df, 12, 1, tree_rows=400).collect()
     assert len(voted) == 120 and sum(r.label == r.prediction for r in voted if r.train) >= 80
+
+
+def test_forest_rows_from_one_row_group_are_dealt_to_all_cores(spark, tmp_path):
+    from sparkyard.plans.models import _spread
+    spark.range(8000).coalesce(1).write.parquet(str(tmp_path / "one"))
+    sizes = _spread(spark.read.parquet(str(tmp_path / "one"))).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) >= spark.sparkContext.defaultParallelism and max(r["count"] for r in sizes) <= 1100
