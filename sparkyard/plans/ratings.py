@@ -250,8 +250,7 @@ def _pairs(entries: DataFrame) -> DataFrame:
 
 
 def _pairs_with_totals(entries: DataFrame) -> DataFrame:
-    return C.pair_moments_by_cell(entries, "user_id", "movie_id", "rating",
-                                  totals=C.item_totals(entries, "movie_id", "rating"))
+    return C.pair_moments_by_cell(entries, "user_id", "movie_id", "rating", totals=True)
 
 
 def cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

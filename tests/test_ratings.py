@@ -113,6 +113,25 @@ def test_candidates_are_scored_in_bounded_tasks(spark, sf001, monkeypatch):
     assert_same(lists, duck(sf001), P.RECOMMEND_BY_WEIGHTED_SUM_SQL)
 
 
+def test_entries_travel_to_few_cells(spark):
+    from sparkyard.operators import cooccurrence as C
+    # 600 users with 60 of 3,000 items each: over a million pairs of 36,000 entries, which fill two groups.
+    entries = spark.range(36_000).selectExpr("id % 600 AS u", "pmod(xxhash64(id), 3000) AS i", "1.0D + id % 5 AS v").dropDuplicates(["u", "i"])
+    by_cell = C.pair_moments_by_cell(entries, "u", "i", "v")
+    plan = by_cell._jdf.queryExecution().toString()
+    assert "hashpartitioning(cell" in plan and re.search(r"hashpartitioning\(cell#\d+L?, 6\)", plan)
+    columns = ["item_i", "item_j", "shared", "dot", "sq_i", "sq_j"]
+    expected = C.pair_moments(entries, "u", "i", "v").select(columns)
+    assert by_cell.select(columns).exceptAll(expected).count() == 0 and by_cell.count() == expected.count()
+
+
+def test_totals_count_entries_without_a_user(spark):
+    from sparkyard.operators import cooccurrence as C
+    entries = spark.createDataFrame([(1, 5, 2.0), (1, 6, 3.0), (None, 5, 4.0), (2, 6, 1.0)], "u long, i long, v double")
+    assert C.pair_moments_by_cell(entries, "u", "i", "v", totals=True).first().asDict() == {
+        "item_i": 5, "item_j": 6, "shared": 1, "dot": 6.0, "n_i": 2, "n_j": 2, "s_i": 20.0, "s_j": 10.0}
+
+
 def test_heavy_user_is_spread(spark):
     from sparkyard.operators import cooccurrence as C
     entries = spark.range(5000).selectExpr("1L AS u", "id AS i", "1.0D AS v")
