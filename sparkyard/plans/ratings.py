@@ -487,8 +487,10 @@ ITEM_SIMILARITIES = {"cosine": cosine_upper, "skewed_cosine": skewed_cosine_uppe
 
 def neighbours(similarity: DataFrame, k: int = 50) -> DataFrame:
     """Top-k most similar movies per movie (ties by lower id), min-max scaled among the k."""
-    ranked = R.top_k_per_group(similarity, "movie_i",
-                               [F.desc(F.round("similarity", 12)), F.asc("movie_j")], k)
+    # Pairs are far more than neighbours: each task drops most of them before any are rounded or sorted.
+    near = R.highest_in_task(similarity.select("movie_i", "movie_j", "similarity"), "movie_i", "similarity", "movie_j", k,
+                             within=1e-11)
+    ranked = R.top_k_per_group(near, "movie_i", [F.desc(F.round("similarity", 12)), F.asc("movie_j")], k)
     # At most k rows of a movie are left, so a window over them is small and needs no other pass.
     kept = Window.partitionBy("movie_i")
     low, high = F.min("similarity").over(kept), F.max("similarity").over(kept)

@@ -92,3 +92,17 @@ def test_sample_with_repeated_rows(spark):
     assert len(got) == 6 and got.count(1) <= 5
     assert sorted(got) == sorted(x.v for x in R.sample_n(df, 6, seed=3).collect())
     assert R.sample_n(df, 100).count() == 7
+
+
+def test_few_rows_of_a_key_leave_a_task(spark):
+    # 40 equal values, 40 that rounding makes equal, and lower ones, for each of three keys.
+    rows = spark.range(0, 60_000, 1, 2).selectExpr(
+        "id % 3 AS k", "id AS t", "CASE WHEN id < 120 THEN 0.5D WHEN id < 240 THEN 0.5D + id * 1e-15 ELSE 0.4D - id * 1e-6 END AS v")
+    order = [F.desc(F.round("v", 12)), F.asc("t")]
+    for k in (1, 10, 100):
+        kept = R.highest_in_task(rows, "k", "v", "t", k, within=1e-11, pending=5000).persist()
+        assert kept.count() <= 2 * 3 * (k + 80)
+        assert sorted(R.top_k_per_group(kept, "k", order, k).collect()) == sorted(R.top_k_per_group(rows, "k", order, k).collect())
+    odd = spark.createDataFrame([(1, 1, None), (1, 2, float("nan")), (1, 3, 7.0), (2, 4, None)], "k long, t long, v double")
+    assert sorted(r.t for r in R.highest_in_task(odd.coalesce(1), "k", "v", "t", 1).collect()) == [2, 4]
+    assert R.highest_in_task(odd.where("k > 2"), "k", "v", "t", 1).count() == 0
