@@ -113,6 +113,14 @@ def test_candidates_are_scored_in_bounded_tasks(spark, sf001, monkeypatch):
     assert_same(lists, duck(sf001), P.RECOMMEND_BY_WEIGHTED_SUM_SQL)
 
 
+@pytest.mark.parametrize("similarity", P.ITEM_SIMILARITIES)
+def test_most_pairs_are_dropped_before_neighbours_are_sorted(spark, sf001, similarity):
+    from sparkyard.operators import cooccurrence as C
+    pairs = C.mirror(P.ITEM_SIMILARITIES[similarity](P.positive_entries(spark, sf001)), ["similarity"])
+    plan = P.neighbours(pairs, 5)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("MapInArrow trim")
+
+
 def test_entries_travel_to_few_cells(spark):
     from sparkyard.operators import cooccurrence as C
     # 600 users with 60 of 3,000 items each: over a million pairs of 36,000 entries, which fill two groups.
