@@ -33,7 +33,7 @@ from sparkyard.llm.words import slices, text_bytes
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bytes of text that are encoded at a time.
-_BLOCK = 4_000_000
+_BLOCK = 2_000_000
 
 # Pairs that are looked up at a time; the tables for it stay small beside the block.
 _LOOKUP = 1 << 17

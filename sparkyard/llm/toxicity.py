@@ -235,7 +235,7 @@ def score_texts(docs: DataFrame, model: Model | None, out: str = "toxicity") ->
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
         marks = Landmarks(fitted.words) if fitted else None
-        for batch in slices(batches, kept.index("text"), 3_000_000):
+        for batch in slices(batches, kept.index("text"), 1_500_000):
             values = fitted.score(describe(batch.column(kept.index("text")), marks)) if fitted else np.zeros(len(batch))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], [*kept, out])
 

@@ -25,3 +25,9 @@ def test_hashes_depend_on_the_word_alone():
     assert h[0] == h[2] == h[4] == h[6] == h[-1] != h[1] and h[3] == h[5]
     many = W.hash_words(W.split_words(pa.array([" ".join(map(str, range(200_000)))])))
     assert len(np.unique(many)) == 200_000
+
+
+def test_slices_are_small_enough_for_a_worker():
+    texts = pa.array(["word " * 60_000] * 20)
+    parts = list(W.slices([pa.RecordBatch.from_arrays([texts], ["text"])], 0))
+    assert pa.concat_arrays([p.column(0) for p in parts]) == texts and max(p.nbytes for p in parts) < 2_500_000
